@@ -42,8 +42,17 @@ def payment_settlements(spark: SparkSession, path: str) -> DataFrame:
     return dunning.payment_settlements(matches(t), t.module_cache)
 
 
-def payment_settlement_run(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+def payment_settlement_run(spark: SparkSession, path: str, run_id: str = "paid-2024-02") -> DataFrame:
+    """The invoice-paid job; writes its outputs when a shared checkpoint
+    folder is configured."""
+    from meterbill.plans.jobs import payment_settlement_job
+    from meterbill.session import fresh_folder
+
+    ctx = Context.at(spark, path)
+    folder = fresh_folder(spark, "settlement")
+    if folder is not None:
+        return payment_settlement_job(ctx, folder, run_id)
+    t = ctx.t
     m = matches(t)
     return dunning.payment_settlement_run(m, unsuspensions(t, m), dunning.payment_settlements(m, t.module_cache))
 

@@ -29,9 +29,11 @@ REPORT_END = datetime(2024, 2, 29, 0, 0)
 class Context:
     """Lazily derived frames over one set of input tables."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, ingest: responses.Ingest | None = None):
         self.t = tables
         self.spark = tables.spark
+        if ingest is not None:
+            self.__dict__["ingest"] = ingest
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Context":

@@ -190,3 +190,17 @@ def explicit_period_invoices(spark: SparkSession, path: str, since: str = EXPLIC
                              till: str = EXPLICIT_TILL) -> DataFrame:
     d = InvoiceRun(Context.at(spark, path), since=since, till=till).drafts
     return d.drop("payment_method")
+
+
+def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-2024-02") -> DataFrame:
+    """The monthly invoice run.  With a shared checkpoint folder it writes
+    its ingest, refusals, invoices, items, pending amounts and counts to a new
+    folder there and returns the posted rows read back."""
+    from meterbill.plans.jobs import postpaid_invoice_job
+    from meterbill.session import fresh_folder
+
+    ctx = Context.at(spark, path)
+    folder = fresh_folder(spark, "postpaid")
+    if folder is None:
+        return invoices.post_invoices(InvoiceRun(ctx).drafts)
+    return postpaid_invoice_job(ctx, folder, run_id)

@@ -257,13 +257,16 @@ class Ingest:
     rejected: DataFrame
 
 
-def ingest(api_responses: DataFrame) -> Ingest:
+def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
     """Parse all landed responses into typed tables plus one outcome per request.
 
+    ``ok`` may be given as the already materialised successful responses.
+
     ``outcomes`` holds 'failed' (no code 200), 'malformed' (kept body rejected
     by its kind's parser) or 'parsed', and the number of typed rows written.
     """
-    ok = successful_responses(api_responses)
+    if ok is None:
+        ok = successful_responses(api_responses)
     failed = failed_requests(api_responses)
     users = user_stats(ok)
     vdcs = vdc_stats(ok)

@@ -8,13 +8,15 @@ output exclude the current run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
 
-def write_run(df: DataFrame, path: str, run_id: str) -> None:
-    """Replace the ``run_id`` partition of the table at ``path`` with ``df``."""
+def write_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Replace the ``run_id`` partition of the table at ``path`` with ``df``
+    and return this run's rows read back from storage."""
     out = df.withColumn("run_id", F.lit(run_id)) if "run_id" not in df.columns else df
     (
         out.write.mode("overwrite")
@@ -22,12 +24,22 @@ def write_run(df: DataFrame, path: str, run_id: str) -> None:
         .partitionBy("run_id")
         .parquet(path)
     )
+    schema = StructType([f for f in out.schema.fields if f.name != "run_id"] + [StructField("run_id", StringType())])
+    back = read_runs(df.sparkSession, path, schema=schema)
+    if back is None:
+        return df.sparkSession.createDataFrame([], schema).drop("run_id")
+    return back.where(F.col("run_id") == run_id).drop("run_id")
 
 
-def read_runs(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame | None:
-    """All runs written to ``path`` (optionally without one run); None if none."""
+def read_runs(spark: SparkSession, path: str, exclude_run: str | None = None,
+              schema: StructType | None = None) -> DataFrame | None:
+    """All runs written to ``path`` (optionally without one run); None if
+    nothing was ever written there."""
     try:
-        df = spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        if schema is None:
+            df.schema  # resolves the file listing now
     except AnalysisException:
         return None
     if exclude_run is not None:
