@@ -145,3 +145,42 @@ def unbillable_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("billing_type") == "postpaid").select(
         "link_id", "service_id", "client_id", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) for billable_accounts, account_organizations and
+# unbillable_accounts; the tests compare the operators with it.
+BILLABLE_ACCOUNTS_SQL = """
+SELECT l.link_id, l.service_id, l.client_id, l.cloud_user_id, l.server_id, l.billing_type,
+       CASE lower(trim(s.status)) WHEN 'active' THEN 'Active' WHEN 'suspended' THEN 'Suspended' END AS status,
+       s.payment_method, p.product_id, p.name AS product_name,
+       TRY_CAST(trim(p.option1) AS BIGINT) AS product_server_id,
+       TRY_CAST(trim(p.option7) AS INT) AS org_type,
+       TRY_CAST(trim(p.option5) AS INT) AS due_days,
+       p.tax = 1 AS taxable,
+       coalesce(trim(c.tax_exempt) <> '' AND trim(c.tax_exempt) <> '0', false) AS tax_exempt,
+       upper(trim(c.country)) AS country, NULLIF(trim(c.state), '') AS state, cu.rate
+FROM links l
+JOIN services s ON s.service_id = l.service_id AND s.client_id = l.client_id AND s.server_id = l.server_id
+LEFT JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+LEFT JOIN host_clients c ON c.client_id = l.client_id
+LEFT JOIN currencies cu ON cu.currency_id = c.currency_id
+WHERE lower(trim(s.status)) IN ('active', 'suspended')
+"""
+
+ACCOUNT_ORGANIZATIONS_SQL = """
+WITH a AS (""" + BILLABLE_ACCOUNTS_SQL + """),
+o AS (SELECT DISTINCT server_id, kind, object_id, parent_id, pos FROM cloud_objects),
+u AS (SELECT server_id, object_id AS cloud_user_id, parent_id AS group_id FROM o WHERE kind = 'user'),
+g AS (SELECT server_id, parent_id AS group_id, arg_max(object_id, (pos, object_id)) AS org_id
+      FROM o WHERE kind = 'organization' GROUP BY ALL)
+SELECT a.link_id, a.service_id, a.client_id, a.server_id, a.cloud_user_id, u.group_id, g.org_id
+FROM a JOIN u USING (server_id, cloud_user_id) JOIN g USING (server_id, group_id)
+WHERE coalesce(a.org_type, 0) <> 1 AND u.group_id > 0
+"""
+
+UNBILLABLE_ACCOUNTS_SQL = """
+SELECT link_id, service_id, client_id,
+       CASE WHEN product_id IS NULL THEN 'no_product' ELSE 'no_rate' END AS reason
+FROM (""" + BILLABLE_ACCOUNTS_SQL + """)
+WHERE billing_type = 'postpaid' AND (product_id IS NULL OR rate IS NULL)
+"""

@@ -106,3 +106,56 @@ def distinct_objects(cloud_objects: DataFrame) -> DataFrame:
 
 def objects_of(objects: DataFrame, kind: str) -> DataFrame:
     return objects.where(F.col("kind") == kind).drop("kind")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the typed
+# dimension tables above; the tests compare the operators with it.
+CONFORMED_PRODUCTS_SQL = """
+SELECT product_id, name,
+       TRY_CAST(trim(option1) AS BIGINT) AS server_id,
+       CASE WHEN lower(trim(option2)) IN ('postpaid', '1') THEN 'postpaid'
+            WHEN lower(trim(option2)) IN ('prepaid', '2') THEN 'prepaid' END AS billing_type,
+       TRY_CAST(trim(option3) AS INT) AS suspend_days,
+       TRY_CAST(trim(option4) AS INT) AS trial_days,
+       TRY_CAST(trim(option5) AS INT) AS due_days,
+       TRY_CAST(trim(option6) AS INT) AS terminate_days,
+       TRY_CAST(trim(option7) AS INT) AS org_type,
+       coalesce(TRY_CAST(trim(option7) AS INT) = 1, false) AS is_single,
+       coalesce(tax = 1, false) AS taxable
+FROM products WHERE module = 'cloud'
+"""
+
+CONFORMED_SERVICES_SQL = """
+SELECT service_id, client_id, product_id, server_id,
+       CASE lower(trim(status)) WHEN 'active' THEN 'Active' WHEN 'suspended' THEN 'Suspended'
+            WHEN 'terminated' THEN 'Terminated' WHEN 'pending' THEN 'Pending'
+            WHEN 'cancelled' THEN 'Cancelled' WHEN 'fraud' THEN 'Fraud' END AS status,
+       payment_method, reg_date,
+       CASE WHEN regexp_full_match(trim(next_due_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND trim(next_due_date) <> '0000-00-00' THEN TRY_CAST(trim(next_due_date) AS DATE) END AS next_due_date,
+       coalesce(override_suspend = 1, false) AS override_suspend,
+       CASE WHEN regexp_full_match(trim(override_until), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND trim(override_until) <> '0000-00-00' THEN TRY_CAST(trim(override_until) AS DATE) END AS override_until,
+       NULLIF(trim(org_name), '') AS org_name
+FROM services
+"""
+
+CONFORMED_CLIENTS_SQL = """
+SELECT c.client_id, upper(trim(c.country)) AS country, NULLIF(trim(c.state), '') AS state,
+       coalesce(trim(c.tax_exempt) <> '' AND trim(c.tax_exempt) <> '0', false) AS tax_exempt,
+       c.currency_id, cu.rate, cu.prefix, cu.suffix, c.credit, c.email, c.language
+FROM host_clients c LEFT JOIN currencies cu ON cu.currency_id = c.currency_id
+"""
+
+SERVER_ENDPOINTS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN coalesce(trim(secure) <> '' AND trim(secure) <> '0', false) THEN 'https' ELSE 'http' END AS scheme,
+         coalesce(NULLIF(trim(ip), ''), NULLIF(hostname, '')) AS address
+  FROM servers WHERE module = 'cloud')
+SELECT server_id, name, scheme, address,
+       CASE WHEN address IS NOT NULL THEN scheme || '://' || address END AS url,
+       address IS NOT NULL AS has_address,
+       TRY_CAST(trim(api_version) AS DECIMAL(4,2)) AS api_version,
+       coalesce(disabled = 1, false) AS disabled
+FROM s
+"""

@@ -263,3 +263,99 @@ def run_summary(collections: DataFrame, drafts: DataFrame, refused: DataFrame, s
     return F.broadcast(kinds).join(counts, "kind", "left").select(
         "kind", F.coalesce("n", F.lit(0)).cast("bigint").alias("count")
     )
+
+
+# Reference SQL (DuckDB) for the collection rules above, as run on
+# 2024-03-01 12:00 UTC and for payments from 2024-02-01 to 2024-03-01 12:00.
+SERVICES_TO_SUSPEND_SQL = """
+SELECT DISTINCT s.service_id, s.client_id, 'suspend' AS action
+FROM invoices i
+JOIN invoice_items it ON it.invoice_id = i.invoice_id AND it.item_type = 'cloud'
+JOIN services s ON s.service_id = it.rel_id
+JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+WHERE lower(trim(i.status)) = 'unpaid' AND lower(trim(s.status)) = 'active'
+  AND TIMESTAMP '2024-03-01 12:00:00' > CAST(i.due_date + coalesce(TRY_CAST(trim(p.option3) AS INT), 0) AS TIMESTAMP)
+  AND NOT (s.override_suspend = 1 AND NOT coalesce(
+        regexp_full_match(trim(s.override_until), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND trim(s.override_until) <> '0000-00-00'
+        AND TRY_CAST(trim(s.override_until) AS DATE) <= DATE '2024-03-01', false))
+"""
+
+SERVICES_TO_TERMINATE_SQL = """
+SELECT DISTINCT s.service_id, s.client_id, 'terminate' AS action
+FROM invoices i
+JOIN invoice_items it ON it.invoice_id = i.invoice_id AND it.item_type = 'cloud'
+JOIN services s ON s.service_id = it.rel_id
+JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+WHERE lower(trim(i.status)) = 'unpaid' AND lower(trim(s.status)) = 'suspended'
+  AND TIMESTAMP '2024-03-01 12:00:00' > CAST(i.due_date + coalesce(TRY_CAST(trim(p.option6) AS INT), 0) AS TIMESTAMP)
+"""
+
+EXPIRED_TRIALS_SQL = """
+SELECT DISTINCT s.service_id, s.client_id, 'terminate_trial' AS action
+FROM links l JOIN services s ON s.service_id = l.service_id
+JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+WHERE l.is_trial AND coalesce(TRY_CAST(trim(p.option4) AS INT), 0) <> 0
+  AND TIMESTAMP '2024-03-01 12:00:00' > CAST(s.reg_date + TRY_CAST(trim(p.option4) AS INT) AS TIMESTAMP)
+  AND lower(trim(s.status)) <> 'terminated'
+"""
+
+OVERDUE_SERVICES_OVERVIEW_SQL = """
+WITH u AS (
+  SELECT it.rel_id AS service_id, i.invoice_id, i.due_date, it.amount
+  FROM invoices i JOIN invoice_items it ON it.invoice_id = i.invoice_id AND it.item_type = 'cloud'
+  WHERE lower(trim(i.status)) = 'unpaid')
+SELECT s.service_id, s.client_id,
+       CASE lower(trim(s.status)) WHEN 'active' THEN 'Active' WHEN 'suspended' THEN 'Suspended'
+            WHEN 'terminated' THEN 'Terminated' WHEN 'pending' THEN 'Pending'
+            WHEN 'cancelled' THEN 'Cancelled' WHEN 'fraud' THEN 'Fraud' END AS status,
+       min(u.due_date) AS oldest_due, count(DISTINCT u.invoice_id) AS unpaid_invoices,
+       sum(u.amount)::DECIMAL(28,2) AS unpaid_amount,
+       min(u.due_date) + coalesce(TRY_CAST(trim(any_value(p.option3)) AS INT), 0) AS suspend_after,
+       min(u.due_date) + coalesce(TRY_CAST(trim(any_value(p.option6)) AS INT), 0) AS terminate_after
+FROM u JOIN services s ON s.service_id = u.service_id
+JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+GROUP BY s.service_id, s.client_id, s.status
+"""
+
+STALE_PENDING_AMOUNTS_SQL = """
+WITH p AS (SELECT cache_id, item_id AS invoice_id, data,
+                  min(cache_id) OVER (PARTITION BY item_id) AS first_id
+           FROM module_cache WHERE type = 'invoiceData'),
+r AS (SELECT p.cache_id, p.invoice_id, i.status AS invoice_status, p.data,
+             CASE WHEN i.invoice_id IS NULL THEN 'no_invoice'
+                  WHEN lower(trim(i.status)) IN ('cancelled', 'refunded') THEN 'cancelled'
+                  WHEN p.cache_id > p.first_id THEN 'duplicate' END AS reason
+      FROM p LEFT JOIN invoices i ON i.invoice_id = p.invoice_id)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+PAID_INVOICE_MATCHES_SQL = """
+SELECT DISTINCT ON (i.invoice_id) i.invoice_id, i.client_id, s.service_id, s.server_id, l.cloud_user_id,
+       CASE lower(trim(s.status)) WHEN 'active' THEN 'Active' WHEN 'suspended' THEN 'Suspended'
+            WHEN 'terminated' THEN 'Terminated' WHEN 'pending' THEN 'Pending'
+            WHEN 'cancelled' THEN 'Cancelled' WHEN 'fraud' THEN 'Fraud' END AS service_status,
+       i.subtotal, i.total
+FROM invoices i
+JOIN invoice_items it ON it.invoice_id = i.invoice_id AND it.item_type = 'cloud'
+JOIN services s ON s.service_id = it.rel_id AND s.client_id = i.client_id
+JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+JOIN links l ON l.service_id = s.service_id AND l.client_id = i.client_id AND l.server_id = s.server_id
+WHERE lower(trim(i.status)) = 'paid'
+  AND i.date_paid >= TIMESTAMPTZ '2024-02-01 00:00:00+00' AND i.date_paid < TIMESTAMPTZ '2024-03-01 12:00:00+00'
+ORDER BY i.invoice_id, s.service_id, l.link_id
+"""
+
+PAYMENT_SETTLEMENTS_SQL = """
+WITH m AS (""" + PAID_INVOICE_MATCHES_SQL + """),
+c AS (SELECT item_id AS invoice_id, arg_min(data, cache_id) AS data
+      FROM module_cache WHERE type = 'invoiceData' GROUP BY item_id),
+j AS (SELECT m.invoice_id, m.server_id, m.cloud_user_id, c.invoice_id IS NOT NULL AS has_row,
+             TRY_CAST(trim(c.data) AS DECIMAL(20,12)) AS amount
+      FROM m LEFT JOIN c USING (invoice_id))
+SELECT invoice_id, server_id, cloud_user_id,
+       CASE WHEN coalesce(amount <> 0, false) THEN amount END AS amount,
+       CASE WHEN coalesce(amount <> 0, false) THEN 'payment' ELSE 'error' END AS status,
+       CASE WHEN coalesce(amount <> 0, false) THEN NULL WHEN has_row THEN 'zero' ELSE 'missing' END AS reason
+FROM j
+"""

@@ -294,3 +294,27 @@ def link_cleanup_plan(links: DataFrame, services: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.lit("keep")).otherwise(F.lit("delete")).alias("action"),
         reason.alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) for the link maintenance plans above.
+LINK_CLEANUP_PLAN_SQL = """
+SELECT l.link_id, l.service_id,
+       CASE WHEN s.service_id IS NULL OR lower(trim(s.status)) = 'terminated' THEN 'delete' ELSE 'keep' END AS action,
+       CASE WHEN s.service_id IS NULL THEN 'service_removed'
+            WHEN lower(trim(s.status)) = 'terminated' THEN 'service_terminated' END AS reason
+FROM links l LEFT JOIN services s ON s.service_id = l.service_id
+"""
+
+LINK_INTEGRITY_AUDIT_SQL = """
+WITH u AS (SELECT DISTINCT server_id, object_id FROM cloud_objects WHERE kind = 'user'),
+j AS (
+  SELECT l.link_id, l.service_id, list_filter([
+           CASE WHEN s.service_id IS NULL THEN 'no_service' END,
+           CASE WHEN s.client_id <> l.client_id THEN 'client_mismatch' END,
+           CASE WHEN s.server_id <> l.server_id THEN 'server_mismatch' END,
+           CASE WHEN u.object_id IS NULL THEN 'no_provider_user' END,
+           CASE WHEN lower(trim(s.status)) = 'terminated' THEN 'service_terminated' END], lambda x: x IS NOT NULL) AS problems
+  FROM links l LEFT JOIN services s ON s.service_id = l.service_id
+  LEFT JOIN u ON u.server_id = l.server_id AND u.object_id = l.cloud_user_id)
+SELECT * FROM j WHERE len(problems) > 0
+"""

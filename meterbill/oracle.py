@@ -1,0 +1,27 @@
+"""Index of the reference SQL statements kept beside the operators."""
+
+from meterbill.operators import accounts, conform, dunning, lifecycle
+from meterbill.sources import responses
+
+SQL = {
+    "conformed_products": conform.CONFORMED_PRODUCTS_SQL,
+    "conformed_services": conform.CONFORMED_SERVICES_SQL,
+    "conformed_clients": conform.CONFORMED_CLIENTS_SQL,
+    "server_endpoints": conform.SERVER_ENDPOINTS_SQL,
+    "billable_accounts": accounts.BILLABLE_ACCOUNTS_SQL,
+    "account_organizations": accounts.ACCOUNT_ORGANIZATIONS_SQL,
+    "unbillable_accounts": accounts.UNBILLABLE_ACCOUNTS_SQL,
+    "successful_responses": responses.SUCCESSFUL_RESPONSES_SQL,
+    "failed_requests": responses.FAILED_REQUESTS_SQL,
+    "duplicate_response_audit": responses.DUPLICATE_RESPONSE_AUDIT_SQL,
+    "vdc_cost_samples": responses.VDC_COST_SAMPLES_SQL,
+    "services_to_suspend": dunning.SERVICES_TO_SUSPEND_SQL,
+    "services_to_terminate": dunning.SERVICES_TO_TERMINATE_SQL,
+    "expired_trials": dunning.EXPIRED_TRIALS_SQL,
+    "overdue_services_overview": dunning.OVERDUE_SERVICES_OVERVIEW_SQL,
+    "stale_pending_amounts": dunning.STALE_PENDING_AMOUNTS_SQL,
+    "paid_invoice_matches": dunning.PAID_INVOICE_MATCHES_SQL,
+    "payment_settlements": dunning.PAYMENT_SETTLEMENTS_SQL,
+    "link_cleanup_plan": lifecycle.LINK_CLEANUP_PLAN_SQL,
+    "link_integrity_audit": lifecycle.LINK_INTEGRITY_AUDIT_SQL,
+}

@@ -297,3 +297,36 @@ def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
     )
     outcomes = from_ok.unionByName(from_failed)
     return Ingest(ok, failed, users, vdcs, bills, outcomes, rejected)
+
+
+# Reference SQL (DuckDB) for the response bookkeeping above.
+SUCCESSFUL_RESPONSES_SQL = """
+SELECT DISTINCT ON (request_id) request_id, response_id, server_id, client_id, kind, entity_id,
+       period_start, period_end, attempt, fetched_at, body
+FROM api_responses WHERE http_code = 200
+ORDER BY request_id, attempt, response_id
+"""
+
+FAILED_REQUESTS_SQL = """
+SELECT request_id, max(server_id) AS server_id, max(client_id) AS client_id, max(kind) AS kind,
+       max(entity_id) AS entity_id, max(period_start) AS period_start, max(period_end) AS period_end,
+       count(DISTINCT attempt)::INT AS attempts, arg_max(http_code, (attempt, response_id)) AS last_code,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM api_responses GROUP BY request_id
+HAVING NOT bool_or(http_code = 200)
+"""
+
+DUPLICATE_RESPONSE_AUDIT_SQL = """
+SELECT response_id, max(request_id) AS request_id, max(kind) AS kind, max(attempt) AS attempt,
+       max(http_code) AS http_code, count(*) AS copies
+FROM api_responses GROUP BY response_id HAVING count(*) > 1
+"""
+
+VDC_COST_SAMPLES_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+v AS (SELECT * FROM ok WHERE kind = 'vdc_stat' AND json_valid(body) AND json_type(body) = 'ARRAY')
+SELECT request_id, (i - 1)::INT AS pos, server_id, entity_id AS vdc_id, period_start, period_end,
+       TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].stat_time') AS TIMESTAMPTZ) AS stat_time,
+       coalesce(TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].cost') AS DECIMAL(20,12)), 0) AS cost
+FROM v, range(1, json_array_length(body)::BIGINT + 1) t(i)
+"""
