@@ -181,7 +181,7 @@ class PrepaidSink:
         if prev_cut is not None:
             new = batch.select("request_id").distinct()
             late = ctx.samples.join(new, "request_id", "left_semi").where(
-                hour10_start("stat_time") + ops.HOUR <= F.lit(prev_cut)
+                hour10_start("stat_time") + ops.hour() <= F.lit(prev_cut)
             )
             write_run(late, self.state.path("late"), rid)
         run = PrepaidRun(ctx, latest, rid, since=self.start, ledger=self.state.ledger(spark, rid))
