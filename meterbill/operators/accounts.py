@@ -184,3 +184,36 @@ SELECT link_id, service_id, client_id,
 FROM (""" + BILLABLE_ACCOUNTS_SQL + """)
 WHERE billing_type = 'postpaid' AND (product_id IS NULL OR rate IS NULL)
 """
+
+INVOICE_TERMS_SQL = """
+WITH a AS (""" + BILLABLE_ACCOUNTS_SQL + """),
+t AS (SELECT *, coalesce(taxable, false) AND NOT coalesce(tax_exempt, false) AS taxed FROM a),
+r AS (SELECT tax_id, rate, upper(trim(country)) AS country, lower(trim(state)) AS state FROM tax_rules WHERE level = 1),
+m AS (SELECT t.link_id,
+             arg_max(r.rate, (CASE WHEN r.state IS NOT NULL THEN 3 WHEN r.country IS NOT NULL THEN 2 ELSE 1 END, -r.tax_id)) AS rate
+      FROM t JOIN r ON (r.country IS NULL AND r.state IS NULL)
+                    OR (r.country = t.country AND r.state IS NULL)
+                    OR (r.country = t.country AND r.state = lower(trim(t.state)))
+      WHERE t.taxed GROUP BY t.link_id)
+SELECT t.link_id, t.service_id, DATE '2024-02-01' AS invoice_date,
+       DATE '2024-02-01' + coalesce(t.due_days, 0) AS due_date, t.taxed,
+       CASE WHEN t.taxed THEN coalesce(m.rate, 0) END AS tax_rate
+FROM t LEFT JOIN m USING (link_id)
+"""
+
+ORG_MONTHLY_COSTS_SQL = """
+WITH a AS (""" + BILLABLE_ACCOUNTS_SQL + """),
+o AS (SELECT DISTINCT server_id, kind, object_id, parent_id FROM cloud_objects),
+u AS (SELECT server_id, object_id AS cloud_user_id, parent_id AS group_id FROM o WHERE kind = 'user' AND parent_id > 0),
+ok AS (SELECT DISTINCT ON (request_id) * FROM api_responses WHERE http_code = 200 ORDER BY request_id, attempt, response_id),
+b AS (SELECT request_id, server_id, entity_id AS group_id, year(period_start) AS year, (i - 1) AS pos,
+             TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].billing_company_statistics_monthly_stat.month') AS INT) AS month,
+             TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].billing_company_statistics_monthly_stat.cost') AS DECIMAL(20,12)) AS cost
+      FROM ok, range(1, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 0 END::BIGINT + 1) t(i)
+      WHERE kind = 'monthly_bill'),
+f AS (SELECT server_id, group_id, arg_min(cost, (request_id, pos)) AS cost FROM b
+      WHERE year = 2024 AND month = 1 GROUP BY ALL)
+SELECT a.link_id, a.service_id, a.server_id, u.group_id, f.cost AS total_cost
+FROM a JOIN u USING (server_id, cloud_user_id) JOIN f USING (server_id, group_id)
+WHERE coalesce(a.org_type, 0) <> 1
+"""

@@ -359,3 +359,14 @@ SELECT invoice_id, server_id, cloud_user_id,
        CASE WHEN coalesce(amount <> 0, false) THEN NULL WHEN has_row THEN 'zero' ELSE 'missing' END AS reason
 FROM j
 """
+
+DAILY_COLLECTIONS_SQL = """
+WITH s1 AS (""" + SERVICES_TO_SUSPEND_SQL + """),
+svc AS (SELECT s.* REPLACE (CASE WHEN s1.service_id IS NOT NULL THEN 'Suspended' ELSE s.status END AS status)
+        FROM services s LEFT JOIN s1 USING (service_id)),
+s2 AS (""" + SERVICES_TO_TERMINATE_SQL.replace("JOIN services s ", "JOIN svc s ") + """),
+s3 AS (SELECT * FROM (""" + EXPIRED_TRIALS_SQL + """) WHERE service_id NOT IN (SELECT service_id FROM s2))
+SELECT 1 AS step, service_id, client_id, action FROM s1
+UNION ALL SELECT 2, service_id, client_id, action FROM s2
+UNION ALL SELECT 3, service_id, client_id, action FROM s3
+"""

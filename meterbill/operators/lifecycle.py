@@ -318,3 +318,39 @@ j AS (
   LEFT JOIN u ON u.server_id = l.server_id AND u.object_id = l.cloud_user_id)
 SELECT * FROM j WHERE len(problems) > 0
 """
+
+
+def apply_link_changes(links: DataFrame, changes: DataFrame, cloud_objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply a change log to the link table.
+
+    ``changes``: (change_id, op, link_id, service_id, client_id, cloud_user_id,
+    server_id, billing_type, is_trial) with op 'insert', 'update' or 'delete'.
+    Only the latest change of each link counts.  Inserts and updates naming a
+    provider user the server does not list, or a (provider user, server)
+    pair another resulting link holds, are rejected and leave the link as it
+    was.  Returns (links, rejects).
+    """
+    cols = ["link_id", "service_id", "client_id", "cloud_user_id", "server_id", "billing_type", "is_trial"]
+    latest = changes.groupBy("link_id").agg(F.max_by(F.struct(*[c for c in changes.columns]), "change_id").alias("c"))
+    latest = latest.select("c.*")
+    users = cloud_objects.where(F.col("kind") == "user").select(
+        "server_id", F.col("object_id").alias("cloud_user_id")
+    ).distinct().withColumn("known", F.lit(True))
+    upserts = latest.where(F.col("op").isin("insert", "update")).join(users, ["server_id", "cloud_user_id"], "left")
+    unknown = upserts.where(F.col("known").isNull())
+    candidate = upserts.where(F.col("known").isNotNull()).select(*cols, F.lit(1).alias("changed"))
+    kept = links.join(latest.select("link_id"), "link_id", "left_anti").select(*cols, F.lit(0).alias("changed"))
+    result = kept.unionByName(candidate)
+    holders = result.groupBy("cloud_user_id", "server_id").agg(F.count(F.lit(1)).alias("n"))
+    result = result.join(holders, ["cloud_user_id", "server_id"])
+    duplicate = result.where((F.col("n") > 1) & (F.col("changed") == 1))
+    rejected_ids = unknown.select("link_id").unionByName(duplicate.select("link_id"))
+    restored = links.join(rejected_ids, "link_id", "left_semi").join(
+        latest.where(F.col("op") == "insert").select("link_id"), "link_id", "left_anti"
+    ).select(*cols)
+    out = result.where(~((F.col("n") > 1) & (F.col("changed") == 1))).select(*cols).unionByName(restored)
+    rejects = unknown.select("change_id", "link_id", F.lit("unknown_provider_user").alias("reason")).unionByName(
+        duplicate.join(latest.select("link_id", "change_id"), "link_id").select(
+            "change_id", "link_id", F.lit("duplicate_provider_user").alias("reason"))
+    )
+    return out, rejects

@@ -330,3 +330,29 @@ SELECT request_id, (i - 1)::INT AS pos, server_id, entity_id AS vdc_id, period_s
        coalesce(TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].cost') AS DECIMAL(20,12)), 0) AS cost
 FROM v, range(1, json_array_length(body)::BIGINT + 1) t(i)
 """
+
+USER_STAT_SAMPLES_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+u AS (SELECT *, json_extract(body, '$.user_stat') AS us FROM ok
+      WHERE kind = 'user_stat' AND json_valid(body) AND json_type(body, '$.user_stat') = 'OBJECT')
+SELECT request_id, server_id, client_id, entity_id AS cloud_user_id,
+       TRY_CAST(json_extract_string(us, '$.user_id') AS BIGINT) AS user_id,
+       json_extract_string(us, '$.currency_code') AS currency_code,
+       TRY_CAST(json_extract_string(us, '$.stat_time') AS TIMESTAMPTZ) AS stat_time, period_start,
+       TRY_CAST(json_extract_string(us, '$.total_cost') AS DECIMAL(20,12)) AS total_cost,
+       TRY_CAST(json_extract_string(us, '$.total_cost_with_discount') AS DECIMAL(20,12)) AS discounted_cost,
+       CASE WHEN json_extract_string(us, '$.total_cost') IS NULL THEN 0
+            WHEN json_exists(us, '$.total_cost_with_discount')
+              THEN coalesce(TRY_CAST(json_extract_string(us, '$.total_cost_with_discount') AS DECIMAL(20,12)), 0)
+            ELSE TRY_CAST(json_extract_string(us, '$.total_cost') AS DECIMAL(20,12)) END::DECIMAL(20,12) AS effective_cost
+FROM u
+"""
+
+MONTHLY_BILL_ROWS_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+b AS (SELECT * FROM ok WHERE kind = 'monthly_bill' AND json_valid(body) AND json_type(body) = 'ARRAY')
+SELECT request_id, (i - 1)::INT AS pos, server_id, entity_id AS group_id, year(period_start)::INT AS year,
+       TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].billing_company_statistics_monthly_stat.month') AS INT) AS month,
+       TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].billing_company_statistics_monthly_stat.cost') AS DECIMAL(20,12)) AS cost
+FROM b, range(1, json_array_length(body)::BIGINT + 1) t(i)
+"""

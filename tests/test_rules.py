@@ -187,3 +187,25 @@ def test_provisioning_plan_by_api_version(spark):
     plan = {r.service_id: r for r in lifecycle.provisioning_plan(services, products, clients, servers, settings).collect()}
     assert (plan[1].plan_id, plan[2].plan_id) == (8, 5)
     assert plan[1].creates == plan[2].creates == "organization" and plan[1].org_name == "Acme"
+
+
+def test_link_changes(spark):
+    links = spark.createDataFrame([(1, 10, 9, 100, 1, "postpaid", False), (2, 11, 9, 101, 1, "prepaid", False)],
+                                  SCHEMAS["links"])
+    objects = spark.createDataFrame(
+        [(1, "user", u, 5, "u", 0, datetime(2024, 1, 1)) for u in (100, 101, 102)], SCHEMAS["cloud_objects"])
+    changes = spark.createDataFrame(
+        [(1, "insert", 3, 12, 9, 102, 1, "postpaid", False),   # new link, known user
+         (2, "insert", 4, 13, 9, 999, 1, "postpaid", False),   # unknown provider user
+         (3, "update", 2, 11, 9, 100, 1, "prepaid", False),    # would duplicate link 1's user
+         (4, "delete", 1, 10, 9, 100, 1, "postpaid", False),   # removed service
+         (5, "update", 2, 11, 9, 100, 1, "prepaid", False)],   # now allowed: link 1 is gone
+        "change_id bigint, op string, link_id bigint, service_id bigint, client_id bigint, cloud_user_id bigint, "
+        "server_id bigint, billing_type string, is_trial boolean")
+    out, rejects = lifecycle.apply_link_changes(links, changes, objects)
+    assert sorted((r.link_id, r.cloud_user_id) for r in out.collect()) == [(2, 100), (3, 102)]
+    assert [(r.link_id, r.reason) for r in rejects.collect()] == [(4, "unknown_provider_user")]
+    clash = changes.where("change_id IN (1, 3)")
+    out2, rejects2 = lifecycle.apply_link_changes(links, clash, objects)
+    assert sorted((r.link_id, r.cloud_user_id) for r in out2.collect()) == [(1, 100), (2, 101), (3, 102)]
+    assert [(r.link_id, r.reason) for r in rejects2.collect()] == [(2, "duplicate_provider_user")]
