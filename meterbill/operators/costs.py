@@ -23,26 +23,19 @@ def period_usage_samples(samples: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def user_period_costs(samples: DataFrame, metrics: DataFrame, period: Period) -> DataFrame:
+def user_period_costs(entries: DataFrame, period: Period) -> DataFrame:
     """Per user of the period: one row per metric (sum, first position) and
     one 'effective_total' row.
 
-    ``metrics`` carries server_id, cloud_user_id and stat_time from the parse,
-    so no join back to the samples is needed; both aggregations are partial
-    before their shuffle.
+    ``entries`` (see ``responses.user_cost_entries``) carries every metric and
+    the effective cost of each sample from one parse, so the whole result is
+    one filtered scan and one partially aggregated shuffle.
     """
     lo, hi = F.lit(period.from_utc), F.lit(period.till_utc)
     in_period = (F.col("stat_time") >= lo) & (F.col("stat_time") < hi)
-    per_metric = metrics.where(in_period).groupBy("server_id", "cloud_user_id", "metric").agg(
+    return entries.where(in_period).groupBy("server_id", "cloud_user_id", "metric").agg(
         F.sum("amount").cast(COST_SUM).alias("amount"), F.min("pos").alias("first_pos")
     )
-    totals = samples.where(in_period).groupBy("server_id", "cloud_user_id").agg(
-        F.sum("effective_cost").cast(COST_SUM).alias("amount")
-    ).select(
-        "server_id", "cloud_user_id", F.lit("effective_total").alias("metric"), "amount",
-        F.lit(None).cast("int").alias("first_pos"),
-    )
-    return per_metric.unionByName(totals)
 
 
 def vdcs(cloud_objects: DataFrame) -> DataFrame:

@@ -83,8 +83,12 @@ class Context:
                since: str | None = None, till: str | None = None) -> Period:
         return billing_period(as_of, tz, since, till)
 
+    @cached_property
+    def cost_entries(self) -> DataFrame:
+        return responses.user_cost_entries(self.ok)
+
     def user_costs(self, period: Period) -> DataFrame:
-        return costs.user_period_costs(self.samples, self.users.metrics, period)
+        return costs.user_period_costs(self.cost_entries, period)
 
     def org_costs(self, since: str, till: str, tz: str = "UTC") -> DataFrame:
         return costs.org_vdc_costs(self.vdc_rows, self.t.cloud_objects, since, till, tz)

@@ -8,6 +8,7 @@ shuffles are the usage aggregations and the account joins.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from meterbill.operators import accounts as acc
 from meterbill.operators import conform, costs, invoices
 from meterbill.plans.context import EXPLICIT_SINCE, EXPLICIT_TILL, INVOICE_AS_OF, Context
+from meterbill.session import shared
 from meterbill.sources import responses
 from meterbill.sources.tables import Tables
 
@@ -31,22 +33,22 @@ class InvoiceRun:
         self.since = p.local_since.strftime("%Y-%m-%d %H:%M")
         self.till = p.local_till.strftime("%Y-%m-%d %H:%M")
 
-    @property
+    @cached_property
     def user_costs(self) -> DataFrame:
-        return self.ctx.user_costs(self.period)
+        return shared(self.ctx.user_costs(self.period))
 
-    @property
+    @cached_property
     def org_costs(self) -> DataFrame:
-        return self.ctx.org_costs(self.since, self.till, self.tz)
+        return shared(self.ctx.org_costs(self.since, self.till, self.tz))
 
-    @property
+    @cached_property
     def account_costs(self) -> DataFrame:
         c = self.ctx
         if self.explicit:
             return costs.account_costs(
                 c.accounts, self.user_costs, organizations=c.organizations, org_costs=self.org_costs
             )
-        return costs.account_costs(c.accounts, self.user_costs, monthly=c.monthly(self.as_of))
+        return costs.account_costs(c.accounts, self.user_costs, monthly=shared(c.monthly(self.as_of)))
 
     @property
     def converted(self) -> DataFrame:

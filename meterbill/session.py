@@ -33,3 +33,16 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str | None:
     if root is None:
         return None
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
+def shared(df):
+    """Cut lineage at a small result that several branches of a plan reuse.
+
+    With a shared checkpoint folder the frame is checkpointed there (reliable,
+    so it survives lost executors); without one it is returned unchanged.
+    """
+    if state_root(df.sparkSession) is None:
+        return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(state_root(df.sparkSession))
+    return df.checkpoint(eager=True)

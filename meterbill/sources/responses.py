@@ -159,6 +159,34 @@ def user_stats(ok: DataFrame) -> UserStats:
         _num(F.col("us")[F.col("metric")]).alias("amount"),
         "server_id", "cloud_user_id", "stat_time",
     )
+    return UserStats(samples, metrics, _vm_costs(good), _rejected_users(objs))
+
+
+def user_cost_entries(ok: DataFrame) -> DataFrame:
+    """Per accepted user sample, its metrics plus one 'effective_total' entry
+    (position NULL), from a single parse: (server_id, cloud_user_id,
+    stat_time, metric, pos, amount).  Period totals aggregate this once."""
+    objs = _user_stat_objects(ok)
+    us = F.col("us")
+    keys = F.filter(
+        F.json_object_keys(F.get_json_object("body", "$.user_stat")),
+        lambda k: ~k.isin(USER_STAT_FIELDS),
+    )
+    entries = F.array_union(
+        F.transform(F.coalesce(keys, F.array().cast("array<string>")), lambda k, i: F.struct(
+            k.alias("metric"), i.cast("int").alias("pos"), _num(us[k]).alias("amount"))),
+        F.array(F.struct(F.lit("effective_total").alias("metric"), F.lit(None).cast("int").alias("pos"),
+                         _effective(us).alias("amount"))),
+    )
+    return objs.where(us.isNotNull()).select(
+        "server_id", F.col("entity_id").alias("cloud_user_id"),
+        _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
+        F.explode(entries).alias("e"),
+    ).select("server_id", "cloud_user_id", "stat_time", "e.metric", "e.pos", "e.amount")
+
+
+def _vm_costs(good: DataFrame) -> DataFrame:
+    us = F.col("us")
     vms = F.try_variant_get(us["vm_stats"], "$", "array<map<string,variant>>")
     vm_rows = good.select(
         "request_id", "server_id", F.col("entity_id").alias("cloud_user_id"),
@@ -166,7 +194,7 @@ def user_stats(ok: DataFrame) -> UserStats:
         F.posexplode(vms).alias("pos", "vm"),
     )
     vm = F.col("vm")
-    vm_costs = vm_rows.select(
+    return vm_rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "server_id", "cloud_user_id",
         "stat_time",
         _num(vm["virtual_machine_id"], "bigint").alias("vm_id"),
@@ -174,13 +202,15 @@ def user_stats(ok: DataFrame) -> UserStats:
         _num(vm["total_cost_with_discount"]).alias("discounted_cost"),
         _effective(vm).alias("effective_cost"),
     )
-    rejected = objs.where(F.col("us").isNull()).select(
+
+
+def _rejected_users(objs: DataFrame) -> DataFrame:
+    return objs.where(F.col("us").isNull()).select(
         "request_id", F.lit("user_stat").alias("kind"),
         F.when(F.try_parse_json("body").isNull(), F.lit("invalid_json"))
         .otherwise(F.lit("no_user_stat_object"))
         .alias("reason"),
     )
-    return UserStats(samples, metrics, vm_costs, rejected)
 
 
 @dataclass
