@@ -177,3 +177,24 @@ def converted_costs(
         F.col("amount").cast(COST_SUM).alias("amount"),
         (F.col("amount").cast(COST_SUM) * F.col("rate")).cast(CONVERTED).alias("converted"),
     )
+
+
+def _org_vdc_costs_sql():
+    from meterbill.sources.responses import VDC_COST_SAMPLES_SQL
+
+    return """
+WITH v AS (""" + VDC_COST_SAMPLES_SQL + """),
+vdc AS (SELECT DISTINCT server_id, object_id AS vdc_id, parent_id AS org_id FROM cloud_objects WHERE kind = 'vdc'),
+per AS (SELECT vdc.server_id, vdc.org_id, vdc.vdc_id, coalesce(sum(v.cost), 0) AS cost
+        FROM vdc LEFT JOIN v ON v.server_id = vdc.server_id AND v.vdc_id = vdc.vdc_id
+             AND v.period_start >= TIMESTAMPTZ '2024-01-08 00:30:00+00' AND v.period_start < TIMESTAMPTZ '2024-01-22 00:30:00+00'
+             AND minute(v.period_start) = 30 AND hour(v.period_start) = 0
+        GROUP BY ALL)
+SELECT server_id, org_id, vdc_id, cost::DECIMAL(26,12) AS cost FROM per
+UNION ALL
+SELECT server_id, org_id, NULL, sum(cost)::DECIMAL(26,12) FROM per GROUP BY server_id, org_id
+"""
+
+
+# Reference SQL (DuckDB) for the VDC scan of 2024-01-08 to 2024-01-22 (UTC).
+ORG_VDC_COSTS_SQL = _org_vdc_costs_sql()
