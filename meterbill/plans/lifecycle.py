@@ -82,3 +82,16 @@ def link_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
 def link_cleanup_plan(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return lifecycle.link_cleanup_plan(t.links, t.services)
+
+
+def links_after_cleanup(spark: SparkSession, path: str) -> DataFrame:
+    """The link table after applying the cleanup plan's deletions through the
+    change-log operator (rejected changes leave their link unchanged)."""
+    t = Tables(spark, path)
+    plan = lifecycle.link_cleanup_plan(t.links, t.services).where(F.col("action") == "delete")
+    changes = plan.join(t.links, ["link_id", "service_id"]).select(
+        F.col("link_id").alias("change_id"), F.lit("delete").alias("op"), "link_id", "service_id", "client_id",
+        "cloud_user_id", "server_id", "billing_type", "is_trial",
+    )
+    out, _ = lifecycle.apply_link_changes(t.links, changes, t.cloud_objects)
+    return out

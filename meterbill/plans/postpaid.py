@@ -206,3 +206,12 @@ def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-
     if folder is None:
         return invoices.post_invoices(InvoiceRun(ctx).drafts)
     return postpaid_invoice_job(ctx, folder, run_id)
+
+
+def response_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Kept code-200 bodies that their kind's parser rejects, with the reason
+    (invalid or cut-short JSON, no user_stat object, not an array)."""
+    ing = Context.at(spark, path).ingest
+    return ing.rejected.join(ing.ok.select("request_id", "server_id", "entity_id", "period_start"), "request_id").select(
+        "request_id", "kind", "server_id", "entity_id", "period_start", "reason"
+    )
