@@ -22,9 +22,9 @@ def billable_accounts(
     """Every module link whose service is Active or Suspended, as the billing
     runs see it.
 
-    Links and services join on (service, client, server); the large sides are
-    shuffled on service_id and the host dimensions left to the optimizer.
-    Products and currencies are fixed-size and broadcast.
+    Links and services join on (service, client, server).  Join strategies
+    are left to the optimizer: small sides are broadcast only when their
+    measured size is under the broadcast threshold, otherwise they shuffle.
     """
     svc = services.where(status_is("status", "Active", "Suspended")).select(
         "service_id", "client_id", "server_id", "product_id",
@@ -46,10 +46,10 @@ def billable_accounts(
     )
     cur = currencies.select(F.col("currency_id").alias("cur_id"), "rate")
     a = links.join(svc, ["service_id", "client_id", "server_id"], "inner")
-    a = a.join(F.broadcast(prod), F.col("product_id") == F.col("p_product_id"), "left")
+    a = a.join((prod), F.col("product_id") == F.col("p_product_id"), "left")
     a = a.drop("product_id").withColumnRenamed("p_product_id", "product_id")
     a = a.join(cli, a.client_id == cli.c_client_id, "left")
-    a = a.join(F.broadcast(cur), F.col("currency_id") == F.col("cur_id"), "left")
+    a = a.join((cur), F.col("currency_id") == F.col("cur_id"), "left")
     return a.select(
         "link_id", "service_id", "client_id", "cloud_user_id", "server_id", "billing_type",
         "status", "payment_method", "product_id", "product_name", "product_server_id",
@@ -88,46 +88,37 @@ def account_organizations(accounts: DataFrame, cloud_objects: DataFrame) -> Data
     )
 
 
-def best_tax_rates(places: DataFrame, tax_rules: DataFrame) -> DataFrame:
-    """Level-1 tax rate per (country, state): a state rule beats a country
-    rule, which beats the default rule; the lowest tax id breaks ties; 0 when
-    nothing matches.
+def tax_rate_column(accounts: DataFrame, tax_rules: DataFrame) -> DataFrame:
+    """``accounts`` with the level-1 tax rate of their place: a rule for the
+    country and state beats one for the country alone, which beats the
+    default rule; the lowest tax id breaks ties; 0 when nothing matches.
 
-    ``places`` is the distinct (country, state) of the accounts, so the
-    non-equi match runs against a small table, never against all accounts.
+    Both specific levels are equi-joins on pre-reduced rule tables (one row
+    per place); the default rule is a scalar subquery.  Nothing compares
+    every account with every rule.
     """
     rules = tax_rules.where(F.col("level") == 1).select(
-        "tax_id", "rate",
-        F.upper(F.trim("country")).alias("r_country"),
-        F.lower(F.trim("state")).alias("r_state"),
+        "tax_id", "rate", F.upper(F.trim("country")).alias("r_country"), F.lower(F.trim("state")).alias("r_state")
     )
-    p = places.select("country", "state", F.lower(F.trim("state")).alias("l_state"))
-    cond = (
-        (F.col("r_country").isNull() & F.col("r_state").isNull())
-        | ((F.col("r_country") == F.col("country")) & F.col("r_state").isNull())
-        | ((F.col("r_country") == F.col("country")) & (F.col("r_state") == F.col("l_state")))
-    )
-    spec = (
-        F.when(F.col("r_state").isNotNull(), 3).when(F.col("r_country").isNotNull(), 2).otherwise(1)
-    )
-    m = p.join(F.broadcast(rules), cond, "left")
-    best = m.groupBy("country", "state").agg(
-        F.max(F.struct(spec.alias("spec"), (-F.col("tax_id")).alias("neg_id"), "rate")).alias("b")
-    )
-    return best.select("country", "state", F.coalesce(F.col("b.rate"), F.lit(0).cast("decimal(6,3)")).alias("tax_rate"))
+    by_state = rules.where(F.col("r_country").isNotNull() & F.col("r_state").isNotNull()).groupBy(
+        "r_country", "r_state").agg(F.min_by("rate", "tax_id").alias("state_rate"))
+    by_country = rules.where(F.col("r_country").isNotNull() & F.col("r_state").isNull()).groupBy(
+        "r_country").agg(F.min_by("rate", "tax_id").alias("country_rate"))
+    default = rules.where(F.col("r_country").isNull() & F.col("r_state").isNull()).agg(
+        F.min_by("rate", "tax_id")).scalar()
+    a = accounts.withColumn("l_state", F.lower(F.trim("state")))
+    a = a.join(by_state, (a.country == by_state.r_country) & (a.l_state == by_state.r_state), "left").drop(
+        "r_country", "r_state")
+    a = a.join(by_country, a.country == by_country.r_country, "left").drop("r_country")
+    rate = F.coalesce(F.col("state_rate"), F.col("country_rate"), default, F.lit(0)).cast("decimal(6,3)")
+    return a.withColumn("tax_rate", rate).drop("l_state", "state_rate", "country_rate")
 
 
 def invoice_terms(accounts: DataFrame, tax_rules: DataFrame, as_of: datetime) -> DataFrame:
     """Invoice date, due date, tax flag and level-1 tax rate per account."""
     invoice_date = F.lit(as_of.date())
     taxed = F.coalesce(F.col("taxable"), F.lit(False)) & ~F.coalesce(F.col("tax_exempt"), F.lit(False))
-    places = accounts.where(taxed).select("country", "state").distinct()
-    rates = best_tax_rates(places, tax_rules)
-    a = accounts.join(
-        rates,
-        (accounts.country.eqNullSafe(rates.country)) & (accounts.state.eqNullSafe(rates.state)),
-        "left",
-    )
+    a = tax_rate_column(accounts, tax_rules)
     return a.select(
         "link_id", "service_id",
         invoice_date.alias("invoice_date"),

@@ -57,12 +57,9 @@ def client_country(c="country") -> F.Column:
 
 
 def conformed_clients(host_clients: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Host clients with typed tax exemption, normalised place and currency.
-
-    ``currencies`` is a fixed, small dimension, so it is broadcast.
-    """
+    """Host clients with typed tax exemption, normalised place and currency."""
     cur = currencies.select("currency_id", "rate", "prefix", "suffix")
-    return host_clients.join(F.broadcast(cur), "currency_id", "left").select(
+    return host_clients.join((cur), "currency_id", "left").select(
         "client_id",
         client_country().alias("country"),
         empty_to_null("state").alias("state"),

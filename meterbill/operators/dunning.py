@@ -14,8 +14,8 @@ from meterbill.operators.conform import MODULE
 
 
 def _cloud_products(products: DataFrame, *cols) -> DataFrame:
-    """This module's products (fixed, small dimension: broadcast)."""
-    return F.broadcast(products.where(F.col("module") == MODULE).select("product_id", *cols))
+    """This module's products."""
+    return (products.where(F.col("module") == MODULE).select("product_id", *cols))
 
 
 def paid_invoice_matches(
@@ -260,7 +260,7 @@ def run_summary(collections: DataFrame, drafts: DataFrame, refused: DataFrame, s
         ))
     )
     counts = rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    return F.broadcast(kinds).join(counts, "kind", "left").select(
+    return (kinds).join(counts, "kind", "left").select(
         "kind", F.coalesce("n", F.lit(0)).cast("bigint").alias("count")
     )
 

@@ -18,7 +18,7 @@ BUCKET_API = 5.5  # above this version the plan field is a bucket
 
 
 def _api_version(servers: DataFrame) -> DataFrame:
-    return F.broadcast(servers.select("server_id", F.trim("api_version").try_cast("decimal(4,2)").alias("api")))
+    return (servers.select("server_id", F.trim("api_version").try_cast("decimal(4,2)").alias("api")))
 
 
 def command_links(actions: DataFrame, services: DataFrame, links: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def teardown_validation(
     org_count = orgs.groupBy("server_id", F.col("parent_id").alias("group_id")).agg(
         F.count(F.lit(1)).alias("n_orgs")
     )
-    prod = F.broadcast(products.where(F.col("module") == MODULE).select(
+    prod = (products.where(F.col("module") == MODULE).select(
         "product_id", (F.trim("option7") == "1").alias("single")
     ))
     svc = services.select("service_id", "product_id", empty_to_null("org_name").alias("name"))
@@ -230,7 +230,7 @@ def provisioning_plan(
 ) -> DataFrame:
     """Provider accounts to create for Pending services, by server API version."""
     req = services.where(status_is("status", "Pending")).join(
-        F.broadcast(products.where(F.col("module") == MODULE).select("product_id")), "product_id"
+        (products.where(F.col("module") == MODULE).select("product_id")), "product_id"
     ).select("service_id", "client_id", "product_id", "server_id", empty_to_null("org_name").alias("name"))
     s = settings.select(
         "product_id", "server_id", F.lit(True).alias("has_settings"), "organization_type", "user_group_id",
