@@ -209,3 +209,67 @@ def test_link_changes(spark):
     out2, rejects2 = lifecycle.apply_link_changes(links, clash, objects)
     assert sorted((r.link_id, r.cloud_user_id) for r in out2.collect()) == [(1, 100), (2, 101), (3, 102)]
     assert [(r.link_id, r.reason) for r in rejects2.collect()] == [(2, "duplicate_provider_user")]
+
+
+def test_unpaid_invoice_blocks_unsuspension(spark):
+    # One invoice paid, another unpaid but not yet due: the service stays suspended.
+    matches = spark.createDataFrame([(1, 9, 50, 1, 5, "Suspended", Decimal(1), Decimal(1))],
+                                    "invoice_id bigint, client_id bigint, service_id bigint, server_id bigint, "
+                                    "cloud_user_id bigint, service_status string, subtotal decimal(18,2), total decimal(18,2)")
+    invoices = spark.createDataFrame(
+        [(1, 9, None, date(2024, 1, 1), date(2024, 1, 1), datetime(2024, 2, 2), "Paid", Decimal(1), Decimal(0), Decimal(1), "x"),
+         (2, 9, None, date(2024, 2, 1), date(2024, 12, 1), None, "unpaid ", Decimal(1), Decimal(0), Decimal(1), "x")],
+        SCHEMAS["invoices"])
+    items = spark.createDataFrame([(1, 1, 9, "cloud", 50, "d", Decimal(1), 0, date(2024, 1, 1)),
+                                   (2, 2, 9, "Addon", 50, "d", Decimal(1), 0, date(2024, 12, 1))], SCHEMAS["invoice_items"])
+    assert dunning.services_to_unsuspend(matches, invoices, items).count() == 0
+    assert dunning.services_to_unsuspend(matches, invoices, items.where("item_id = 1")).count() == 1
+
+
+def test_first_bill_of_the_month_counts(spark):
+    from meterbill.operators.costs import first_bills
+
+    rows = spark.createDataFrame([(7, 0, 1, 40, 2024, 1, Decimal(10)), (7, 1, 1, 40, 2024, 1, Decimal(20)),
+                                  (8, 0, 1, 40, 2024, 1, Decimal(30))],
+                                 "request_id bigint, pos int, server_id bigint, group_id bigint, year int, month int, "
+                                 "cost decimal(20,12)")
+    assert [r.cost for r in first_bills(rows, 2024, 1).collect()] == [Decimal(10)]
+
+
+def test_vdc_scan_floors_till_to_midnight(spark):
+    from meterbill.operators.costs import org_vdc_costs
+
+    objects = spark.createDataFrame([(1, "vdc", 3, 2, "v", 0, datetime(2024, 1, 1))], SCHEMAS["cloud_objects"])
+    rows = spark.createDataFrame(
+        [(1, 0, 1, 3, datetime(2024, 1, 30, 0, 30), datetime(2024, 1, 31, 0, 30), datetime(2024, 1, 30, 12), Decimal(1)),
+         (2, 0, 1, 3, datetime(2024, 1, 31, 0, 30), datetime(2024, 2, 1, 0, 30), datetime(2024, 1, 31, 12), Decimal(5))],
+        "request_id bigint, pos int, server_id bigint, vdc_id bigint, period_start timestamp, period_end timestamp, "
+        "stat_time timestamp, cost decimal(20,12)")
+    got = {r.vdc_id: r.cost for r in org_vdc_costs(rows, objects, "2024-01-30 00:00", "2024-01-31 23:00").collect()}
+    assert got == {3: Decimal(1), None: Decimal(1)}
+
+
+def test_teardown_refusals_have_no_steps(spark):
+    # Made-up provider objects and services for the test.
+    cmds = spark.createDataFrame(
+        [(s, "terminate", 1, u, "command", None, 100 + s) for s, u in [(1, 11), (2, 12), (3, 13), (4, 14)]],
+        "service_id bigint, action string, server_id bigint, cloud_user_id bigint, status string, reason string, link_id bigint")
+    services = spark.createDataFrame(
+        [(s, 9, 3, 1, "Suspended", "x", "", "m", date(2024, 1, 1), "0000-00-00", 0, None, name)
+         for s, name in [(1, "  "), (2, "Wrong"), (3, "Acme"), (4, "Solo")]], SCHEMAS["services"])
+    products = spark.createDataFrame([(3, "p", "cloud", 1, "1", "postpaid", "7", "30", "0", "14", "2", None)],
+                                     SCHEMAS["products"])
+    servers = spark.createDataFrame([(1, "a", "cloud", "on", "", "h", 0, "6.2", [1])], SCHEMAS["servers"])
+    objs = [(1, "user", u, g, "u", 0, datetime(2024, 1, 1)) for u, g in [(11, 21), (12, 22), (13, 23), (14, 24)]]
+    objs += [(1, "group", g, None, label, 0, datetime(2024, 1, 1))
+             for g, label in [(21, "X"), (22, "Right"), (23, "Acme"), (24, "Solo")]]
+    objs += [(1, "organization", 31, 23, "o", 0, datetime(2024, 1, 1)), (1, "organization", 32, 23, "o", 1, datetime(2024, 1, 1)),
+             (1, "organization", 33, 24, "o", 0, datetime(2024, 1, 1)), (1, "vdc", 41, 33, "v", 0, datetime(2024, 1, 1)),
+             (1, "network", 51, 41, "n", 0, datetime(2024, 1, 1))]
+    objects = spark.createDataFrame(objs, SCHEMAS["cloud_objects"])
+    v = lifecycle.teardown_validation(cmds, services, products, objects, servers)
+    assert {r.service_id: r.verdict for r in v.collect()} == {1: "blank_name", 2: "label_mismatch", 3: "org_count", 4: "ok"}
+    steps = lifecycle.teardown_steps(v, objects).collect()
+    assert {r.service_id for r in steps} == {4}
+    assert sorted((r.step, r.kind, r.resource_id) for r in steps) == [
+        (1, "network", 51), (6, "user", 14), (7, "vdc", 41), (8, "link", 104), (9, "organization", 33), (10, "group", 24)]
