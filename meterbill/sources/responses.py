@@ -386,3 +386,33 @@ SELECT request_id, (i - 1)::INT AS pos, server_id, entity_id AS group_id, year(p
        TRY_CAST(json_extract_string(body, '$[' || (i - 1) || '].billing_company_statistics_monthly_stat.cost') AS DECIMAL(20,12)) AS cost
 FROM b, range(1, json_array_length(body)::BIGINT + 1) t(i)
 """
+
+USER_STAT_METRICS_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+u AS (SELECT request_id, json_extract(body, '$.user_stat') AS us FROM ok
+      WHERE kind = 'user_stat' AND json_valid(body) AND json_type(body, '$.user_stat') = 'OBJECT'),
+k AS (SELECT request_id, us,
+             list_filter(json_keys(us), lambda x: x NOT IN ('user_id', 'currency_code', 'stat_time', 'vm_stats')) AS keys
+      FROM u)
+SELECT request_id, keys[i] AS metric, (i - 1)::INT AS pos,
+       TRY_CAST(json_extract_string(us, '$."' || keys[i] || '"') AS DECIMAL(20,12)) AS amount
+FROM k, range(1, len(keys) + 1) t(i)
+"""
+
+USER_STAT_VM_COSTS_SQL = """
+WITH s AS (""" + USER_STAT_SAMPLES_SQL + """),
+ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+b AS (SELECT s.request_id, s.server_id, s.cloud_user_id, s.stat_time, json_extract(ok.body, '$.user_stat.vm_stats') AS vms
+      FROM s JOIN ok USING (request_id)),
+e AS (SELECT b.*, i, json_extract(vms, '$[' || i || ']') AS e
+      FROM b, range(CASE WHEN json_type(vms) = 'ARRAY' THEN json_array_length(vms) ELSE 0 END::BIGINT) t(i))
+SELECT request_id, i::INT AS pos, server_id, cloud_user_id, stat_time,
+       TRY_CAST(json_extract_string(e, '$.virtual_machine_id') AS BIGINT) AS vm_id,
+       TRY_CAST(json_extract_string(e, '$.total_cost') AS DECIMAL(20,12)) AS total_cost,
+       TRY_CAST(json_extract_string(e, '$.total_cost_with_discount') AS DECIMAL(20,12)) AS discounted_cost,
+       CASE WHEN json_extract_string(e, '$.total_cost') IS NULL THEN 0
+            WHEN json_exists(e, '$.total_cost_with_discount')
+              THEN coalesce(TRY_CAST(json_extract_string(e, '$.total_cost_with_discount') AS DECIMAL(20,12)), 0)
+            ELSE TRY_CAST(json_extract_string(e, '$.total_cost') AS DECIMAL(20,12)) END::DECIMAL(20,12) AS effective_cost
+FROM e
+"""
