@@ -198,3 +198,27 @@ SELECT server_id, org_id, NULL, sum(cost)::DECIMAL(26,12) FROM per GROUP BY serv
 
 # Reference SQL (DuckDB) for the VDC scan of 2024-01-08 to 2024-01-22 (UTC).
 ORG_VDC_COSTS_SQL = _org_vdc_costs_sql()
+
+
+def _period_sql():
+    from meterbill.sources.responses import USER_STAT_METRICS_SQL, USER_STAT_SAMPLES_SQL
+
+    samples = """
+SELECT request_id, server_id, cloud_user_id, stat_time, effective_cost,
+       TIMESTAMPTZ '2024-01-01 00:30:00+00' AS from_utc, TIMESTAMPTZ '2024-02-01 00:30:00+00' AS till_utc
+FROM (""" + USER_STAT_SAMPLES_SQL + """)
+WHERE stat_time >= TIMESTAMPTZ '2024-01-01 00:30:00+00' AND stat_time < TIMESTAMPTZ '2024-02-01 00:30:00+00'
+"""
+    user_costs = """
+WITH p AS (""" + samples + """),
+m AS (""" + USER_STAT_METRICS_SQL + """)
+SELECT p.server_id, p.cloud_user_id, m.metric, sum(m.amount)::DECIMAL(26,12) AS amount, min(m.pos) AS first_pos
+FROM p JOIN m USING (request_id) GROUP BY ALL
+UNION ALL
+SELECT server_id, cloud_user_id, 'effective_total', sum(effective_cost)::DECIMAL(26,12), NULL::INT FROM p GROUP BY ALL
+"""
+    return samples, user_costs
+
+
+# Reference SQL (DuckDB) for the default period [2024-01-01 00:30, 2024-02-01 00:30) UTC.
+PERIOD_USAGE_SAMPLES_SQL, USER_PERIOD_COSTS_SQL = _period_sql()

@@ -370,3 +370,25 @@ SELECT 1 AS step, service_id, client_id, action FROM s1
 UNION ALL SELECT 2, service_id, client_id, action FROM s2
 UNION ALL SELECT 3, service_id, client_id, action FROM s3
 """
+
+SERVICES_TO_UNSUSPEND_SQL = """
+WITH m AS (""" + PAID_INVOICE_MATCHES_SQL + """),
+blocked AS (SELECT it.rel_id FROM invoice_items it JOIN invoices i ON i.invoice_id = it.invoice_id
+            WHERE lower(trim(i.status)) = 'unpaid')
+SELECT DISTINCT ON (service_id) service_id, client_id, server_id, cloud_user_id, invoice_id AS paid_invoice_id,
+       'unsuspend' AS action
+FROM m WHERE service_status = 'Suspended' AND service_id NOT IN (SELECT rel_id FROM blocked WHERE rel_id IS NOT NULL)
+ORDER BY service_id, invoice_id
+"""
+
+SERVICES_AFTER_COLLECTIONS_SQL = """
+WITH c AS (""" + DAILY_COLLECTIONS_SQL + """),
+l AS (SELECT service_id, max(step) AS last_step, arg_max(action, step) AS action FROM c GROUP BY service_id),
+s AS (SELECT service_id, CASE lower(trim(status)) WHEN 'active' THEN 'Active' WHEN 'suspended' THEN 'Suspended'
+            WHEN 'terminated' THEN 'Terminated' WHEN 'pending' THEN 'Pending'
+            WHEN 'cancelled' THEN 'Cancelled' WHEN 'fraud' THEN 'Fraud' END AS old_status FROM services)
+SELECT service_id, old_status, CASE WHEN action = 'suspend' THEN 'Suspended' ELSE 'Terminated' END AS new_status,
+       last_step
+FROM l JOIN s USING (service_id)
+WHERE old_status IS DISTINCT FROM (CASE WHEN action = 'suspend' THEN 'Suspended' ELSE 'Terminated' END)
+"""
