@@ -354,3 +354,24 @@ def apply_link_changes(links: DataFrame, changes: DataFrame, cloud_objects: Data
             "change_id", "link_id", F.lit("duplicate_provider_user").alias("reason"))
     )
     return out, rejects
+
+
+def _commands_sql():
+    from meterbill.operators.dunning import DAILY_COLLECTIONS_SQL, SERVICES_TO_UNSUSPEND_SQL
+
+    return """
+WITH c AS (""" + DAILY_COLLECTIONS_SQL + """),
+u AS (""" + SERVICES_TO_UNSUSPEND_SQL + """),
+act AS (SELECT service_id, action FROM c UNION ALL SELECT service_id, action FROM u),
+lk AS (SELECT service_id, server_id, min(link_id) AS link_id, arg_min(cloud_user_id, link_id) AS cloud_user_id
+       FROM links GROUP BY ALL)
+SELECT act.service_id, act.action, s.server_id, lk.cloud_user_id,
+       CASE WHEN lk.link_id IS NULL THEN 'rejected' ELSE 'command' END AS status,
+       CASE WHEN lk.link_id IS NULL THEN 'user not found' END AS reason
+FROM act LEFT JOIN services s USING (service_id)
+LEFT JOIN lk ON lk.service_id = act.service_id AND lk.server_id = s.server_id
+"""
+
+
+# Reference SQL (DuckDB) for the commands of the run on 2024-03-01 12:00 UTC.
+STATUS_CHANGE_COMMANDS_SQL = _commands_sql()

@@ -416,3 +416,19 @@ SELECT request_id, i::INT AS pos, server_id, cloud_user_id, stat_time,
             ELSE TRY_CAST(json_extract_string(e, '$.total_cost') AS DECIMAL(20,12)) END::DECIMAL(20,12) AS effective_cost
 FROM e
 """
+
+RESPONSE_INGEST_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """),
+f AS (""" + FAILED_REQUESTS_SQL + """),
+n AS (SELECT request_id, kind,
+             CASE WHEN kind = 'user_stat' THEN
+                    CASE WHEN json_valid(body) AND json_type(body, '$.user_stat') = 'OBJECT' THEN 1 END
+                  WHEN kind IN ('vdc_stat', 'monthly_bill') THEN
+                    CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) END
+             END AS n
+      FROM ok)
+SELECT request_id, kind, CASE WHEN n IS NULL THEN 'malformed' ELSE 'parsed' END AS outcome,
+       coalesce(n, 0)::INT AS parsed_rows FROM n
+UNION ALL
+SELECT request_id, kind, 'failed', 0 FROM f
+"""
