@@ -392,3 +392,15 @@ SELECT service_id, old_status, CASE WHEN action = 'suspend' THEN 'Suspended' ELS
 FROM l JOIN s USING (service_id)
 WHERE old_status IS DISTINCT FROM (CASE WHEN action = 'suspend' THEN 'Suspended' ELSE 'Terminated' END)
 """
+
+PAYMENT_SETTLEMENT_RUN_SQL = """
+WITH m AS (""" + PAID_INVOICE_MATCHES_SQL + """),
+u AS (""" + SERVICES_TO_UNSUSPEND_SQL + """),
+p AS (""" + PAYMENT_SETTLEMENTS_SQL + """)
+SELECT 'unsuspend' AS kind, paid_invoice_id AS invoice_id, service_id, server_id, cloud_user_id,
+       NULL::DECIMAL(20,12) AS amount, NULL AS reason FROM u
+UNION ALL
+SELECT CASE WHEN p.status = 'payment' THEN 'payment' ELSE 'payment_error' END, p.invoice_id, m.service_id,
+       p.server_id, p.cloud_user_id, p.amount, p.reason
+FROM p JOIN m USING (invoice_id)
+"""

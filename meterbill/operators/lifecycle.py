@@ -375,3 +375,7 @@ LEFT JOIN lk ON lk.service_id = act.service_id AND lk.server_id = s.server_id
 
 # Reference SQL (DuckDB) for the commands of the run on 2024-03-01 12:00 UTC.
 STATUS_CHANGE_COMMANDS_SQL = _commands_sql()
+
+LINKS_AFTER_CLEANUP_SQL = """
+SELECT l.* FROM links l JOIN (""" + LINK_CLEANUP_PLAN_SQL + """) c USING (link_id) WHERE c.action = 'keep'
+"""
