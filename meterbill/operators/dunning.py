@@ -404,3 +404,23 @@ SELECT CASE WHEN p.status = 'payment' THEN 'payment' ELSE 'payment_error' END, p
        p.server_id, p.cloud_user_id, p.amount, p.reason
 FROM p JOIN m USING (invoice_id)
 """
+
+
+def _run_summary_sql():
+    from meterbill.operators.accounts import UNBILLABLE_ACCOUNTS_SQL
+    from meterbill.operators.invoices import INVOICE_DRAFTS_SQL
+
+    kinds = ", ".join(f"('{k}')" for k in RUN_KINDS)
+    return """
+WITH k AS (SELECT * FROM (VALUES """ + kinds + """) v(kind)),
+r AS (SELECT action AS kind FROM (""" + DAILY_COLLECTIONS_SQL + """)
+      UNION ALL SELECT 'invoice' FROM (""" + INVOICE_DRAFTS_SQL + """)
+      UNION ALL SELECT 'invoice_error' FROM (""" + UNBILLABLE_ACCOUNTS_SQL + """)
+      UNION ALL SELECT CASE WHEN status = 'payment' THEN 'payment' ELSE 'payment_error' END
+                FROM (""" + PAYMENT_SETTLEMENTS_SQL + """))
+SELECT k.kind, count(r.kind) AS count FROM k LEFT JOIN r USING (kind) GROUP BY k.kind
+"""
+
+
+# Reference SQL (DuckDB) for the counts of the standard runs.
+RUN_SUMMARY_SQL = _run_summary_sql()

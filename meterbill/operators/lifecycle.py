@@ -379,3 +379,74 @@ STATUS_CHANGE_COMMANDS_SQL = _commands_sql()
 LINKS_AFTER_CLEANUP_SQL = """
 SELECT l.* FROM links l JOIN (""" + LINK_CLEANUP_PLAN_SQL + """) c USING (link_id) WHERE c.action = 'keep'
 """
+
+
+def _teardown_sql():
+    from meterbill.operators.dunning import DAILY_COLLECTIONS_SQL, SERVICES_TO_UNSUSPEND_SQL
+
+    validation = """
+WITH c AS (""" + DAILY_COLLECTIONS_SQL + """),
+un AS (""" + SERVICES_TO_UNSUSPEND_SQL + """),
+act AS (SELECT service_id, action FROM c UNION ALL SELECT service_id, action FROM un),
+lk AS (SELECT service_id, server_id, min(link_id) AS link_id, arg_min(cloud_user_id, link_id) AS cloud_user_id
+       FROM links GROUP BY ALL),
+cmd AS (SELECT act.service_id, act.action, s.server_id, lk.cloud_user_id, lk.link_id
+        FROM act JOIN services s USING (service_id)
+        JOIN lk ON lk.service_id = act.service_id AND lk.server_id = s.server_id),
+term AS (SELECT service_id, arg_min(server_id, (server_id, cloud_user_id, link_id)) AS server_id,
+                arg_min(cloud_user_id, (server_id, cloud_user_id, link_id)) AS cloud_user_id,
+                arg_min(link_id, (server_id, cloud_user_id, link_id)) AS link_id
+         FROM cmd WHERE action IN ('terminate', 'terminate_trial') GROUP BY service_id),
+o AS (SELECT DISTINCT server_id, kind, object_id, parent_id, label, pos FROM cloud_objects),
+u AS (SELECT server_id, object_id AS cloud_user_id, parent_id AS group_id FROM o WHERE kind = 'user'),
+g AS (SELECT server_id, object_id AS group_id, label FROM o WHERE kind = 'group'),
+oc AS (SELECT server_id, parent_id AS group_id, count(*) AS n FROM o WHERE kind = 'organization' GROUP BY ALL),
+best AS (SELECT server_id, parent_id AS group_id, arg_max(object_id, (pos, object_id)) AS org_id
+         FROM o WHERE kind = 'organization' GROUP BY ALL),
+p AS (SELECT product_id, trim(option7) = '1' AS single FROM products WHERE module = 'cloud'),
+sv AS (SELECT service_id, product_id, NULLIF(trim(org_name), '') AS name FROM services),
+api AS (SELECT server_id, TRY_CAST(trim(api_version) AS DECIMAL(4,2)) AS api FROM servers),
+v AS (SELECT term.service_id, term.server_id, term.cloud_user_id, u.group_id, best.org_id, term.link_id,
+             coalesce(p.single, false) AS single, api.api,
+             CASE WHEN coalesce(p.single, false) THEN 'ok'
+                  WHEN sv.name IS NULL THEN 'blank_name'
+                  WHEN u.group_id IS NULL OR u.group_id <= 0 THEN 'no_group'
+                  WHEN g.label IS DISTINCT FROM sv.name THEN 'label_mismatch'
+                  WHEN api.api > 5.99 AND coalesce(oc.n, 0) <> 1 THEN 'org_count'
+                  ELSE 'ok' END AS verdict
+      FROM term LEFT JOIN sv USING (service_id) LEFT JOIN p USING (product_id)
+      LEFT JOIN u USING (server_id, cloud_user_id) LEFT JOIN g USING (server_id, group_id)
+      LEFT JOIN oc USING (server_id, group_id) LEFT JOIN best USING (server_id, group_id)
+      LEFT JOIN api USING (server_id))"""
+    validation_sql = validation + """
+SELECT service_id, server_id, cloud_user_id, group_id, org_id, verdict FROM v
+"""
+    steps_sql = validation + """,
+ok AS (SELECT * FROM v WHERE verdict = 'ok'),
+mo AS (SELECT * FROM ok WHERE NOT single AND org_id IS NOT NULL),
+vd AS (SELECT mo.service_id, o.server_id, o.object_id AS vdc_id FROM mo JOIN o ON o.kind = 'vdc'
+       AND o.server_id = mo.server_id AND o.parent_id = mo.org_id),
+ca AS (SELECT mo.service_id, o.server_id, o.object_id AS catalog_id FROM mo JOIN o ON o.kind = 'catalog'
+       AND o.server_id = mo.server_id AND o.parent_id = mo.org_id)
+SELECT vd.service_id, 1 AS step, 'network' AS kind, o.object_id AS resource_id
+FROM vd JOIN o ON o.kind = 'network' AND o.server_id = vd.server_id AND o.parent_id = vd.vdc_id
+UNION SELECT vd.service_id, 2, 'gateway', o.object_id
+FROM vd JOIN o ON o.kind = 'gateway' AND o.server_id = vd.server_id AND o.parent_id = vd.vdc_id
+UNION SELECT ca.service_id, 3, 'media', o.object_id
+FROM ca JOIN o ON o.kind = 'media' AND o.server_id = ca.server_id AND o.parent_id = ca.catalog_id
+UNION SELECT ca.service_id, 4, 'template', o.object_id
+FROM ca JOIN o ON o.kind = 'template' AND o.server_id = ca.server_id AND o.parent_id = ca.catalog_id
+UNION SELECT service_id, 5, 'catalog', catalog_id FROM ca
+UNION SELECT ok.service_id, 6, 'user', o.object_id FROM ok JOIN o ON o.kind = 'user' AND o.server_id = ok.server_id
+      AND o.parent_id = ok.group_id WHERE NOT ok.single
+UNION SELECT service_id, 7, 'vdc', vdc_id FROM vd
+UNION SELECT service_id, 8, 'link', link_id FROM ok WHERE link_id IS NOT NULL
+UNION SELECT service_id, 9, 'organization', org_id FROM mo WHERE api > 5.99
+UNION SELECT service_id, 10, 'group', group_id FROM ok WHERE NOT single AND group_id IS NOT NULL
+UNION SELECT service_id, 6, 'user', cloud_user_id FROM ok WHERE single
+"""
+    return validation_sql, steps_sql
+
+
+# Reference SQL (DuckDB) for the termination path of 2024-03-01 12:00 UTC.
+TEARDOWN_VALIDATION_SQL, TEARDOWN_STEPS_SQL = _teardown_sql()
