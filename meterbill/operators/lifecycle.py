@@ -450,3 +450,22 @@ UNION SELECT service_id, 6, 'user', cloud_user_id FROM ok WHERE single
 
 # Reference SQL (DuckDB) for the termination path of 2024-03-01 12:00 UTC.
 TEARDOWN_VALIDATION_SQL, TEARDOWN_STEPS_SQL = _teardown_sql()
+
+PRODUCT_SERVER_SETTINGS_SQL = """
+WITH p AS (SELECT product_id, option24 AS j FROM products
+           WHERE module = 'cloud' AND option24 IS NOT NULL AND json_valid(option24) AND json_type(option24) = 'OBJECT'),
+e AS (SELECT product_id, k, json_extract(j, '$."' || k || '"') AS v FROM p, unnest(json_keys(j)) t(k))
+SELECT product_id, TRY_CAST(trim(k) AS BIGINT) AS server_id,
+       TRY_CAST(trim(v->>'OrganizationType') AS INT) AS organization_type,
+       CASE trim(v->>'BillingType') WHEN '1' THEN 'postpaid' WHEN '2' THEN 'prepaid' END AS billing_type,
+       NULLIF(TRY_CAST(trim(v->>'HyperVisor') AS BIGINT), 0) AS hypervisor_id,
+       NULLIF(TRY_CAST(trim(v->>'BillingPlanDefault') AS BIGINT), 0) AS default_plan_id,
+       NULLIF(TRY_CAST(trim(v->>'UserGroups') AS BIGINT), 0) AS user_group_id,
+       coalesce(list_transform(CAST(v->'GroupBillingPlans' AS VARCHAR[]), lambda x: TRY_CAST(trim(x) AS BIGINT)), []::BIGINT[]) AS group_plan_ids,
+       coalesce(list_transform(CAST(v->'Roles' AS VARCHAR[]), lambda x: TRY_CAST(trim(x) AS BIGINT)), []::BIGINT[]) AS role_ids,
+       v->>'TimeZone' AS time_zone, NULLIF(v->>'Locale', '') AS locale,
+       TRY_CAST(trim(v->>'DueDays') AS INT) AS due_days,
+       TRY_CAST(trim(v->>'SuspendDays') AS INT) AS suspend_days,
+       TRY_CAST(trim(v->>'TerminateDays') AS INT) AS terminate_days
+FROM e
+"""

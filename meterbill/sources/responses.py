@@ -432,3 +432,19 @@ SELECT request_id, kind, CASE WHEN n IS NULL THEN 'malformed' ELSE 'parsed' END
 UNION ALL
 SELECT request_id, kind, 'failed', 0 FROM f
 """
+
+RESPONSE_INGEST_STREAM_SQL = """
+SELECT * FROM (""" + RESPONSE_INGEST_SQL + """) WHERE outcome IN ('parsed', 'malformed')
+"""
+
+RESPONSE_QUARANTINE_SQL = """
+WITH ok AS (""" + SUCCESSFUL_RESPONSES_SQL + """)
+SELECT request_id, kind, server_id, entity_id, period_start,
+       CASE WHEN NOT coalesce(json_valid(body), false) THEN 'invalid_json'
+            WHEN kind = 'user_stat' THEN 'no_user_stat_object' ELSE 'not_an_array' END AS reason
+FROM ok
+WHERE (kind = 'user_stat'
+       AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.user_stat') = 'OBJECT' END, false))
+   OR (kind IN ('vdc_stat', 'monthly_bill')
+       AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false))
+"""
