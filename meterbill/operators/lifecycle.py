@@ -469,3 +469,46 @@ SELECT product_id, TRY_CAST(trim(k) AS BIGINT) AS server_id,
        TRY_CAST(trim(v->>'TerminateDays') AS INT) AS terminate_days
 FROM e
 """
+
+ACCOUNT_PROVISIONING_PLAN_SQL = """
+WITH st AS (""" + PRODUCT_SERVER_SETTINGS_SQL + """),
+r AS (SELECT s.service_id, s.client_id, s.product_id, s.server_id, NULLIF(trim(s.org_name), '') AS name
+      FROM services s JOIN products p ON p.product_id = s.product_id AND p.module = 'cloud'
+      WHERE lower(trim(s.status)) = 'pending'),
+j AS (SELECT r.*, st.product_id IS NOT NULL AS has_settings, coalesce(st.organization_type = 1, false) AS single,
+             st.user_group_id, st.default_plan_id, st.group_plan_ids, st.role_ids, st.time_zone, st.locale,
+             c.email AS login, TRY_CAST(trim(sv.api_version) AS DECIMAL(4,2)) AS v
+      FROM r LEFT JOIN st USING (product_id, server_id)
+      LEFT JOIN host_clients c USING (client_id) LEFT JOIN servers sv USING (server_id)),
+x AS (SELECT *, CASE WHEN NOT has_settings THEN 'no_settings' WHEN NOT single AND name IS NULL THEN 'blank_name' END AS reason
+      FROM j)
+SELECT service_id, client_id, server_id, login,
+       CASE WHEN single THEN 'user' WHEN v > 5.99 THEN 'organization' ELSE 'group' END AS creates,
+       CASE WHEN single THEN user_group_id END AS group_id,
+       CASE WHEN NOT single THEN name END AS org_name,
+       CASE WHEN single OR v > 6.1 THEN default_plan_id ELSE group_plan_ids[1] END AS plan_id,
+       CASE WHEN v > 5.5 THEN 'bucket' ELSE 'billing_plan' END AS plan_field,
+       role_ids, time_zone, locale,
+       CASE WHEN reason IS NULL THEN 'planned' ELSE 'rejected' END AS status, reason
+FROM x
+"""
+
+SERVER_CATALOG_SQL = """
+WITH c AS (SELECT item_id AS server_id, arg_max(data, cache_id) AS data FROM module_cache
+           WHERE type = 'serverData' GROUP BY item_id),
+v AS (SELECT server_id, data FROM c WHERE json_valid(data)),
+kinds AS (SELECT * FROM (VALUES ('BillingPlans'), ('BillingCompanyPlans'), ('HyperVisors'), ('Roles'), ('UserGroups')) t(kind)),
+maps AS (SELECT v.server_id, kinds.kind, k AS key, json_extract_string(v.data, '$.' || kinds.kind || '."' || k || '"') AS label
+         FROM v, kinds, unnest(coalesce(json_keys(v.data, '$.' || kinds.kind), [])) t(k)
+         WHERE json_type(v.data, '$.' || kinds.kind) = 'OBJECT'),
+loc AS (SELECT v.server_id, i, json_extract_string(v.data, '$.Locales[' || i || '].code') AS code,
+               json_extract_string(v.data, '$.Locales[' || i || '].name') AS name
+        FROM v, range(coalesce(json_array_length(v.data, '$.Locales'), 0)::BIGINT) t(i)),
+lk AS (SELECT server_id, CASE WHEN code IS NOT NULL AND code <> '' THEN code ELSE name END AS key, name, i
+       FROM loc WHERE name IS NOT NULL AND name <> ''),
+ll AS (SELECT server_id, key, arg_max(name, i) AS label FROM lk GROUP BY ALL)
+SELECT server_id, kind, key, label FROM maps
+UNION ALL SELECT server_id, 'Locales', key, label FROM ll
+UNION ALL SELECT server_id, 'Locales', 'en', 'en' FROM v
+          WHERE NOT EXISTS (SELECT 1 FROM ll WHERE ll.server_id = v.server_id AND ll.key = 'en')
+"""
