@@ -92,7 +92,7 @@ def hourly_cost_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/windows")
 
 
-# ---- ingest: micro-batch driver ---------------------------------------------
+# ---- ingest: micro-batch runner ---------------------------------------------
 
 class IngestSink:
     """foreachBatch target that lands rows and re-resolves touched requests."""
@@ -147,7 +147,7 @@ def response_ingest_stream(spark: SparkSession, path: str) -> DataFrame:
     return out.where(F.col("outcome").isin("parsed", "malformed"))
 
 
-# ---- prepaid: micro-batch driver --------------------------------------------
+# ---- prepaid: micro-batch runner --------------------------------------------
 
 class PrepaidSink:
     """foreachBatch target running the prepaid job on each micro-batch.
