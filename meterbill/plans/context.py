@@ -85,7 +85,9 @@ class Context:
 
     @cached_property
     def cost_entries(self) -> DataFrame:
-        return responses.user_cost_entries(self.ok)
+        if "ingest" in self.__dict__:
+            return responses.user_cost_entries(self.ok)
+        return responses.user_cost_entries(responses.successful_of_kind(self.t.api_responses, "user_stat"))
 
     def user_costs(self, period: Period) -> DataFrame:
         return costs.user_period_costs(self.cost_entries, period)

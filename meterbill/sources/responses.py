@@ -56,6 +56,16 @@ def successful_responses(api_responses: DataFrame) -> DataFrame:
     )
 
 
+def successful_of_kind(api_responses: DataFrame, kind: str) -> DataFrame:
+    """First successful attempt of the requests of one kind.
+
+    All attempts of a request share its kind, so filtering before the
+    aggregation is equivalent to filtering after it; done first, the kind
+    reaches the Parquet scan and each parser aggregates only its own rows.
+    """
+    return successful_responses(api_responses.where(F.col("kind") == kind))
+
+
 def failed_requests(api_responses: DataFrame) -> DataFrame:
     """Requests none of whose attempts returned code 200."""
     g = api_responses.groupBy("request_id").agg(
@@ -297,10 +307,12 @@ def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
     """
     if ok is None:
         ok = successful_responses(api_responses)
+        users = user_stats(successful_of_kind(api_responses, "user_stat"))
+        vdcs = vdc_stats(successful_of_kind(api_responses, "vdc_stat"))
+        bills = monthly_bills(successful_of_kind(api_responses, "monthly_bill"))
+    else:
+        users, vdcs, bills = user_stats(ok), vdc_stats(ok), monthly_bills(ok)
     failed = failed_requests(api_responses)
-    users = user_stats(ok)
-    vdcs = vdc_stats(ok)
-    bills = monthly_bills(ok)
     rejected = users.rejected.unionByName(vdcs.rejected).unionByName(bills.rejected)
     parsed_ok = ok.select(
         "request_id", "kind",
