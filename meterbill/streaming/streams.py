@@ -154,8 +154,9 @@ class PrepaidSink:
 
     The event-time cut-off is the latest stat_time seen minus one hour (a
     one-hour watermark).  A batch charges the windows that closed since the
-    previous cut-off; samples arriving for windows closed before it are
-    written to ``late`` for a batch backfill with ``since``.
+    previous cut-off; user and VDC samples arriving for windows closed before
+    it are written to ``late`` and ``late_vdc`` for a batch backfill with
+    ``since``.
     """
 
     def __init__(self, tables: Tables, folder: str, start: datetime):
@@ -170,7 +171,10 @@ class PrepaidSink:
         prev = marks.agg(F.max("max_stat_time")).first()[0] if marks is not None else None
         landed = spark.read.parquet(self.state.path("landed")).drop("run_id")
         if prev is not None:
-            landed = landed.where(F.col("period_start") >= F.lit(prev - timedelta(hours=3)))
+            # Only requests whose period reaches past the previous cut-off can
+            # hold samples of hours still to charge (daily VDC requests
+            # included, whose periods start up to a day earlier).
+            landed = landed.where(F.col("period_end") >= F.lit(ops.cut_off(prev) - timedelta(hours=2)))
         ctx = Context(self.tables.replace(api_responses=landed))
         seen = ctx.samples.agg(F.max("stat_time")).first()[0]
         latest = max([t for t in (prev, seen) if t is not None], default=None)
@@ -179,11 +183,11 @@ class PrepaidSink:
             return
         prev_cut = ops.cut_off(prev) if prev is not None else None
         if prev_cut is not None:
-            new = batch.select("request_id").distinct()
-            late = ctx.samples.join(new, "request_id", "left_semi").where(
-                hour10_start("stat_time") + ops.hour() <= F.lit(prev_cut)
-            )
-            write_run(late, self.state.path("late"), rid)
+            # Late samples come from this batch's own rows, whatever their age.
+            arrived = Context(self.tables.replace(api_responses=batch))
+            closed = hour10_start("stat_time") + ops.hour() <= F.lit(prev_cut)
+            write_run(arrived.samples.where(closed), self.state.path("late"), rid)
+            write_run(arrived.vdc_rows.where(closed), self.state.path("late_vdc"), rid)
         run = PrepaidRun(ctx, latest, rid, since=self.start, ledger=self.state.ledger(spark, rid))
         rows = run.new_rows
         if prev_cut is not None:
@@ -194,9 +198,16 @@ class PrepaidSink:
 
 
 def start_prepaid_stream(spark: SparkSession, path: str, folder: str, start: datetime,
-                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, max_files: int | None = None,
+                         landing: str | None = None, pattern: str = "api_responses.parquet") -> StreamingQuery:
+    """Run the prepaid job on each micro-batch of landed responses.
+
+    Host tables are read from ``path``; responses are watched in ``landing``
+    (default ``path``) for files matching ``pattern``.
+    """
     sink = PrepaidSink(Tables(spark, path), folder, start)
-    w = response_stream(spark, path, max_files).writeStream.foreachBatch(sink).option(
+    src = response_stream(spark, landing or path, max_files, pattern)
+    w = src.writeStream.foreachBatch(sink).option(
         "checkpointLocation", f"{folder}/_checkpoint"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -108,3 +108,50 @@ def test_ingest_stream_equals_batch(spark, sf001):
 def test_dry_run_writes_nothing(spark, sf001):
     d = invoices.invoice_dry_run(InvoiceRun(Context.at(spark, sf001)).drafts)
     assert set(d.columns) == {"link_id", "service_id", "client_id", "description", "total", "tax_rate"}
+
+
+def test_prepaid_stream_over_two_landings(spark, sf001):
+    import tempfile
+
+    api = Tables(spark, sf001).api_responses
+    mid = api.select(F.percentile_approx(F.unix_timestamp("fetched_at"), 0.5)).first()[0]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    early = api.where(F.unix_timestamp("fetched_at") <= mid)
+    later = api.where(F.unix_timestamp("fetched_at") > mid)
+    early.coalesce(1).write.mode("append").parquet(landing)
+    later.coalesce(1).write.mode("append").parquet(landing)
+    folder = _folder(spark, "prepaid-two")
+    streams.start_prepaid_stream(spark, sf001, folder, datetime(2024, 2, 1), max_files=1,
+                                 landing=landing, pattern="*.parquet").awaitTermination()
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    keys = ["server_id", "client_id", "cloud_user_id", "window_start"]
+    assert ledger.count() == ledger.select(*keys).distinct().count()
+    assert ledger.select("run_id").distinct().count() == 2
+    ctx = Context.at(spark, sf001)
+    # Every charged hour equals the batch result for that hour, unless samples
+    # for it arrived late, after the hour had been charged.
+    latest = ctx.samples.agg(F.max("stat_time")).first()[0]
+    batch = prepaid_jobs.PrepaidRun(ctx, latest, since=datetime(2024, 2, 1)).new_rows
+    from meterbill.functions.columns import hour10_start
+    from meterbill.sources.sinks import read_runs
+
+    from meterbill.operators.costs import vdcs
+
+    hour_keys = ["server_id", "cloud_user_id", "window_start"]
+    late_hours = ledger.select(*hour_keys).where(F.lit(False))
+    late = read_runs(spark, f"{folder}/late")
+    if late is not None:
+        late_hours = late_hours.unionByName(
+            late.select("server_id", "cloud_user_id", hour10_start("stat_time").alias("window_start")))
+    late_vdc = read_runs(spark, f"{folder}/late_vdc")
+    if late_vdc is not None:
+        owners = vdcs(ctx.t.cloud_objects).join(ctx.organizations, ["server_id", "org_id"])
+        late_hours = late_hours.unionByName(late_vdc.join(owners, ["server_id", "vdc_id"]).select(
+            "server_id", "cloud_user_id", hour10_start("stat_time").alias("window_start")))
+    late_hours = late_hours.distinct()
+    charged = ledger.join(late_hours, ["server_id", "cloud_user_id", "window_start"], "left_anti")
+    cols = keys + ["cost"]
+    assert set(_bag(charged, cols)) <= set(_bag(batch, cols))
+    missing = batch.join(ledger.select(*keys), keys, "left_anti").join(
+        late_hours, ["server_id", "cloud_user_id", "window_start"], "left_anti")
+    assert missing.count() == 0
