@@ -29,8 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     forest = stored(
-        links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct(), "links")
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(),
+        "links")
     mark = _mark(forest)
     while mark[0]:
         both = forest.unionByName(forest.select(F.col("other").alias("node"), F.col("node").alias("other")))

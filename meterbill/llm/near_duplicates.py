@@ -5,11 +5,11 @@ sets collapse to one row first.  SuperMinHash gives each shingle correlated
 ranks, one permutation of the signature's slots per shingle, which estimates
 similarity with less variance than independent ranks and lets a document stop
 as soon as every slot is filled at the current level.  Bands of the signature
-propose pairs; a pair becomes a link only after its full sets were compared.
+propose what to compare; a link needs the full sets to be similar.
 
-Pairs are proposed in two steps so that a bucket never emits all its pairs:
-first each document with the smallest id it shares most bands with, then only
-pairs between what is still apart.
+Documents that meet in any band form a cluster, found by linking each bucket to
+its smallest id.  A cluster's texts meet in one task, or part by part if it is
+large, and only links leave it, so no bucket ever emits its pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from meterbill.llm.word_hashes import blocks, hash_words, mix, spans, windows
 SHINGLE = 5
 SLOTS = 128
 BANDS = 32
-GROUP = 512
+PART_DOCUMENTS = 1024
+PART_SHINGLES = 1 << 20
 _HASH_BITS = np.uint64(56)
 _LEVEL = np.uint32(24)
 
@@ -122,80 +123,93 @@ def document_signatures(documents: DataFrame, shingle: int = SHINGLE, bands: int
         sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 
+class _Group:
+    """Documents of one cluster part that meet in one task, and the links found among them."""
+
+    def __init__(self, similarity: int):
+        self.similarity = similarity
+        self.least = SLOTS * similarity / 100 - 6 * (SLOTS * similarity * (100 - similarity)) ** 0.5 / 100
+        self.ids: list[int] = []
+        self.sides: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.sketches: list[np.ndarray] = []
+
+    def add(self, doc_id: int, side: int, shingles: np.ndarray, sketch: np.ndarray) -> None:
+        self.ids.append(doc_id)
+        self.sides.append(side)
+        self.sets.append(shingles)
+        self.sketches.append(sketch)
+
+    def _similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        if len(a) > len(b):
+            a, b = b, a
+        if 100 * len(a) < self.similarity * len(b):
+            return False
+        common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+        return 100 * common >= self.similarity * (len(a) + len(b) - common)
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Links that join what no earlier link of this group has joined; sketches rule out most other pairs."""
+        if len(self.ids) < 2:
+            return
+        part = np.arange(len(self.ids))
+        sketches, sides = np.stack(self.sketches), np.array(self.sides)
+        across = sides.any() and not sides.all()
+        for k in range(1, len(self.ids)):
+            near = (sketches[:k] == sketches[k]).sum(axis=1)
+            able = np.flatnonzero((near >= self.least) & ((sides[:k] != sides[k]) | (not across)))
+            for other in able[np.argsort(-near[able], kind="stable")].tolist():
+                if part[other] != part[k] and self._similar(self.sets[other], self.sets[k]):
+                    part[part == part[k]] = part[other]
+                    yield self.ids[k], self.ids[other]
+
+
 def _compare(shingle: int, similarity: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group, the group's own text first; only that one set is kept."""
-        held, reference = None, np.empty(0, np.uint64)
+        """Rows come sorted by task group; one group is held at a time."""
+        held, group = None, _Group(similarity)
         for batch in batches:
-            left, right = [], []
-            ids, keys, salts = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 2))
-            for row, block in blocks(batch.column(3)):
+            links: list[tuple[int, int]] = []
+            ids, cluster, one, two, side = (batch.column(k).to_pylist() for k in range(5))
+            for row, block in blocks(batch.column(5)):
                 for at, texts in _parts(block):
                     sets, first = _shingle_sets(texts, shingle)
+                    sketches = signatures(sets, first).astype(np.uint8)
                     for i in range(len(texts)):
-                        k, own = row + at + i, sets[first[i]: first[i + 1]]
-                        if ids[k] == keys[k]:
-                            held, reference = (keys[k], salts[k]), own
-                        elif held == (keys[k], salts[k]) and len(own) and len(reference):
-                            found = np.minimum(np.searchsorted(reference, own), len(reference) - 1)
-                            common = int((reference[found] == own).sum())
-                            if 100 * common >= similarity * (len(own) + len(reference) - common):
-                                left.append(ids[k])
-                                right.append(keys[k])
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())],
-                                             names=["doc_id", "other"])
+                        k = row + at + i
+                        if held != (key := (cluster[k], one[k], two[k])):
+                            links += group.links()
+                            held, group = key, _Group(similarity)
+                        group.add(ids[k], side[k], sets[first[i]: first[i + 1]].copy(), sketches[i])
+            yield _links_batch(links)
+        yield _links_batch(list(group.links()))
     return compare
 
 
-def verified_links(documents: DataFrame, pairs: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
-    """Those pairs (doc_id, other) whose full shingle sets are similar enough.
-
-    Pairs are grouped by ``other``, in parts of about GROUP documents, so its
-    text travels once per part and a frequent partner is spread over tasks.
-    """
-    sizes = pairs.groupBy("other").agg(F.ceil(F.count("*") / F.lit(GROUP)).cast("int").alias("parts"))
-    asked = pairs.join(sizes, "other").select(
-        "doc_id", F.col("other").alias("key"), F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"))
-    own = sizes.select(F.col("other").alias("doc_id"), F.col("other").alias("key"),
-                       F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(asked.unionByName(own), "doc_id")
-    return (
-        texts.select("doc_id", "key", "part", "text").repartition("key", "part")
-        .sortWithinPartitions("key", "part", F.col("doc_id") != F.col("key"))
-        .mapInArrow(_compare(shingle, similarity), "doc_id long, other long").distinct())
+def _links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["doc_id", "other"])
 
 
-def _likely(similarity: int):
-    """Least equal bytes of two sketches at the wanted similarity, less six standard deviations."""
-    share = similarity / 100
-    least = SLOTS * share - 6 * (SLOTS * share * (1 - share)) ** 0.5
+def verified_links(documents: DataFrame, clusters: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
+    """Links that connect the similar documents of each cluster, confirmed on full shingle sets.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SLOTS) for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
-    return keep
-
-
-def _pairs_apart(members: DataFrame, components: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a band but not yet a component, without those whose sketches or sizes rule them out."""
-    placed = members.join(components, members.doc_id == components.node, "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    several = groups.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    groups = groups.join(several, "band", "left_semi").select("band", "component")
-    meeting = groups.join(groups.withColumnRenamed("component", "other_component"), "band").where(
-        "component > other_component")
-    pairs = (
-        meeting.join(placed, ["band", "component"])
-        .join(placed.select("band", F.col("component").alias("other_component"), F.col("doc_id").alias("other")),
-              ["band", "other_component"])
-        .select("doc_id", "other").distinct())
-    sides = signed.select("doc_id", "n_shingles", "sketch")
-    both = pairs.join(sides, "doc_id").join(
-        sides.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("m"), F.col("sketch").alias("other_sketch")),
-        "other").where(f"100 * least(n_shingles, m) >= {similarity} * greatest(n_shingles, m)")
-    return both.select("doc_id", "other", "sketch", "other_sketch").mapInArrow(_likely(similarity), "doc_id long, other long")
+    ``clusters`` has doc_id, n_shingles and cluster.  A cluster is compared in
+    one task, its texts moved once, unless it is large: then it is dealt into
+    parts, and every two parts meet in a task of their own.  So memory is
+    bounded and no pair of documents ever becomes a row unless it is a link.
+    """
+    parts = clusters.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_DOCUMENTS)).cast("int").alias("parts"))
+    dealt = clusters.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    # Part p meets each other part; with itself alone only if the cluster has one part, as (p, q) also compares within.
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "doc_id", "cluster", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"),
+        F.when(F.col("part") > F.col("with"), 1).otherwise(0).alias("side"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id")
+    return (
+        texts.select("doc_id", "cluster", "one", "two", "side", "text").repartition("cluster", "one", "two")
+        .sortWithinPartitions("cluster", "one", "two")
+        .mapInArrow(_compare(shingle, similarity), "doc_id long, other long"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
@@ -217,18 +231,16 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
         "doc_id", "first_doc"), "set-copies")
     distinct = filled.join(copies, "doc_id", "left_anti")
 
-    members = stored(distinct.select("doc_id", F.explode("bands").alias("band")), "bands")
+    members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    members = stored(members, "bands")
     shared = members.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("last > other")
-    closest = (
-        members.join(shared, "band").where("doc_id > other").groupBy("doc_id", "other").agg(F.count("*").alias("n"))
-        .groupBy("doc_id").agg(F.max(F.struct("n", -F.col("other"))).alias("best"))
-        .select("doc_id", (-F.col("best.col2")).alias("other")))
-    links = stored(verified_links(documents, closest, shingle, similarity), "links")
-    members = members.join(shared.select("band"), "band", "left_semi")
-    apart = stored(_pairs_apart(members, connected_components(links), distinct, similarity), "pairs")
-    more = verified_links(documents, apart, shingle, similarity)
-    joined = connected_components(links.unionByName(more).unionByName(
-        copies.select("doc_id", F.col("first_doc").alias("other"))))
+    meeting = members.join(shared, "band").where("doc_id > other").select("doc_id", "other").distinct()
+    clusters = connected_components(meeting)
+    roots = clusters.select(F.col("component").alias("node"), "component").distinct()
+    placed = distinct.join(clusters.unionByName(roots), F.col("doc_id") == F.col("node")).select(
+        "doc_id", "n_shingles", F.col("component").alias("cluster"))
+    links = verified_links(documents, placed, shingle, similarity)
+    joined = connected_components(links.unionByName(copies.select("doc_id", F.col("first_doc").alias("other"))))
     return signed.join(joined, signed.doc_id == joined.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.col("component").isNull().alias("kept"))
