@@ -154,7 +154,8 @@ class Tokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.automaton = TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"] or "")
-        self.labels = {t: name for name, t in model["vocab"].items()} | {t: name for name, t in self.special.items()}
+        labels = {t: name for name, t in model["vocab"].items()} | {t: name for name, t in self.special.items()}
+        self.labels = np.array([labels.get(t) for t in range(max(labels) + 1)], object)
         self.symbols = {b: c for b, c in enumerate(byte_symbols())}
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, list[int]] = {}
@@ -198,8 +199,9 @@ class Tokenizer:
             self.words.clear()
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join([self.labels[i] for i in ids if i in self.labels])
+    def decode(self, ids: np.ndarray) -> list[str]:
+        """Labels of known ids."""
+        return [x for x in self.labels[ids[(ids >= 0) & (ids < len(self.labels))]].tolist() if x is not None]
 
 
 @lru_cache(maxsize=2)
@@ -236,6 +238,7 @@ def decode_tokens(frame: DataFrame, definition: str, source: str = "token_ids",
     """
     def decode(ids: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(definition)
-        return pa.array([tokenizer.decode(i) if i else "" for i in ids.to_pylist()], pa.string())
+        return pa.array([" ".join(tokenizer.decode(i.values.drop_null().to_numpy())) if i.is_valid else ""
+                         for i in ids], pa.string())
 
     return with_column(frame, source, name, "string", decode, list_blocks, 256)
