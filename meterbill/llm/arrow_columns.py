@@ -21,7 +21,7 @@ def list_blocks(column: pa.Array, most_rows: int) -> Iterator[tuple[int, pa.Arra
 
 
 def with_column(frame: DataFrame, source: str, name: str, kind: str, compute: Callable[[pa.Array], pa.Array],
-                cut=text_blocks, most: int = 1 << 20) -> DataFrame:
+                cut=text_blocks, most: int = 1 << 19) -> DataFrame:
     """``frame`` with column ``name`` of type ``kind`` computed from ``source``; an older column of that name goes."""
     kept = frame.drop(name)
     schema = kept.withColumn(name, F.lit(None).cast(kind)).schema

@@ -25,7 +25,7 @@ SAMPLE_PER_LANGUAGE = 4000
 SWITCH_PENALTY = 12.0
 _BUCKETS = 1 << 16
 _WORD_FLOOR = -8.0  # no single word outweighs more than a few others
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 RESULT = "struct<lang:string,score:double,spans:array<struct<lang:string,start:int,end:int>>>"
 
 # First UTF-8 bytes of each script's letters.
