@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 UTC = timezone.utc
 _BOUND = re.compile(r"^20\d\d-\d\d-\d\d \d\d:\d\d$")
 
@@ -76,9 +79,14 @@ def billing_period(
     return Period(local_since, local_till, from_utc, till_utc, bool(since or till), tz)
 
 
+def utc_lit(moment: datetime) -> Column:
+    """A UTC time as a literal, whatever zone the driver's machine is in."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
 def zone_suffix(tz: str, at: datetime) -> str:
-    """'UTC', or 'UTC+h' / 'UTC-h' with the zone's offset at ``at`` in hours."""
-    offset = ZoneInfo(tz).utcoffset(at.replace(tzinfo=None)) or timedelta(0)
+    """'UTC', or 'UTC+h' / 'UTC-h' with the zone's offset at the UTC time ``at`` in hours."""
+    offset = at.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(tz)).utcoffset() or timedelta(0)
     hours = offset.total_seconds() / 3600
     if hours == 0:
         return "UTC"

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbill.functions.columns import CONVERTED, COST, COST_SUM
-from meterbill.functions.periods import Period, daily_slice_starts
+from meterbill.functions.periods import Period, daily_slice_starts, utc_lit
 from meterbill.operators.accounts import is_single, user_groups
 from meterbill.operators.conform import distinct_objects, objects_of
 
 
 def period_usage_samples(samples: DataFrame, period: Period) -> DataFrame:
     """User samples with from_utc <= stat_time < till_utc, bounds attached."""
-    lo, hi = F.lit(period.from_utc), F.lit(period.till_utc)
+    lo, hi = utc_lit(period.from_utc), utc_lit(period.till_utc)
     return samples.where((F.col("stat_time") >= lo) & (F.col("stat_time") < hi)).select(
         "request_id", "server_id", "cloud_user_id", "stat_time", "effective_cost",
         lo.alias("from_utc"), hi.alias("till_utc"),
@@ -31,7 +31,7 @@ def user_period_costs(entries: DataFrame, period: Period) -> DataFrame:
     the effective cost of each sample from one parse, so the whole result is
     one filtered scan and one partially aggregated shuffle.
     """
-    lo, hi = F.lit(period.from_utc), F.lit(period.till_utc)
+    lo, hi = utc_lit(period.from_utc), utc_lit(period.till_utc)
     in_period = (F.col("stat_time") >= lo) & (F.col("stat_time") < hi)
     return entries.where(in_period).groupBy("server_id", "cloud_user_id", "metric").agg(
         F.sum("amount").cast(COST_SUM).alias("amount"), F.min("pos").alias("first_pos")
@@ -54,7 +54,7 @@ def org_vdc_costs(vdc_rows: DataFrame, cloud_objects: DataFrame, since: str, til
     """
     starts = daily_slice_starts(since, till, tz)
     per_vdc = (
-        vdc_rows.where(F.col("period_start").isin(starts) if starts else F.lit(False))
+        vdc_rows.where(F.col("period_start").isin(*map(utc_lit, starts)) if starts else F.lit(False))
         .groupBy("server_id", "vdc_id")
         .agg(F.sum("cost").alias("cost"))
     )

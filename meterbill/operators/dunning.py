@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbill.functions.periods import utc_lit
 from meterbill.functions.columns import COST, canonical_status, host_date, int_text, status_is
 from meterbill.operators.conform import MODULE
 
@@ -26,7 +27,7 @@ def paid_invoice_matches(
     items, tied to its service and provider user (lowest service, then link)."""
     inv = invoices.where(
         status_is("status", "Paid")
-        & (F.col("date_paid") >= F.lit(paid_from)) & (F.col("date_paid") < F.lit(paid_until))
+        & (F.col("date_paid") >= utc_lit(paid_from)) & (F.col("date_paid") < utc_lit(paid_until))
     ).select("invoice_id", "client_id", "subtotal", "total")
     items = invoice_items.where(F.col("item_type") == MODULE).select(
         "invoice_id", F.col("rel_id").alias("service_id")
@@ -53,7 +54,7 @@ def services_to_unsuspend(matches: DataFrame, invoices: DataFrame, invoice_items
     """Suspended services with a matched paid invoice and no Unpaid invoice
     of any kind pointing at them."""
     unpaid = invoices.where(status_is("status", "Unpaid")).select("invoice_id")
-    blocked = invoice_items.join(unpaid, "invoice_id").select(F.col("rel_id").alias("service_id"))
+    blocked = invoice_items.where("rel_id > 0").join(unpaid, "invoice_id").select(F.col("rel_id").alias("service_id")).distinct()
     s = matches.where(F.col("service_status") == "Suspended").join(blocked, "service_id", "left_anti")
     g = s.groupBy("service_id").agg(
         F.min(F.struct("invoice_id", "client_id", "server_id", "cloud_user_id")).alias("m")
@@ -127,11 +128,11 @@ def _overdue(
     if use_override:
         until = host_date("override_until")
         protected = (F.col("override_suspend") == 1) & ~(
-            until.isNotNull() & (until.cast("timestamp") <= F.lit(as_of))
+            until.isNotNull() & (until.cast("timestamp") <= utc_lit(as_of))
         )
         svc = svc.where(~protected)
     j = inv.join(items, "invoice_id").join(svc, "service_id")
-    late = F.lit(as_of) > F.date_add("due_date", F.col("grace")).cast("timestamp")
+    late = utc_lit(as_of) > F.date_add("due_date", F.col("grace")).cast("timestamp")
     return j.where(late).select("service_id", "client_id").distinct()
 
 
@@ -161,7 +162,7 @@ def expired_trials(links: DataFrame, services: DataFrame, products: DataFrame, a
         "service_id", "client_id", "product_id", "reg_date"
     ).join(prod, "product_id")
     j = svc.join(trial, "service_id", "left_semi")
-    j = j.where(F.lit(as_of) > F.date_add("reg_date", F.col("trial_days")).cast("timestamp"))
+    j = j.where(utc_lit(as_of) > F.date_add("reg_date", F.col("trial_days")).cast("timestamp"))
     return j.select("service_id", "client_id", F.lit("terminate_trial").alias("action"))
 
 

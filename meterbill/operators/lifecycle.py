@@ -326,9 +326,9 @@ def apply_link_changes(links: DataFrame, changes: DataFrame, cloud_objects: Data
     ``changes``: (change_id, op, link_id, service_id, client_id, cloud_user_id,
     server_id, billing_type, is_trial) with op 'insert', 'update' or 'delete'.
     Only the latest change of each link counts.  Inserts and updates naming a
-    provider user the server does not list, or a (provider user, server)
-    pair another resulting link holds, are rejected and leave the link as it
-    was.  Returns (links, rejects).
+    provider user the server does not list, one that another remaining link
+    held before, or one that two changes name, are rejected and leave the link
+    as it was; so a user passes from link to link only over a deletion.  Returns (links, rejects).
     """
     cols = ["link_id", "service_id", "client_id", "cloud_user_id", "server_id", "billing_type", "is_trial"]
     latest = changes.groupBy("link_id").agg(F.max_by(F.struct(*[c for c in changes.columns]), "change_id").alias("c"))
@@ -338,21 +338,20 @@ def apply_link_changes(links: DataFrame, changes: DataFrame, cloud_objects: Data
     ).distinct().withColumn("known", F.lit(True))
     upserts = latest.where(F.col("op").isin("insert", "update")).join(users, ["server_id", "cloud_user_id"], "left")
     unknown = upserts.where(F.col("known").isNull())
-    candidate = upserts.where(F.col("known").isNotNull()).select(*cols, F.lit(1).alias("changed"))
-    kept = links.join(latest.select("link_id"), "link_id", "left_anti").select(*cols, F.lit(0).alias("changed"))
-    result = kept.unionByName(candidate)
-    holders = result.groupBy("cloud_user_id", "server_id").agg(F.count(F.lit(1)).alias("n"))
-    result = result.join(holders, ["cloud_user_id", "server_id"])
-    duplicate = result.where((F.col("n") > 1) & (F.col("changed") == 1))
-    rejected_ids = unknown.select("link_id").unionByName(duplicate.select("link_id"))
-    restored = links.join(rejected_ids, "link_id", "left_semi").join(
-        latest.where(F.col("op") == "insert").select("link_id"), "link_id", "left_anti"
-    ).select(*cols)
-    out = result.where(~((F.col("n") > 1) & (F.col("changed") == 1))).select(*cols).unionByName(restored)
+    known = upserts.where(F.col("known").isNotNull())
+    # A change may only take a provider user that no other remaining link held before, so a rejected one can always go back.
+    deleted = latest.where(F.col("op") == "delete").select("link_id")
+    held = links.join(deleted, "link_id", "left_anti").select("cloud_user_id", "server_id", F.col("link_id").alias("holder"))
+    taken = known.join(held, ["cloud_user_id", "server_id"]).where("holder != link_id").select("link_id").distinct()
+    wanted = known.groupBy("cloud_user_id", "server_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    duplicate = known.select("link_id", "change_id", "cloud_user_id", "server_id").join(
+        wanted, ["cloud_user_id", "server_id"], "left_semi").select("link_id", "change_id").unionByName(
+        known.join(taken, "link_id", "left_semi").select("link_id", "change_id")).distinct()
+    accepted = known.join(duplicate, "link_id", "left_anti").select(*cols)
+    replaced = accepted.select("link_id").unionByName(deleted)
+    out = links.join(replaced, "link_id", "left_anti").select(*cols).unionByName(accepted)
     rejects = unknown.select("change_id", "link_id", F.lit("unknown_provider_user").alias("reason")).unionByName(
-        duplicate.join(latest.select("link_id", "change_id"), "link_id").select(
-            "change_id", "link_id", F.lit("duplicate_provider_user").alias("reason"))
-    )
+        duplicate.select("change_id", "link_id", F.lit("duplicate_provider_user").alias("reason")))
     return out, rejects
 
 

@@ -43,18 +43,12 @@ def payment_settlements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payment_settlement_run(spark: SparkSession, path: str, run_id: str = "paid-2024-02") -> DataFrame:
-    """The invoice-paid job; writes its outputs when a shared checkpoint
-    folder is configured."""
+    """The invoice-paid job; its outputs go to a new folder under the shared
+    checkpoint folder."""
     from meterbill.plans.jobs import payment_settlement_job
-    from meterbill.session import fresh_folder
+    from meterbill.session import job_folder
 
-    ctx = Context.at(spark, path)
-    folder = fresh_folder(spark, "settlement")
-    if folder is not None:
-        return payment_settlement_job(ctx, folder, run_id)
-    t = ctx.t
-    m = matches(t)
-    return dunning.payment_settlement_run(m, unsuspensions(t, m), dunning.payment_settlements(m, t.module_cache))
+    return payment_settlement_job(Context.at(spark, path), job_folder(spark, "settlement"), run_id)
 
 
 def services_to_suspend(spark: SparkSession, path: str, as_of: datetime = COLLECTIONS_AS_OF) -> DataFrame:

@@ -46,17 +46,14 @@ def teardown_steps(spark: SparkSession, path: str) -> DataFrame:
 
 
 def account_teardown_run(spark: SparkSession, path: str, run_id: str = "daily-2024-03-01") -> DataFrame:
-    """The daily termination path.  With a shared checkpoint folder it writes
-    commands, notifications, refusals, steps and remaining links there."""
+    """The daily termination path: commands, notifications, refusals, steps and
+    remaining links go to a new folder under the shared checkpoint folder."""
     from meterbill.plans.context import Context
     from meterbill.plans.jobs import teardown_job
-    from meterbill.session import fresh_folder
+    from meterbill.session import job_folder
 
     t = Tables(spark, path)
-    folder = fresh_folder(spark, "teardown")
-    if folder is None:
-        return lifecycle.teardown_steps(validation(t, commands(t)), t.cloud_objects)
-    return teardown_job(Context(t), folder, run_id, day_actions(t))
+    return teardown_job(Context(t), job_folder(spark, "teardown"), run_id, day_actions(t))
 
 
 def product_server_settings(spark: SparkSession, path: str) -> DataFrame:

@@ -195,17 +195,13 @@ def explicit_period_invoices(spark: SparkSession, path: str, since: str = EXPLIC
 
 
 def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-2024-02") -> DataFrame:
-    """The monthly invoice run.  With a shared checkpoint folder it writes
-    its ingest, refusals, invoices, items, pending amounts and counts to a new
-    folder there and returns the posted rows read back."""
+    """The monthly invoice run: its ingest, refusals, invoices, items, pending
+    amounts and counts go to a new folder under the shared checkpoint folder,
+    and the posted rows are returned as read back."""
     from meterbill.plans.jobs import postpaid_invoice_job
-    from meterbill.session import fresh_folder
+    from meterbill.session import job_folder
 
-    ctx = Context.at(spark, path)
-    folder = fresh_folder(spark, "postpaid")
-    if folder is None:
-        return invoices.post_invoices(InvoiceRun(ctx).drafts)
-    return postpaid_invoice_job(ctx, folder, run_id)
+    return postpaid_invoice_job(Context.at(spark, path), job_folder(spark, "postpaid"), run_id)
 
 
 def response_quarantine(spark: SparkSession, path: str) -> DataFrame:

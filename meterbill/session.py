@@ -35,6 +35,14 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str | None:
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, prefix: str) -> str:
+    """A new output folder for a job that writes; fails where none can be had."""
+    folder = fresh_folder(spark, prefix)
+    if folder is None:
+        raise ValueError("set spark.checkpoint.dir: this job writes its output there")
+    return folder
+
+
 def shared(df):
     """Cut lineage at a small result that several branches of a plan reuse.
 

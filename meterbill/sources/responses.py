@@ -109,15 +109,15 @@ def _effective(obj):
     """Effective cost of a user or VM object (a map of key → variant).
 
     0 without ``total_cost``; else the discount when its key is present (a
-    JSON null counting 0); else ``total_cost``.
+    JSON null counting 0); else ``total_cost``, again 0 for a JSON null.
     """
     total = _num(obj["total_cost"])
     disc = _num(obj["total_cost_with_discount"])
     zero = F.lit(0).cast(COST)
     return (
-        F.when(~F.map_contains_key(obj, "total_cost") | total.isNull(), zero)
+        F.when(~F.map_contains_key(obj, "total_cost"), zero)
         .when(F.map_contains_key(obj, "total_cost_with_discount"), F.coalesce(disc, zero))
-        .otherwise(total)
+        .otherwise(F.coalesce(total, zero))
         .cast(COST)
     )
 
@@ -325,7 +325,8 @@ def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
         )
         .when(
             F.col("kind").isin("vdc_stat", "monthly_bill"),
-            F.size(F.try_variant_get("v", "$", "array<variant>")),
+            F.when(F.try_variant_get("v", "$", "array<variant>").isNotNull(),
+                   F.size(F.try_variant_get("v", "$", "array<variant>"))),
         )
         .alias("n"),
     )

@@ -1,13 +1,15 @@
 """Run-keyed Parquet sinks.
 
-Every job output is partitioned by ``run_id`` and written with dynamic
-partition overwrite, so re-running a run replaces exactly that run's rows
-and task or executor retries never duplicate output.  Readers of earlier
-output exclude the current run.
+Every job output is partitioned by ``run_id``.  A run overwrites exactly its
+own partition, also when its new result is empty, so running it again replaces
+its rows and task or executor retries never duplicate output.  Readers of
+earlier output exclude the current run.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +19,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 def write_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace the ``run_id`` partition of the table at ``path`` with ``df``
     and return this run's rows read back from storage."""
-    out = df.withColumn("run_id", F.lit(run_id)) if "run_id" not in df.columns else df
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
-    schema = StructType([f for f in out.schema.fields if f.name != "run_id"] + [StructField("run_id", StringType())])
-    back = read_runs(df.sparkSession, path, schema=schema)
-    if back is None:
-        return df.sparkSession.createDataFrame([], schema).drop("run_id")
-    return back.where(F.col("run_id") == run_id).drop("run_id")
-
-
-def read_runs(spark: SparkSession, path: str, exclude_run: str | None = None,
-              schema: StructType | None = None) -> DataFrame | None:
+    folder = f"{path}/run_id={quote(run_id, safe='')}"
+    out = df.drop("run_id")
+    out.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(out.schema).parquet(folder)
+
+
+def read_runs(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame | None:
     """All runs written to ``path`` (optionally without one run); None if
-    nothing was ever written there."""
+    nothing was ever written there.  Run ids are text, also when all of them
+    look like numbers."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolves the file listing now
+        found = spark.read.parquet(path).schema
     except AnalysisException:
         return None
-    if exclude_run is not None:
-        df = df.where(F.col("run_id") != exclude_run)
-    return df
+    fields = [f for f in found.fields if f.name != "run_id"]
+    df = spark.read.schema(StructType([*fields, StructField("run_id", StringType())])).parquet(path)
+    return df if exclude_run is None else df.where(F.col("run_id") != exclude_run)

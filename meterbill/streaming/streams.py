@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbill.functions.columns import COST_SUM, hour10_start
+from meterbill.functions.periods import utc_lit
 from meterbill.operators import prepaid as ops
+from meterbill.operators.accounts import is_single
 from meterbill.plans.context import Context
 from meterbill.plans.prepaid import PrepaidRun, PrepaidState
 from meterbill.session import state_root
@@ -153,10 +155,12 @@ class PrepaidSink:
     """foreachBatch target running the prepaid job on each micro-batch.
 
     The event-time cut-off is the latest stat_time seen minus one hour (a
-    one-hour watermark).  A batch charges the windows that closed since the
-    previous cut-off; user and VDC samples arriving for windows closed before
-    it are written to ``late`` and ``late_vdc`` for a batch backfill with
-    ``since``.
+    one-hour watermark).  VDC statistics land once their whole period is over,
+    so accounts costed from them have a cut-off of their own: the end of the
+    latest VDC period received, if that is earlier.  A batch charges the windows
+    that closed since the previous cut-off; user and VDC samples arriving for
+    windows closed before it are written to ``late`` and ``late_vdc`` for a
+    batch backfill with ``since``.
     """
 
     def __init__(self, tables: Tables, folder: str, start: datetime):
@@ -168,30 +172,43 @@ class PrepaidSink:
         rid = f"{batch_id:010d}"
         write_run(batch, self.state.path("landed"), rid)
         marks = read_runs(spark, self.state.path("marks"), rid)
-        prev = marks.agg(F.max("max_stat_time")).first()[0] if marks is not None else None
+        prev, prev_vdc = marks.agg(F.max("max_stat_time"), F.max("vdc_until")).first() if marks is not None else (None, None)
+        prev_cut = ops.cut_off(prev) if prev is not None else None
+        prev_vdc_cut = min(prev_cut, prev_vdc) if prev_cut is not None and prev_vdc is not None else None
         landed = spark.read.parquet(self.state.path("landed")).drop("run_id")
-        if prev is not None:
+        if prev_vdc_cut is not None:
             # Only requests whose period reaches past the previous cut-off can
             # hold samples of hours still to charge (daily VDC requests
             # included, whose periods start up to a day earlier).
-            landed = landed.where(F.col("period_end") >= F.lit(ops.cut_off(prev) - timedelta(hours=2)))
+            landed = landed.where(F.col("period_end") >= utc_lit(prev_vdc_cut - timedelta(hours=2)))
         ctx = Context(self.tables.replace(api_responses=landed))
         seen = ctx.samples.agg(F.max("stat_time")).first()[0]
         latest = max([t for t in (prev, seen) if t is not None], default=None)
-        write_run(spark.createDataFrame([(latest,)], "max_stat_time timestamp"), self.state.path("marks"), rid)
+        vdc_seen = landed.where("kind = 'vdc_stat' and http_code = 200").agg(F.max("period_end")).first()[0]
+        vdc_until = max([t for t in (prev_vdc, vdc_seen) if t is not None], default=None)
+        mark = spark.range(1).select(*(
+            (F.lit(None).cast("timestamp") if t is None else utc_lit(t)).alias(name)
+            for name, t in (("max_stat_time", latest), ("vdc_until", vdc_until))))
+        write_run(mark, self.state.path("marks"), rid)
         if latest is None:
             return
-        prev_cut = ops.cut_off(prev) if prev is not None else None
         if prev_cut is not None:
             # Late samples come from this batch's own rows, whatever their age.
             arrived = Context(self.tables.replace(api_responses=batch))
-            closed = hour10_start("stat_time") + ops.hour() <= F.lit(prev_cut)
-            write_run(arrived.samples.where(closed), self.state.path("late"), rid)
-            write_run(arrived.vdc_rows.where(closed), self.state.path("late_vdc"), rid)
+            window_end = hour10_start("stat_time") + ops.hour()
+            write_run(arrived.samples.where(window_end <= utc_lit(prev_cut)), self.state.path("late"), rid)
+            if prev_vdc_cut is not None:
+                write_run(arrived.vdc_rows.where(window_end <= utc_lit(prev_vdc_cut)), self.state.path("late_vdc"), rid)
         run = PrepaidRun(ctx, latest, rid, since=self.start, ledger=self.state.ledger(spark, rid))
-        rows = run.new_rows
+        scanned = ctx.accounts.where(~is_single("org_type")).select(*ops.CHECKPOINT_KEY).distinct()
+        by_user = run.new_rows.join(scanned, ops.CHECKPOINT_KEY, "left_anti")
+        by_scan = run.new_rows.join(scanned, ops.CHECKPOINT_KEY, "left_semi").where(
+            F.lit(False) if vdc_until is None else F.col("window_end") <= utc_lit(vdc_until))
         if prev_cut is not None:
-            rows = rows.where(F.col("window_end") > F.lit(prev_cut))
+            by_user = by_user.where(F.col("window_end") > utc_lit(prev_cut))
+        if prev_vdc_cut is not None:
+            by_scan = by_scan.where(F.col("window_end") > utc_lit(prev_vdc_cut))
+        rows = by_user.unionByName(by_scan)
         new_rows = write_run(rows, self.state.path("ledger"), rid)
         debits = write_run(run.debits(new_rows), self.state.path("debits"), rid)
         write_run(run.exhausted(debits), self.state.path("actions"), rid)
