@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbill.functions.periods import Period, billing_period
+from meterbill.functions.periods import Period, billing_period, daily_slice_range
 from meterbill.operators import accounts as acc
 from meterbill.operators import conform, costs
 from meterbill.sources import responses
@@ -32,7 +32,8 @@ class Context:
     def __init__(self, tables: Tables, ingest: responses.Ingest | None = None):
         self.t = tables
         self.spark = tables.spark
-        if ingest is not None:
+        self.typed = ingest is not None  # responses come from stored typed tables
+        if self.typed:
             self.__dict__["ingest"] = ingest
 
     @classmethod
@@ -40,6 +41,15 @@ class Context:
         return cls(Tables(spark, path))
 
     # --- responses -------------------------------------------------------
+    def during(self, start: datetime, end: datetime) -> "Context":
+        """This context with only the responses to requests about [start, end].
+
+        Typed tables stay whole: their readers filter on the usage's own time.
+        """
+        if self.typed:
+            return self
+        return Context(self.t.replace(api_responses=responses.requested_between(self.t.api_responses, start, end)))
+
     @cached_property
     def ingest(self) -> responses.Ingest:
         return responses.ingest(self.t.api_responses)
@@ -83,17 +93,20 @@ class Context:
                since: str | None = None, till: str | None = None) -> Period:
         return billing_period(as_of, tz, since, till)
 
-    @cached_property
-    def cost_entries(self) -> DataFrame:
-        if "ingest" in self.__dict__:
-            return responses.user_cost_entries(self.ok)
-        return responses.user_cost_entries(responses.successful_of_kind(self.t.api_responses, "user_stat"))
-
     def user_costs(self, period: Period) -> DataFrame:
-        return costs.user_period_costs(self.cost_entries, period)
+        if self.typed:
+            entries = responses.user_cost_entries(responses.requested_between(self.ok, period.from_utc, period.till_utc))
+        else:
+            entries = responses.landed_cost_entries(self.during(period.from_utc, period.till_utc).t.api_responses)
+        return costs.user_period_costs(entries, period)
 
     def org_costs(self, since: str, till: str, tz: str = "UTC") -> DataFrame:
-        return costs.org_vdc_costs(self.vdc_rows, self.t.cloud_objects, since, till, tz)
+        days = daily_slice_range(since, till, tz)
+        rows = (self.during(*days) if days else self).vdc_rows
+        return costs.org_vdc_costs(rows, self.t.cloud_objects, since, till, tz)
 
     def monthly(self, as_of: datetime = INVOICE_AS_OF) -> DataFrame:
-        return costs.org_monthly_costs(self.accounts, self.t.cloud_objects, self.bill_rows, as_of)
+        year, month = costs.last_month(as_of)
+        first = datetime(year, month, 1)
+        return costs.org_monthly_costs(self.accounts, self.t.cloud_objects,
+                                       self.during(first, first + timedelta(days=27)).bill_rows, as_of)

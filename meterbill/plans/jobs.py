@@ -45,10 +45,13 @@ def postpaid_invoice_job(ctx: Context, folder: str, run_id: str, as_of: datetime
                          tz: str = "UTC", since: str | None = None, till: str | None = None) -> DataFrame:
     """The monthly invoice run: ingest, refuse, draft, post, count.
 
+    Only responses about the billed period are ingested, however long the
+    landed history is.
     Services already invoiced for the period by other runs are skipped, so a
     second run on the same inputs posts nothing new.
     """
-    ctx = Context(ctx.t, ingest_responses(ctx, folder, run_id))
+    period = ctx.period(as_of, tz, since, till)
+    ctx = Context(ctx.t, ingest_responses(ctx.during(period.from_utc, period.till_utc), folder, run_id))
     run = InvoiceRun(ctx, as_of, tz, since, till)
     refused = write_run(acc.unbillable_accounts(ctx.accounts), f"{folder}/refused", run_id)
     earlier = read_runs(ctx.spark, f"{folder}/posted", exclude_run=run_id)

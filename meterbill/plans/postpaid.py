@@ -112,7 +112,8 @@ def unbillable_accounts(spark: SparkSession, path: str) -> DataFrame:
 def period_usage_samples(spark: SparkSession, path: str, as_of: datetime = INVOICE_AS_OF,
                          tz: str = "UTC", since: str | None = None, till: str | None = None) -> DataFrame:
     ctx = Context.at(spark, path)
-    return costs.period_usage_samples(ctx.samples, ctx.period(as_of, tz, since, till))
+    period = ctx.period(as_of, tz, since, till)
+    return costs.period_usage_samples(ctx.during(period.from_utc, period.till_utc).samples, period)
 
 
 def successful_responses(spark: SparkSession, path: str) -> DataFrame:

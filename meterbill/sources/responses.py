@@ -16,11 +16,13 @@ on, comes from ``json_object_keys``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.functions.columns import COST
+from meterbill.functions.periods import utc_lit
 
 _RESPONSE_COLUMNS = [
     "request_id", "response_id", "server_id", "client_id", "kind", "entity_id",
@@ -66,6 +68,28 @@ def successful_of_kind(api_responses: DataFrame, kind: str) -> DataFrame:
     return successful_responses(api_responses.where(F.col("kind") == kind))
 
 
+def requested_between(api_responses: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Responses whose request period touches [start, end].
+
+    All attempts of a request share its period and its usage lies inside it,
+    so this goes before the choice of the attempt and reaches the scan.
+    """
+    return api_responses.where((F.col("period_start") <= utc_lit(end)) & (F.col("period_end") >= utc_lit(start)))
+
+
+def _first_parsed(attempts: DataFrame) -> DataFrame:
+    """Parsed columns of the first code-200 attempt of each request.
+
+    ``attempts`` has request_id, attempt, response_id and parsed (whether the
+    body was accepted).  Bodies are parsed before this shuffle, so it moves
+    only the typed columns that the query goes on to use.
+    """
+    order = F.expr("attempt * 10000000000000000000BD + response_id")  # one number sorts by both
+    typed = [c for c in attempts.columns if c not in ("request_id", "attempt", "response_id")]
+    first = attempts.withColumn("nth", order).groupBy("request_id").agg(*(F.min_by(c, "nth").alias(c) for c in typed))
+    return first.where("parsed").drop("parsed")
+
+
 def failed_requests(api_responses: DataFrame) -> DataFrame:
     """Requests none of whose attempts returned code 200."""
     g = api_responses.groupBy("request_id").agg(
@@ -132,30 +156,46 @@ class UserStats:
     rejected: DataFrame
 
 
-def _user_stat_objects(ok: DataFrame) -> DataFrame:
+def _user_stat_objects(ok: DataFrame, *more: str) -> DataFrame:
     v = F.try_parse_json("body")
     return ok.where(F.col("kind") == "user_stat").select(
-        "request_id", "server_id", "client_id", "entity_id", "period_start", "period_end", "body",
+        "request_id", "server_id", "client_id", "entity_id", "period_start", "period_end", "body", *more,
         F.try_variant_get(v, "$.user_stat", "map<string,variant>").alias("us"),
     )
 
 
-def user_stats(ok: DataFrame) -> UserStats:
-    """Parse the successful ``user_stat`` responses (``ok`` = successful_responses)."""
-    objs = _user_stat_objects(ok)
-    good = objs.where(F.col("us").isNotNull())
+def _sample_columns() -> list:
     us = F.col("us")
-    samples = good.select(
-        "request_id", "server_id", "client_id",
+    return [
+        F.col("server_id"), F.col("client_id"),
         F.col("entity_id").alias("cloud_user_id"),
         _num(us["user_id"], "bigint").alias("user_id"),
         _num(us["currency_code"], "string").alias("currency_code"),
         _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
-        "period_start",
+        F.col("period_start"),
         _num(us["total_cost"]).alias("total_cost"),
         _num(us["total_cost_with_discount"]).alias("discounted_cost"),
         _effective(us).alias("effective_cost"),
-    )
+    ]
+
+
+def _attempts(api_responses: DataFrame) -> DataFrame:
+    """Parsed code-200 attempts at user statistics, for ``_first_parsed``."""
+    return _user_stat_objects(api_responses.where(F.col("http_code") == 200), "attempt", "response_id")
+
+
+def landed_samples(api_responses: DataFrame) -> DataFrame:
+    """The samples of ``user_stats``, from all landed responses."""
+    return _first_parsed(_attempts(api_responses).select(
+        "request_id", "attempt", "response_id", F.col("us").isNotNull().alias("parsed"), *_sample_columns()))
+
+
+def user_stats(ok: DataFrame) -> UserStats:
+    """Parse the successful ``user_stat`` responses (``ok`` = successful_responses)."""
+    objs = _user_stat_objects(ok)
+    good = objs.where(F.col("us").isNotNull())
+    us = F.col("us")
+    samples = good.select("request_id", *_sample_columns())
     keys = F.filter(
         F.json_object_keys(F.get_json_object("body", "$.user_stat")),
         lambda k: ~k.isin(USER_STAT_FIELDS),
@@ -172,11 +212,7 @@ def user_stats(ok: DataFrame) -> UserStats:
     return UserStats(samples, metrics, _vm_costs(good), _rejected_users(objs))
 
 
-def user_cost_entries(ok: DataFrame) -> DataFrame:
-    """Per accepted user sample, its metrics plus one 'effective_total' entry
-    (position NULL), from a single parse: (server_id, cloud_user_id,
-    stat_time, metric, pos, amount).  Period totals aggregate this once."""
-    objs = _user_stat_objects(ok)
+def _entry_columns() -> list:
     us = F.col("us")
     keys = F.filter(
         F.json_object_keys(F.get_json_object("body", "$.user_stat")),
@@ -188,11 +224,26 @@ def user_cost_entries(ok: DataFrame) -> DataFrame:
         F.array(F.struct(F.lit("effective_total").alias("metric"), F.lit(None).cast("int").alias("pos"),
                          _effective(us).alias("amount"))),
     )
-    return objs.where(us.isNotNull()).select(
-        "server_id", F.col("entity_id").alias("cloud_user_id"),
-        _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
-        F.explode(entries).alias("e"),
-    ).select("server_id", "cloud_user_id", "stat_time", "e.metric", "e.pos", "e.amount")
+    return [F.col("server_id"), F.col("entity_id").alias("cloud_user_id"),
+            _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"), entries.alias("entries")]
+
+
+def _exploded(entries: DataFrame) -> DataFrame:
+    return entries.select("server_id", "cloud_user_id", "stat_time", F.explode("entries").alias("e")).select(
+        "server_id", "cloud_user_id", "stat_time", "e.metric", "e.pos", "e.amount")
+
+
+def user_cost_entries(ok: DataFrame) -> DataFrame:
+    """Per accepted user sample, its metrics plus one 'effective_total' entry
+    (position NULL), from a single parse: (server_id, cloud_user_id,
+    stat_time, metric, pos, amount).  Period totals aggregate this once."""
+    return _exploded(_user_stat_objects(ok).where(F.col("us").isNotNull()).select(*_entry_columns()))
+
+
+def landed_cost_entries(api_responses: DataFrame) -> DataFrame:
+    """The rows of ``user_cost_entries``, from all landed responses."""
+    return _exploded(_first_parsed(_attempts(api_responses).select(
+        "request_id", "attempt", "response_id", F.col("us").isNotNull().alias("parsed"), *_entry_columns())))
 
 
 def _vm_costs(good: DataFrame) -> DataFrame:
@@ -308,6 +359,7 @@ def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
     if ok is None:
         ok = successful_responses(api_responses)
         users = user_stats(successful_of_kind(api_responses, "user_stat"))
+        users.samples = landed_samples(api_responses)
         vdcs = vdc_stats(successful_of_kind(api_responses, "vdc_stat"))
         bills = monthly_bills(successful_of_kind(api_responses, "monthly_bill"))
     else:
