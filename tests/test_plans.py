@@ -37,7 +37,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf01):
 
 @pytest.mark.parametrize("fn", [postpaid.period_usage_samples, reports.unbilled_usage], ids=lambda f: f.__name__)
 def test_usage_queries_read_only_their_period_and_shuffle_no_bodies(spark, sf01, fn):
-    plan = _plan(fn(spark, sf01))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # show every pushed filter
+    try:
+        plan = _plan(fn(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(period_end," in plan and "LessThanOrEqual(period_start," in plan
     samples = _plan(postpaid.period_usage_samples(spark, sf01))
     assert "body#" not in samples.split("Exchange hashpartitioning(request_id")[0]

@@ -9,7 +9,6 @@ from meterbill.functions.columns import hour10_start, money_text, stripped_decim
 from meterbill.functions.periods import billing_period, daily_slice_starts, zone_suffix
 from meterbill.operators import dunning, lifecycle
 from meterbill.operators import prepaid as ops
-from meterbill.operators import prepaid as prepaid_ops
 from meterbill.sources import responses
 from meterbill.sources.tables import SCHEMAS
 
@@ -282,5 +281,5 @@ def test_hours_are_covered_by_requests_of_any_length(spark):
 
     rows = [(1, 7, at(0, 0), at(1, 40)), (1, 7, at(1, 40), at(2, 10)), (1, 7, at(2, 40), at(4, 0)), (1, 8, at(0, 10), at(1, 10))]
     accepted = spark.createDataFrame(rows, "server_id long, entity_id long, period_start timestamp, period_end timestamp")
-    got = {(r.vdc_id, r.slice_start) for r in prepaid_ops.covered_hours(accepted.unionByName(accepted)).collect()}
+    got = {(r.vdc_id, r.slice_start) for r in ops.covered_hours(accepted.unionByName(accepted)).collect()}
     assert got == {(7, at(0, 10)), (7, at(1, 10)), (8, at(0, 10))}
