@@ -8,8 +8,10 @@ as soon as every slot is filled at the current level.  Bands of the signature
 propose what to compare; a link needs the full sets to be similar.
 
 Documents that meet in any band form a cluster, found by linking each bucket to
-its smallest id.  A cluster's texts meet in one task, or part by part if it is
-large, and only links leave it, so no bucket ever emits its pairs.
+its smallest id.  A cluster's texts meet in one task, and only links leave it,
+so no bucket ever emits its pairs.  A large cluster is dealt into parts that
+share a few documents, which joins a group of copies in work that grows with its
+size; only what is still apart from the largest group then meets all parts.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.llm.components import connected_components
@@ -30,6 +32,8 @@ SLOTS = 128
 BANDS = 32
 PART_DOCUMENTS = 1024
 PART_SHINGLES = 1 << 20
+HUBS = 32  # documents that all parts of a large cluster share
+LANES = 64
 _HASH_BITS = np.uint64(56)
 _LEVEL = np.uint32(24)
 
@@ -124,7 +128,13 @@ def document_signatures(documents: DataFrame, shingle: int = SHINGLE, bands: int
 
 
 class _Group:
-    """Documents of one cluster part that meet in one task, and the links found among them."""
+    """Documents that meet in one task, and the links found among them.
+
+    If they are of several sides, only documents of different sides are
+    compared; those of side JOINED are known to be linked with each other.
+    """
+
+    JOINED = 2
 
     def __init__(self, similarity: int):
         self.similarity = similarity
@@ -152,9 +162,9 @@ class _Group:
         """Links that join what no earlier link of this group has joined; sketches rule out most other pairs."""
         if len(self.ids) < 2:
             return
-        part = np.arange(len(self.ids))
         sketches, sides = np.stack(self.sketches), np.array(self.sides)
-        across = sides.any() and not sides.all()
+        part = np.where(sides == self.JOINED, len(self.ids), np.arange(len(self.ids)))
+        across = sides.min() < sides.max()
         for k in range(1, len(self.ids)):
             near = (sketches[:k] == sketches[k]).sum(axis=1)
             able = np.flatnonzero((near >= self.least) & ((sides[:k] != sides[k]) | (not across)))
@@ -190,28 +200,82 @@ def _links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["doc_id", "other"])
 
 
-def verified_links(documents: DataFrame, clusters: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
-    """Links that connect the similar documents of each cluster, confirmed on full shingle sets.
+def _parts_of(rows: Column) -> Column:
+    """Into how many parts the rows of a group for which ``rows`` holds have to be dealt."""
+    return F.greatest(F.ceil(F.sum(F.when(rows, F.col("n_shingles"))) / PART_SHINGLES),
+                      F.ceil(F.count(F.when(rows, 1)) / PART_DOCUMENTS), F.lit(0)).cast("int")
 
-    ``clusters`` has doc_id, n_shingles and cluster.  A cluster is compared in
-    one task, its texts moved once, unless it is large: then it is dealt into
-    parts, and every two parts meet in a task of their own.  So memory is
-    bounded and no pair of documents ever becomes a row unless it is a link.
-    """
-    parts = clusters.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_DOCUMENTS)).cast("int").alias("parts"))
-    dealt = clusters.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    # Part p meets each other part; with itself alone only if the cluster has one part, as (p, q) also compares within.
-    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "doc_id", "cluster", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("two"),
-        F.when(F.col("part") > F.col("with"), 1).otherwise(0).alias("side"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id")
+
+def _join_clusters(rows: DataFrame, clusters: DataFrame, how: str) -> DataFrame:
+    """Join documents with one row per cluster; a cluster's documents spread over LANES keys, so none fills a task."""
+    lanes = clusters.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    return rows.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int")).join(
+        lanes, ["cluster", "lane"], how).drop("lane")
+
+
+def _dealt_to(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col(parts)).cast("int")
+
+
+def _meet(documents: DataFrame, tasks: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Links among the documents that share (cluster, one, two)."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(tasks, "doc_id")
     return (
         texts.select("doc_id", "cluster", "one", "two", "side", "text").repartition("cluster", "one", "two")
         .sortWithinPartitions("cluster", "one", "two")
         .mapInArrow(_compare(shingle, similarity), "doc_id long, other long"))
 
 
+def _tasks_still_apart(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks in which the documents outside a cluster's largest linked group meet that group and each other."""
+    joined = connected_components(links.join(large.select("doc_id"), "doc_id", "left_semi"))
+    pieces = stored(large.join(joined, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", "cluster", F.coalesce("component", "doc_id").alias("piece")), "cluster-pieces")
+    cores = pieces.groupBy("cluster", "piece").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.max(F.struct("n", "piece"))["piece"].alias("core"), F.count("*").alias("pieces")).where("pieces > 1")
+    apart = stored(_join_clusters(pieces, cores, "inner").select(
+        "doc_id", "n_shingles", "cluster", (F.col("piece") == F.col("core")).alias("in_core")), "clusters-apart")
+    dealt = _join_clusters(apart, apart.groupBy("cluster").agg(
+        _parts_of(F.col("in_core")).alias("core_parts"), _parts_of(~F.col("in_core")).alias("rest_parts")), "inner")
+
+    def to_each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    core = dealt.where("in_core").select(
+        "doc_id", "cluster", _dealt_to("core_parts").alias("one"), to_each("rest_parts").alias("two"), F.lit(_Group.JOINED).alias("side"))
+    rest = dealt.where("not in_core").withColumn("own", _dealt_to("rest_parts"))
+    with_core = rest.select("doc_id", "cluster", to_each("core_parts").alias("one"), F.col("own").alias("two"), F.lit(0).alias("side"))
+    with_rest = rest.withColumn("with", to_each("rest_parts")).select(
+        "doc_id", "cluster", (-1 - F.least("own", "with")).alias("one"), F.greatest("own", "with").alias("two"),
+        (F.col("own") > F.col("with")).cast("int").alias("side"))
+    return core.unionByName(with_core).unionByName(with_rest)
+
+
+def verified_links(documents: DataFrame, clusters: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
+    """Links that connect the similar documents of each cluster, confirmed on full shingle sets.
+
+    ``clusters`` has doc_id, n_shingles and cluster.  A cluster is compared in
+    one task, its texts moved once, unless it is large.  Then each of its parts
+    is compared first, together with HUBS documents that all parts share, and
+    afterwards only documents that this left apart from the cluster's largest
+    group meet everything else.  So memory is bounded, no similar documents stay
+    apart, and no pair of documents ever becomes a row unless it is a link.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), _parts_of(F.lit(True)).alias("parts")).where("parts > 1")
+    dealt = stored(_join_clusters(clusters, sizes, "left").withColumn("parts", F.coalesce("parts", F.lit(1))), "cluster-parts")
+    own = dealt.select("doc_id", "cluster", _dealt_to("parts").alias("one"), F.lit(0).alias("two"), F.lit(0).alias("side"))
+    large = dealt.where("parts > 1")
+    shared = (F.col("doc_id") == F.col("cluster")) | (
+        F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("n")) < F.least(F.lit(HUBS), F.col("n") / F.col("parts") / 8))
+    hubs = large.where(shared).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where(
+        F.col("one") != _dealt_to("parts")).select("doc_id", "cluster", "one", F.lit(0).alias("two"), F.lit(0).alias("side"))
+    within = _meet(documents, own.unionByName(hubs), shingle, similarity)
+    if large.isEmpty():
+        return within
+    within = stored(within, "links-within")
+    return within.unionByName(_meet(documents, _tasks_still_apart(large, within), shingle, similarity))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
     """Group documents linked by a similarity of ``similarity`` percent or more.
 

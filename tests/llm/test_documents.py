@@ -85,6 +85,27 @@ def test_duplicate_groups_equal_brute_force(documents, monkeypatch, part):
     assert got == _components(_rows(documents), 75)
 
 
+def test_large_cluster_loses_no_link(spark, monkeypatch):
+    """All texts in one cluster of many parts: a drifting chain, a big group of copies and strangers."""
+    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 6)
+    rnd = random.Random(8)
+    word = lambda: f"w{rnd.randrange(10 ** 6)}"
+    chain = [[word() for _ in range(80)]]
+    for _ in range(14):
+        chain.append([*chain[-1][5:], *(word() for _ in range(5))])
+    base = [word() for _ in range(100)]
+    copies = [[*base[:at], word(), *base[at + 1:]] for at in range(5, 95, 3)]
+    strangers = [[word() for _ in range(30)] for _ in range(9)]
+    texts = [" ".join(t) for t in [*chain, *copies, *strangers]]
+    rnd.shuffle(texts)
+    rows = list(enumerate(texts))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clusters = near_duplicates.document_signatures(table).select("doc_id", "n_shingles", F.lit(0).cast("long").alias("cluster"))
+    links = near_duplicates.verified_links(table, clusters)
+    found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
+    assert {i: found.get(i, i) for i, _ in rows} == {i: c for i, (_, c, _) in _components(rows, 75).items()}
+
+
 def test_quality_counts(documents):
     def counts(text):
         words = WORDS.findall(text)
