@@ -47,11 +47,69 @@ def status_change_commands(actions: DataFrame, services: DataFrame, links: DataF
     )
 
 
-def notifications(commands: DataFrame) -> DataFrame:
-    """One notification row per provider command."""
-    return commands.where(F.col("status") == "command").select(
-        "service_id", "action", F.concat(F.lit("service_"), F.col("action")).alias("template")
-    )
+# Mail templates of the host system by action.
+TEMPLATES = {
+    "suspend": "Account has been suspended",
+    "unsuspend": "Account has been unsuspended",
+    "terminate": "Account has been terminated",
+    "terminate_trial": "Account has been terminated",
+}
+
+
+def notifications(commands: DataFrame, services: DataFrame, host_clients: DataFrame) -> DataFrame:
+    """One mail per provider command: its client, address and template.
+
+    Rejected commands notify nobody; an unknown client leaves the address NULL.
+    """
+    template = F.create_map(*(F.lit(x) for pair in TEMPLATES.items() for x in pair))[F.col("action")]
+    return (
+        commands.where(F.col("status") == "command").select("service_id", "action")
+        .join(services.select("service_id", "client_id"), "service_id", "left")
+        .join(host_clients.select("client_id", "email"), "client_id", "left")
+        .select("service_id", "action", "client_id", "email", template.alias("template")))
+
+
+# The kind of an object's parent; a user's group is the top.
+PARENT_KIND = {"user": "group", "organization": "group", "vm": "user", "vdc": "organization", "catalog": "organization",
+               "network": "vdc", "gateway": "vdc", "media": "catalog", "template": "catalog"}
+DEEPEST = 3  # steps from a network or template up to its group
+
+
+def orphaned_objects(cloud_objects: DataFrame, links: DataFrame, services: DataFrame, settings: DataFrame) -> DataFrame:
+    """Provider objects that no live service uses, each with the top of the unused branch it hangs on.
+
+    A user is in use through a link to an Active or Suspended service, a group
+    through a user in use or because product settings name it, and anything
+    else through its parent.  The newest listing of an object counts.  The
+    tree has a fixed depth, so parents are followed in as many joins.
+    """
+    key = ["server_id", "kind", "object_id"]
+    parent_kind = F.create_map(*(F.lit(x) for pair in PARENT_KIND.items() for x in pair))[F.col("kind")]
+    objects = cloud_objects.groupBy(*key).agg(F.max(F.struct("listed_at", "parent_id"))["parent_id"].alias("parent_id"))
+    live = services.where(status_is("status", "Active", "Suspended")).select("service_id", "client_id", "server_id")
+    users = links.join(live, ["service_id", "client_id", "server_id"], "left_semi").select(
+        "server_id", F.lit("user").alias("kind"), F.col("cloud_user_id").alias("object_id")).distinct()
+    groups = objects.join(users, key, "left_semi").select(
+        "server_id", F.lit("group").alias("kind"), F.col("parent_id").alias("object_id")).unionByName(
+        settings.select("server_id", F.lit("group").alias("kind"), F.col("user_group_id").alias("object_id")))
+    used = users.unionByName(groups).distinct().withColumn("used", F.lit(True))
+    nodes = objects.select(*key, parent_kind.alias("up_kind"), F.col("parent_id").alias("up_id")).join(used, key, "left")
+    above = nodes.select("server_id", F.col("kind").alias("up_kind"), F.col("object_id").alias("up_id"),
+                         F.col("up_kind").alias("next_kind"), F.col("up_id").alias("next_id"),
+                         F.coalesce("used", F.lit(False)).alias("above_used"))
+    # The top reached so far is where the walk stands; users and groups are judged by themselves, not by what is above.
+    own = F.col("top_kind").isin("user", "group")
+    walk = nodes.select(*key, "up_kind", "up_id", F.coalesce("used", F.lit(False)).alias("in_use"),
+                        F.col("kind").alias("top_kind"), F.col("object_id").alias("top_id"))
+    for _ in range(DEEPEST):
+        listed = F.col("above_used").isNotNull()
+        free = listed & ~F.col("above_used")
+        walk = walk.join(above, ["server_id", "up_kind", "up_id"], "left").select(
+            *key, F.when(free, F.col("next_kind")).alias("up_kind"), F.when(free, F.col("next_id")).alias("up_id"),
+            (F.col("in_use") | (~own & F.coalesce("above_used", F.lit(False)))).alias("in_use"),
+            F.when(free, F.col("up_kind")).otherwise(F.col("top_kind")).alias("top_kind"),
+            F.when(free, F.col("up_id")).otherwise(F.col("top_id")).alias("top_id"))
+    return walk.where("not in_use").select(*key, "top_kind", "top_id")
 
 
 def teardown_validation(
@@ -375,6 +433,13 @@ LEFT JOIN lk ON lk.service_id = act.service_id AND lk.server_id = s.server_id
 # Reference SQL (DuckDB) for the commands of the run on 2024-03-01 12:00 UTC.
 STATUS_CHANGE_COMMANDS_SQL = _commands_sql()
 
+NOTIFICATIONS_SQL = """
+SELECT c.service_id, c.action, s.client_id, h.email,
+       'Account has been ' || CASE c.action WHEN 'suspend' THEN 'suspended' WHEN 'unsuspend' THEN 'unsuspended' ELSE 'terminated' END AS template
+FROM (""" + STATUS_CHANGE_COMMANDS_SQL + """) c LEFT JOIN services s USING (service_id) LEFT JOIN host_clients h ON h.client_id = s.client_id
+WHERE c.status = 'command'
+"""
+
 LINKS_AFTER_CLEANUP_SQL = """
 SELECT l.* FROM links l JOIN (""" + LINK_CLEANUP_PLAN_SQL + """) c USING (link_id) WHERE c.action = 'keep'
 """
@@ -511,3 +576,29 @@ UNION ALL SELECT server_id, 'Locales', key, label FROM ll
 UNION ALL SELECT server_id, 'Locales', 'en', 'en' FROM v
           WHERE NOT EXISTS (SELECT 1 FROM ll WHERE ll.server_id = v.server_id AND ll.key = 'en')
 """
+
+ORPHANED_OBJECTS_SQL = """
+WITH RECURSIVE o AS (
+  SELECT server_id, kind, object_id, parent_id,
+         CASE WHEN kind IN ('user', 'organization') THEN 'group' WHEN kind = 'vm' THEN 'user' WHEN kind IN ('vdc', 'catalog') THEN 'organization'
+              WHEN kind IN ('network', 'gateway') THEN 'vdc' WHEN kind IN ('media', 'template') THEN 'catalog' END AS parent_kind
+  FROM cloud_objects
+  QUALIFY row_number() OVER (PARTITION BY server_id, kind, object_id ORDER BY listed_at DESC, parent_id DESC NULLS LAST) = 1),
+live AS (
+  SELECT DISTINCT o.* FROM o JOIN links l ON o.kind = 'user' AND l.server_id = o.server_id AND l.cloud_user_id = o.object_id
+  JOIN services s ON s.service_id = l.service_id AND s.client_id = l.client_id AND s.server_id = l.server_id
+  WHERE lower(trim(s.status)) IN ('active', 'suspended')),
+used AS (
+  SELECT server_id, kind, object_id FROM live
+  UNION SELECT o.server_id, o.kind, o.object_id FROM o WHERE o.kind = 'group' AND (
+    (o.server_id, o.object_id) IN (SELECT (server_id, parent_id) FROM live WHERE parent_id IS NOT NULL)
+    OR (o.server_id, o.object_id) IN (SELECT (server_id, user_group_id) FROM (""" + PRODUCT_SERVER_SETTINGS_SQL + """) WHERE user_group_id IS NOT NULL))
+  UNION SELECT o.server_id, o.kind, o.object_id FROM o JOIN used u
+    ON u.server_id = o.server_id AND u.kind = o.parent_kind AND u.object_id = o.parent_id WHERE o.kind NOT IN ('user', 'group')),
+free AS (SELECT * FROM o WHERE (server_id, kind, object_id) NOT IN (SELECT (server_id, kind, object_id) FROM used)),
+up AS (
+  SELECT server_id, kind, object_id, kind AS top_kind, object_id AS top_id, parent_kind, parent_id, 0 AS steps FROM free
+  UNION ALL SELECT up.server_id, up.kind, up.object_id, f.kind, f.object_id, f.parent_kind, f.parent_id, steps + 1
+  FROM up JOIN free f ON f.server_id = up.server_id AND f.kind = up.parent_kind AND f.object_id = up.parent_id)
+SELECT server_id, kind, object_id, arg_max(top_kind, steps) AS top_kind, arg_max(top_id, steps) AS top_id FROM up GROUP BY ALL
+"""

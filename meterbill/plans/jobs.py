@@ -104,7 +104,7 @@ def teardown_job(ctx: Context, folder: str, run_id: str, actions: DataFrame) ->
     t = ctx.t
     cmds = lifecycle.status_change_commands(actions, t.services, t.links)
     cmds = write_run(cmds, f"{folder}/commands", run_id)
-    write_run(lifecycle.notifications(cmds), f"{folder}/notifications", run_id)
+    write_run(lifecycle.notifications(cmds, t.services, t.host_clients), f"{folder}/notifications", run_id)
     v = lifecycle.teardown_validation(cmds, t.services, t.products, t.cloud_objects, t.servers)
     v = write_run(v, f"{folder}/validation", run_id)
     write_run(v.where(F.col("verdict") != "ok"), f"{folder}/refused", run_id)

@@ -33,6 +33,17 @@ def status_change_commands(spark: SparkSession, path: str) -> DataFrame:
     return commands(Tables(spark, path)).drop("link_id")
 
 
+def notifications(spark: SparkSession, path: str) -> DataFrame:
+    """The day's mails about suspended, unsuspended and terminated accounts."""
+    t = Tables(spark, path)
+    return lifecycle.notifications(commands(t), t.services, t.host_clients)
+
+
+def orphaned_provider_objects(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return lifecycle.orphaned_objects(t.cloud_objects, t.links, t.services, lifecycle.product_server_settings(t.products))
+
+
 def teardown_validation(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return validation(t, commands(t)).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbill.functions.columns import hour10_start, money_text, stripped_decimal_text
 from meterbill.functions.periods import billing_period, daily_slice_starts, zone_suffix
-from meterbill.operators import dunning, lifecycle
+from meterbill.operators import dunning, lifecycle, reports
 from meterbill.operators import prepaid as ops
 from meterbill.sources import responses
 from meterbill.sources.tables import SCHEMAS
@@ -283,3 +283,15 @@ def test_hours_are_covered_by_requests_of_any_length(spark):
     accepted = spark.createDataFrame(rows, "server_id long, entity_id long, period_start timestamp, period_end timestamp")
     got = {(r.vdc_id, r.slice_start) for r in ops.covered_hours(accepted.unionByName(accepted)).collect()}
     assert got == {(7, at(0, 10)), (7, at(1, 10)), (8, at(0, 10))}
+
+
+def test_late_usage_is_corrected_once_per_postpaid_account(spark):
+    accounts = spark.createDataFrame(
+        [(1, 11, 5, "postpaid", 3, Decimal("2.0"), 1), (2, 12, 5, "postpaid", 3, Decimal("1.5"), 0), (3, 13, 5, "prepaid", 3, Decimal("1"), 1),
+         (4, 14, 5, "postpaid", None, Decimal("1"), 1), (5, 15, 5, "postpaid", 3, Decimal("1"), 1)],
+        "link_id long, service_id long, client_id long, billing_type string, product_id long, rate decimal(10,5), org_type int")
+    cost = "link_id long, cost decimal(26,12)"
+    billed = spark.createDataFrame([(1, Decimal("10")), (2, Decimal("4")), (5, Decimal("7"))], cost)
+    complete = spark.createDataFrame([(1, Decimal("10.0025")), (3, Decimal("9")), (4, Decimal("9")), (5, Decimal("7"))], cost)
+    got = {r.link_id: (r.source, r.correction) for r in reports.late_usage_corrections(accounts, billed, complete).collect()}
+    assert got == {1: ("user", Decimal("0.01")), 2: ("vdc", Decimal("-6.00"))}
