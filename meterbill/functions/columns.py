@@ -89,10 +89,14 @@ def stripped_decimal_text(c: Column | str, places: int = 12) -> Column:
 def money_text(amount: Column | str, prefix: Column | str) -> Column:
     """Money as the client area prints it: prefix, '-', digits grouped by a
     space and a comma as decimal point ('$1 234 567,89')."""
+    return F.concat(F.coalesce(col(prefix), F.lit("")), format_money(amount))
+
+
+def format_money(amount: Column | str, places: int = 2, point: str = ",", thousands: str = " ") -> Column:
+    """An amount with the given number of places and separators ('-1 234,50'); ``thousands`` may be empty."""
     a = col(amount)
-    digits = F.translate(F.format_number(F.abs(a), 2), ",.", " ,")
     sign = F.when(a < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(F.coalesce(col(prefix), F.lit("")), sign, digits)
+    return F.concat(sign, F.translate(F.format_number(F.abs(a), places), ".,", point + thousands))
 
 
 def hour10_start(ts: Column | str) -> Column:

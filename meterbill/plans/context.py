@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbill.functions.periods import Period, billing_period, daily_slice_range
 from meterbill.operators import accounts as acc
@@ -40,6 +41,11 @@ class Context:
     def at(cls, spark: SparkSession, path: str) -> "Context":
         return cls(Tables(spark, path))
 
+    def for_client(self, client_id: int) -> "Context":
+        """This context with the accounts of one client only, so that a run bills nobody else."""
+        return Context(self.t.replace(links=self.t.links.where(F.col("client_id") == client_id)),
+                       self.ingest if self.typed else None)
+
     # --- responses -------------------------------------------------------
     def during(self, start: datetime, end: datetime) -> "Context":
         """This context with only the responses to requests about [start, end].

@@ -25,8 +25,9 @@ class InvoiceRun:
     """Costs, conversion and drafts of one invoice run."""
 
     def __init__(self, ctx: Context, as_of: datetime = INVOICE_AS_OF, tz: str = "UTC",
-                 since: str | None = None, till: str | None = None):
-        self.ctx, self.as_of, self.tz = ctx, as_of, tz
+                 since: str | None = None, till: str | None = None,
+                 labels: dict[str, str] = invoices.METRIC_LABELS):
+        self.ctx, self.as_of, self.tz, self.labels = ctx, as_of, tz, labels
         self.explicit = bool(since or till)
         self.period = ctx.period(as_of, tz, since, till)
         p = self.period
@@ -60,7 +61,7 @@ class InvoiceRun:
 
     @property
     def descriptions(self) -> DataFrame:
-        return invoices.invoice_descriptions(self.converted, self.ctx.accounts, self.period, self.as_of)
+        return invoices.invoice_descriptions(self.converted, self.ctx.accounts, self.period, self.as_of, self.labels)
 
     @property
     def terms(self) -> DataFrame:
@@ -195,6 +196,17 @@ def explicit_period_invoices(spark: SparkSession, path: str, since: str = EXPLIC
     return d.drop("payment_method")
 
 
+def client_bill_preview(spark: SparkSession, path: str, client_id: int = 4242, since: str = "2024-01-10 00:00",
+                        till: str | None = None, tz: str = "UTC", labels: dict[str, str] | None = None,
+                        point: str = ",", thousands: str = ".") -> DataFrame:
+    """One client's postpaid bill from a chosen date, line by line; nothing is posted."""
+    labels = {"vm_cost": "Virtuelle Server", "total_cost": "Summe"} if labels is None else labels
+    ctx = Context.at(spark, path).for_client(client_id)
+    run = InvoiceRun(ctx, tz=tz, since=since, till=till, labels=labels)
+    suffixes = ctx.t.host_clients.join(ctx.t.currencies, "currency_id").select("client_id", "suffix")
+    return invoices.bill_lines(run.converted, run.drafts, suffixes, labels, point, thousands)
+
+
 def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-2024-02") -> DataFrame:
     """The monthly invoice run: its ingest, refusals, invoices, items, pending
     amounts and counts go to a new folder under the shared checkpoint folder,

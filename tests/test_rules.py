@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbill.functions.columns import hour10_start, money_text, stripped_decimal_text
 from meterbill.functions.periods import billing_period, daily_slice_starts, zone_suffix
-from meterbill.operators import dunning, lifecycle, reports
+from meterbill.operators import dunning, invoices, lifecycle, reports
 from meterbill.operators import prepaid as ops
 from meterbill.sources import responses
 from meterbill.sources.tables import SCHEMAS
@@ -295,3 +295,15 @@ def test_late_usage_is_corrected_once_per_postpaid_account(spark):
     complete = spark.createDataFrame([(1, Decimal("10.0025")), (3, Decimal("9")), (4, Decimal("9")), (5, Decimal("7"))], cost)
     got = {r.link_id: (r.source, r.correction) for r in reports.late_usage_corrections(accounts, billed, complete).collect()}
     assert got == {1: ("user", Decimal("0.01")), 2: ("vdc", Decimal("-6.00"))}
+
+
+def test_bill_lines_use_the_given_labels_and_format(spark):
+    converted = spark.createDataFrame(
+        [(1, "total_cost", 1, Decimal("1234.565")), (1, "vm_cost", 0, Decimal("1234.5")), (1, "backup_cost", 0, Decimal("0")),
+         (1, "VM_cost", 0, Decimal("0.004")), (2, "vm_cost", 0, Decimal("9"))],
+        "link_id long, metric string, pos int, converted decimal(38,17)")
+    drafts = spark.createDataFrame([(1, 11, 5)], "link_id long, service_id long, client_id long")
+    suffixes = spark.createDataFrame([(5, " EUR")], "client_id long, suffix string")
+    lines = invoices.bill_lines(converted, drafts, suffixes, {"vm_cost": "Server"}).orderBy("line").collect()
+    assert [(r.line, r.label, r.text) for r in lines] == [
+        (1, "VM_cost", "0,00 EUR"), (2, "Server", "1.234,50 EUR"), (3, "total_cost", "1.234,57 EUR")]
