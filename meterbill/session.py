@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,16 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str | None:
 
 
 def job_folder(spark: SparkSession, prefix: str) -> str:
-    """A new output folder for a job that writes; fails where none can be had."""
-    folder = fresh_folder(spark, prefix)
-    if folder is None:
-        raise ValueError("set spark.checkpoint.dir: this job writes its output there")
-    return folder
+    """A new output folder for a job that writes, under ``spark.checkpoint.dir``.
+
+    Where that is unset, local sessions get a temporary folder; a cluster has
+    no folder that all its machines could read, so the job is refused.
+    """
+    if state_root(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir: this job writes its output there")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterbill-"))
+    return fresh_folder(spark, prefix)
 
 
 def shared(df):
