@@ -10,6 +10,7 @@ QUERIES = [
     postpaid.user_period_costs, postpaid.org_monthly_costs, postpaid.response_ingest,
     collections.daily_collections, collections.payment_settlements, collections.overdue_services_overview,
     lifecycle.teardown_steps, lifecycle.account_provisioning_plan, lifecycle.server_catalog,
+    lifecycle.notifications, lifecycle.orphaned_provider_objects, prepaid.credit_runway, reports.invoice_reconciliation,
     prepaid.hourly_costs, prepaid.credit_debits, prepaid.advance_checkpoints, prepaid.collection_gaps_hourly,
     reports.vm_usage_report, reports.pool_usage_report, reports.client_monthly_spend, reports.unbilled_usage,
 ]
