@@ -5,7 +5,8 @@ its text is links.  The node whose children's densities have the largest sum
 is the core of the page.  The least density on the path from the body to that
 node is the threshold: blocks beside the core that reach it belong to the text
 too.  Parts that name themselves as something else (menus, footers, forms,
-adverts, comments) are taken out of the tree first.
+adverts, comments) are taken out of the tree first, except those that turn out
+to be wrapped around the densest text of the page.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from meterbill.llm.arrow_columns import with_column
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
-_NAME_PART = re.compile(r"[a-z]+")
 
 # Elements whose content is raw text up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -29,8 +29,11 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
-LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg"}
-# Parts of class, id and role names that mark what is not the article.
+# Never text, wherever they stand.
+CONTROLS = {"button", "select", "datalist", "svg"}
+# Not the article, unless they are wrapped around it.
+ASIDE = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu"}
+# Class, id and role names that mark what is not the article.
 NOT_ARTICLE = {"ad", "ads", "advert", "adverts", "advertisement", "aside", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "complementary", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "header", "masthead",
                "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "promotion",
@@ -47,31 +50,25 @@ _SCOPE = {"article", "body", "div", "dl", "main", "ol", "section", "table", "ul"
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "children", "out", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, out: bool):
-        self.name, self.parent, self.out = name, parent, out
+    def __init__(self, name: str, parent: Node | None, out: bool = False, marked: bool = False):
+        self.name, self.parent, self.out, self.marked = name, parent, out, marked
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _marked(element: str, attributes: str) -> bool:
-    """Whether an element's names mark it; those of an article must be whole, as in class="comment"."""
-    if "=" not in attributes:
-        return False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() in ("class", "id", "role"):
-            value = value.lower().strip("\"'")
-            parts = value.split() if element in ("article", "main") else _NAME_PART.findall(value)
-            if not NOT_ARTICLE.isdisjoint(parts):
-                return True
-    return False
+def _marked(attributes: str) -> bool:
+    """Whether one of an element's class, id or role names, taken whole, marks it."""
+    return "=" in attributes and any(
+        name.lower() in ("class", "id", "role") and not NOT_ARTICLE.isdisjoint(value.lower().strip("\"'").split())
+        for name, value in _ATTRIBUTE.findall(attributes))
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
-    """The page's tree, without the content of parts left out, and its nodes in page order."""
-    root = node = Node("html", None, False)
+    """The page's tree, without scripts and controls, and its nodes in page order."""
+    root = node = Node("html", None)
     nodes, at = [root], 0
     while (m := _TAG.search(html, at)) is not None:
         if m.start() > at and not node.out:
@@ -97,7 +94,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 open_node = open_node.parent
             if open_node.name in CLOSES[name]:
                 node = open_node.parent
-        child = Node(name, node, node.out or name in LEFT_OUT or _marked(name, m[3]))
+        child = Node(name, node, node.out or name in CONTROLS, name in ASIDE or _marked(m[3]))
         if not child.out:
             node.children.append(child)
             nodes.append(child)
@@ -109,8 +106,10 @@ def parse(html: str) -> tuple[Node, list[Node]]:
 
 
 def _measure(nodes: list[Node]) -> None:
-    """Composite density of every node, and the sum of its children's."""
+    """Composite density of every node, and the sum of its children's; one without elements counts itself."""
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child.strip())
@@ -127,7 +126,46 @@ def _measure(nodes: list[Node]) -> None:
             base = math.log(node.chars / plain * node.link_chars + share * node.chars + math.e)
             links = node.chars / max(1, node.link_chars) * max(1, node.tags) / max(1, node.link_tags)
             node.density = node.chars / max(1, node.tags) * math.log(max(links, 1.0000001)) / base
-        node.total = sum(c.density for c in node.children if isinstance(c, Node))
+        node.total = sum(c.density for c in node.children if isinstance(c, Node) and c.name not in INLINE) or node.density
+
+
+def _prune(nodes: list[Node]) -> list[Node]:
+    """The nodes that remain without the marked parts; those around the densest text stay.
+
+    A marked part that stands beside an article and holds none itself is no
+    wrapper, however long it is: readers' comments often outweigh what they are
+    about.  Forms are judged by density alone.
+    """
+    if not any(n.marked for n in nodes):
+        return nodes
+    densest = max(nodes, key=lambda n: n.total)
+    # A lone paragraph counts as much as what it stands in, so go on to a child with nearly all of the text.
+    while (part := next((c for c in densest.children if isinstance(c, Node) and 4 * c.density > 3 * densest.total), None)) is not None:
+        densest = part
+    around, wrappers, holds_article = set(), set(), False
+    node = densest
+    while node is not None:
+        around.add(node)
+        holds_article |= node.name in ("article", "main") and not node.marked
+        if holds_article or node.name == "form":
+            wrappers.add(node)
+        node = node.parent
+    inside, beside = set(), False
+    for node in nodes:
+        if node.marked and node.name != "form" or node.parent in inside:
+            inside.add(node)
+        elif node.name in ("article", "main") and node.chars and node not in around:
+            beside = True
+    if not beside:
+        wrappers = around
+    left, kept = [], {None}
+    for node in nodes:
+        if node.parent in kept and (not node.marked or node in wrappers):
+            kept.add(node)
+            left.append(node)
+    for node in left:
+        node.children = [c for c in node.children if isinstance(c, str) or c in kept]
+    return left
 
 
 def _core(nodes: list[Node]) -> list[Node]:
@@ -171,6 +209,8 @@ def main_text(html: str) -> str:
     """The article of one page: its blocks in order, one to a line."""
     _, nodes = parse(html)
     _measure(nodes)
+    nodes = _prune(nodes)
+    _measure(nodes)
     return "\n".join(b for b in _blocks_of(_core(nodes)) if b)
 
 

@@ -19,6 +19,20 @@ def test_article_without_article_element():
     assert main_text(f"<body><div><ul>{links}</ul></div><div>{body}</div></body>").count("\n") == 4
 
 
+def test_marked_wrapper_around_the_article():
+    text = "\n".join(f"{'words of the main text ' * 8}{n}" for n in range(5))
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    rest = "<div class='ad'>buy</div><nav><a href=x>menu</a></nav>"
+    controls = "<select><option>one<option>two</select><button>Send</button><input value=x>"
+    for page in (f"<body><form action=x>{rest}{body}{controls}</form>", f"<form><article>{body}</article>{controls}</form>{rest}",
+                 f"<div class='content has-sidebar'>{body}</div>{rest}", f"<div class='sidebar'><article>{body}</article></div>{rest}",
+                 f"{rest}<div role=banner><div>{body}</div></div>"):
+        assert main_text(page) == text
+    assert main_text(f"<form>{text}</form>{rest}") == " ".join(text.split())
+    # Comments stay out also where they are longer than the article.
+    assert main_text(f"<form><article><p>short</p></article><div id='comments'>{body}</div></form>") == "short"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain text", "x"), (4, "<p", "x")], "page_id long, html string, text string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "plain text", "<p"]
