@@ -39,6 +39,15 @@ class Rule:
         return re.compile(self.pattern, re.ASCII | (re.IGNORECASE if self.any_case else 0))
 
 
+# What stands between the lines of a key: line breaks, also escaped ones, and marks of quoting or comments.
+_BREAK = r"""(?:\\[rn]|[\s"',;>#*|])+"""
+# From the first line to the last one or, where that is missing, to the end of the last line in base 64.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z-]+:\x20?[^\s\\]+)*(?:{_BREAK}[A-Za-z0-9+/]{{16,}}=*)+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]+(?:=+|(?=[\x20\t\r\"']*(?:\n|\\[rn]|\Z))))?)?")
+
 BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          least=8, group=2, any_case=True),
@@ -47,7 +56,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

@@ -145,6 +145,22 @@ def test_secrets_equal_a_full_scan(spark):
     assert masked[3] == "é [assign]' [access]" and masked[0] is None and masked[2] == texts[2]
 
 
+def test_masking_removes_whole_private_keys(spark):
+    # Made-up keys: random base 64.
+    rnd = random.Random(3)
+    lines = ["".join(rnd.choices("ABCDEFGHwxyz0189+/", k=n)) for n in (64, 64, 64, 21)]
+    lines[-1] += "="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    coded = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F6071", "", *lines]
+    keys = [b.join(k) for b in ("\n", "\r\n", "\\n", "\n  > ", " ") for body in (lines, coded) for k in ([first, *body, last], [first, *body])]
+    keys += ["\n".join([first, *lines[:3], "ABwx"]), first]
+    texts = [f"before {key}\nand words after it" for key in keys] + [f"before {keys[1]}\n{keys[0]}\nand words after it"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in secret_scan.mask_secrets(frame).orderBy("doc_id").collect()]
+    assert masked == ["before [private_key]\nand words after it"] * len(keys) + [
+        "before [private_key]\n[private_key]\nand words after it"]
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     rnd = random.Random(2)
     prose = lambda n: ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
