@@ -3,8 +3,8 @@
 Each node of a page gets a density: its characters per tag, less where much of
 its text is links.  The node whose children's densities have the largest sum
 is the core of the page.  The least density on the path from the body to that
-node is the threshold: blocks beside the core that reach it belong to the text
-too.  Parts that name themselves as something else (menus, footers, forms,
+node is the threshold: of every branch that reaches it, the subtree with the
+largest sum belongs to the text too.  Parts that name themselves as something else (menus, footers, forms,
 adverts, comments) are taken out of the tree first, except those that turn out
 to be wrapped around the densest text of the page.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
+# What may stand loose between two blocks of the text, however short it is; "" is bare text.
+BETWEEN = {"", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Never text, wherever they stand.
 CONTROLS = {"button", "select", "datalist", "svg"}
 # Not the article, unless they are wrapped around it.
@@ -50,13 +53,15 @@ _SCOPE = {"article", "body", "div", "dl", "main", "ol", "section", "table", "ul"
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "out", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "children", "out", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total", "best",
+                 "inline")
 
     def __init__(self, name: str, parent: Node | None, out: bool = False, marked: bool = False):
         self.name, self.parent, self.out, self.marked = name, parent, out, marked
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.best, self.inline = self, name in INLINE
 
 
 def _marked(attributes: str) -> bool:
@@ -105,8 +110,34 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
+def _box(nodes: list[Node]) -> list[Node]:
+    """The nodes, with bare text beside blocks put into nodes without a name."""
+    for node in reversed(nodes):
+        blocks = [isinstance(c, Node) and not c.inline for c in node.children]
+        if True not in blocks:
+            continue
+        node.inline = False
+        children, node.children = node.children, []
+        for is_block, run in groupby(zip(blocks, children), key=lambda c: c[0]):
+            run = [c for _, c in run]
+            if not is_block and any(isinstance(c, Node) or c.strip() for c in run):
+                box = Node("", node)
+                box.children = run
+                for c in run:
+                    if isinstance(c, Node):
+                        c.parent = box
+                run = [box]
+            node.children += run
+    out, stack = [], [nodes[0]]
+    while stack:
+        node = stack.pop()
+        out.append(node)
+        stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+    return out
+
+
 def _measure(nodes: list[Node]) -> None:
-    """Composite density of every node, and the sum of its children's; one without elements counts itself."""
+    """Composite density of every node, and the sum of its blocks'; one without blocks counts itself."""
     for node in reversed(nodes):
         node.chars = node.tags = node.link_chars = node.link_tags = 0
         node.density = 0.0
@@ -115,7 +146,7 @@ def _measure(nodes: list[Node]) -> None:
                 node.chars += len(child.strip())
             else:
                 node.chars += child.chars
-                node.tags += child.tags + 1
+                node.tags += child.tags + (child.name != "")
                 node.link_chars += child.chars if child.name == "a" else child.link_chars
                 node.link_tags += child.link_tags + (child.name == "a")
     body = nodes[0]
@@ -126,7 +157,9 @@ def _measure(nodes: list[Node]) -> None:
             base = math.log(node.chars / plain * node.link_chars + share * node.chars + math.e)
             links = node.chars / max(1, node.link_chars) * max(1, node.tags) / max(1, node.link_tags)
             node.density = node.chars / max(1, node.tags) * math.log(max(links, 1.0000001)) / base
-        node.total = sum(c.density for c in node.children if isinstance(c, Node) and c.name not in INLINE) or node.density
+        blocks = [c for c in node.children if isinstance(c, Node) and not c.inline]
+        node.total = sum(c.density for c in blocks) or node.density
+        node.best = max((node, *(c.best for c in blocks)), key=lambda n: n.total)
 
 
 def _prune(nodes: list[Node]) -> list[Node]:
@@ -138,7 +171,7 @@ def _prune(nodes: list[Node]) -> list[Node]:
     """
     if not any(n.marked for n in nodes):
         return nodes
-    densest = max(nodes, key=lambda n: n.total)
+    densest = nodes[0].best
     # A lone paragraph counts as much as what it stands in, so go on to a child with nearly all of the text.
     while (part := next((c for c in densest.children if isinstance(c, Node) and 4 * c.density > 3 * densest.total), None)) is not None:
         densest = part
@@ -168,22 +201,46 @@ def _prune(nodes: list[Node]) -> list[Node]:
     return left
 
 
+def _is_links(node: Node) -> bool:
+    return 2 * node.link_chars >= node.chars
+
+
+def _dense(body: Node) -> list[Node]:
+    """The densest subtree of every branch that reaches the threshold, in page order, with loose text between them."""
+    tops, above = {body.best}, set()
+    threshold, node = body.best.density, body.best
+    while node.parent is not None:
+        node = node.parent
+        above.add(node)
+        threshold = min(threshold, node.density)
+    found, loose, stack = [], [], [body]
+    while stack:
+        node = stack.pop()
+        reaches = node.density >= threshold
+        if reaches and node not in above and not _is_links(node.best):
+            tops.add(node.best)
+            up = node.best
+            while up is not node:
+                up = up.parent
+                above.add(up)
+        if node in tops:
+            found += [*loose, node]
+            loose = []
+        elif node in above or reaches:
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node) and not c.inline)
+        elif node.name in BETWEEN and node.parent in above and not _is_links(node) and (found or node.name[:1] == "h"):
+            loose.append(node)
+    return found
+
+
 def _core(nodes: list[Node]) -> list[Node]:
-    """The subtree with the largest density sum and the dense blocks beside it, in page order."""
-    core = max(nodes, key=lambda n: n.total)
-    path = [core]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    article = next((n for n in reversed(path) if n.name in ("article", "main")), None)
-    if article is not None:
-        return [article]
-    threshold = min(n.density for n in path)
-    while core.name in INLINE or core.name in CLOSES and core.name not in _SCOPE:
-        core = core.parent
-    if core.parent is None:
-        return [core]
-    return [c for c in core.parent.children if isinstance(c, Node) and (
-        c is core or c.density >= threshold and 2 * c.link_chars < c.chars)]
+    """The parts of the page that hold its text, in page order."""
+    article, node = None, nodes[0].best
+    while node is not None:
+        if node.name in ("article", "main"):
+            article = node
+        node = node.parent
+    return _dense(nodes[0]) if article is None else [article]
 
 
 def _blocks_of(tops: list[Node]) -> list[str]:
@@ -207,10 +264,11 @@ def _blocks_of(tops: list[Node]) -> list[str]:
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in order, one to a line."""
-    _, nodes = parse(html)
-    _measure(nodes)
-    nodes = _prune(nodes)
+    nodes = _box(parse(html)[1])
     _measure(nodes)
+    left = _prune(nodes)
+    if left is not nodes:
+        _measure(left)
     return "\n".join(b for b in _blocks_of(_core(nodes)) if b)
 
 

@@ -33,6 +33,17 @@ def test_marked_wrapper_around_the_article():
     assert main_text(f"<form><article><p>short</p></article><div id='comments'>{body}</div></form>") == "short"
 
 
+def test_text_in_several_branches():
+    lines = [f"{'words of the main text ' * 8}{n}" for n in range(9)]
+    parts = ["".join(f"<p>{line}</p>" for line in part) for part in (lines[:5], lines[5:])]
+    links = "<ul>" + "".join(f"<li><a href=/{n}>link {n}</a></li>" for n in range(20)) + "</ul>"
+    first, second = (f"<section><div>{p}</div></section>" for p in parts)
+    assert main_text(f"<div>{first}{links}{second}</div>{links}") == "\n".join(lines)
+    assert main_text(f"<div>{second}{links}{first}</div>") == "\n".join(lines[5:] + lines[:5])
+    assert main_text(f"<div>{first}And <b>so</b> on.{links}{second}</div>") == "\n".join([*lines[:5], "And so on.", *lines[5:]])
+    assert main_text(f"<div>{lines[8]}<div>{parts[0]}</div>{lines[7]}{links}</div>") == "\n".join([lines[8], *lines[:5], lines[7]])
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain text", "x"), (4, "<p", "x")], "page_id long, html string, text string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "plain text", "<p"]
