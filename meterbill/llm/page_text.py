@@ -234,13 +234,19 @@ def _dense(body: Node) -> list[Node]:
 
 
 def _core(nodes: list[Node]) -> list[Node]:
-    """The parts of the page that hold its text, in page order."""
-    article, node = None, nodes[0].best
-    while node is not None:
-        if node.name in ("article", "main"):
-            article = node
-        node = node.parent
-    return _dense(nodes[0]) if article is None else [article]
+    """The parts of the page that hold its text, in page order.
+
+    An article with dense text is taken whole, as its short paragraphs may be below the threshold.
+    """
+    out: dict[Node, None] = {}
+    for top in _dense(nodes[0]):
+        node = top
+        while node is not None:
+            if node.name in ("article", "main"):
+                top = node
+            node = node.parent
+        out[top] = None
+    return list(out)
 
 
 def _blocks_of(tops: list[Node]) -> list[str]:

@@ -44,6 +44,14 @@ def test_text_in_several_branches():
     assert main_text(f"<div>{lines[8]}<div>{parts[0]}</div>{lines[7]}{links}</div>") == "\n".join([lines[8], *lines[:5], lines[7]])
 
 
+def test_text_in_and_beside_articles():
+    lines = [f"{'words of the main text ' * 8}{n}" for n in range(9)]
+    first, second = ("".join(f"<p>{line}</p>" for line in part) for part in (lines[:5], lines[5:]))
+    for name in ("article", "div"):
+        page = f"<article><h1>Title</h1><div>{first}</div><p>Yes.</p></article><{name}>{second}</{name}><div><a href=x>more</a></div>"
+        assert main_text(page) == "\n".join(["Title", *lines[:5], "Yes.", *lines[5:]])
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain text", "x"), (4, "<p", "x")], "page_id long, html string, text string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "plain text", "<p"]
