@@ -162,6 +162,10 @@ def _measure(nodes: list[Node]) -> None:
         node.best = max((node, *(c.best for c in blocks)), key=lambda n: n.total)
 
 
+def _is_links(node: Node) -> bool:
+    return 2 * node.link_chars >= node.chars
+
+
 def _prune(nodes: list[Node]) -> list[Node]:
     """The nodes that remain without the marked parts; those around the densest text stay.
 
@@ -173,10 +177,11 @@ def _prune(nodes: list[Node]) -> list[Node]:
         return nodes
     densest = nodes[0].best
     # A lone paragraph counts as much as what it stands in, so go on to a child with nearly all of the text.
-    while (part := next((c for c in densest.children if isinstance(c, Node) and 4 * c.density > 3 * densest.total), None)) is not None:
+    while (part := next((c for c in densest.children if isinstance(c, Node) and not c.inline
+                         and 4 * c.density > 3 * densest.total), None)) is not None:
         densest = part
     around, wrappers, holds_article = set(), set(), False
-    node = densest
+    node = None if _is_links(densest) else densest
     while node is not None:
         around.add(node)
         holds_article |= node.name in ("article", "main") and not node.marked
@@ -201,10 +206,6 @@ def _prune(nodes: list[Node]) -> list[Node]:
     return left
 
 
-def _is_links(node: Node) -> bool:
-    return 2 * node.link_chars >= node.chars
-
-
 def _dense(body: Node) -> list[Node]:
     """The densest subtree of every branch that reaches the threshold, in page order, with loose text between them."""
     tops, above = {body.best}, set()
@@ -283,7 +284,7 @@ def extract_text(pages: DataFrame, source: str = "html", name: str = "text") ->
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by a line feed.  Null or empty pages, and pages
-    without text outside the parts left out, give an empty text.  Unclosed tags
+    of nothing but links in menus, give an empty text.  Unclosed tags
     end where their container does.  Every other column stays; one called
     ``name`` is replaced.
     """

@@ -29,6 +29,8 @@ def test_marked_wrapper_around_the_article():
                  f"{rest}<div role=banner><div>{body}</div></div>"):
         assert main_text(page) == text
     assert main_text(f"<form>{text}</form>{rest}") == " ".join(text.split())
+    assert main_text("<nav><ul><li><a href=x>menu</a><li><a href=y>more</a></ul></nav>") == ""
+    assert main_text("<nav><a href=x>menu</a></nav>") == ""
     # Comments stay out also where they are longer than the article.
     assert main_text(f"<form><article><p>short</p></article><div id='comments'>{body}</div></form>") == "short"
 
