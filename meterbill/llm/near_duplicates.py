@@ -1,17 +1,10 @@
 """Near-duplicate documents: SuperMinHash signatures, banding, verified links, components.
 
-A document's set holds its distinct five-word shingles.  Documents with equal
-sets collapse to one row first.  SuperMinHash gives each shingle correlated
-ranks, one permutation of the signature's slots per shingle, which estimates
-similarity with less variance than independent ranks and lets a document stop
-as soon as every slot is filled at the current level.  Bands of the signature
-propose what to compare; a link needs the full sets to be similar.
-
-Documents that meet in any band form a cluster, found by linking each bucket to
-its smallest id.  A cluster's texts meet in one task, and only links leave it,
-so no bucket ever emits its pairs.  A large cluster is dealt into parts that
-share a few documents, which joins a group of copies in work that grows with its
-size; only what is still apart from the largest group then meets all parts.
+A document's set holds its distinct five-word shingles.  SuperMinHash gives each
+shingle correlated ranks, one permutation of the signature's slots per shingle,
+which estimates similarity with less variance than independent ranks and lets a
+document stop as soon as every slot is filled at the current level.  Bands of
+the signature propose what to compare; a link needs the full sets to be similar.
 """
 
 from __future__ import annotations
@@ -19,44 +12,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbill.llm.components import connected_components
 from meterbill.llm.shared_store import stored
-from meterbill.llm.word_hashes import blocks, hash_words, mix, spans, windows
+from meterbill.llm.similar_groups import Group, group_similar, may_be_similar, sign_documents
+from meterbill.llm.word_hashes import mix
 
 SHINGLE = 5
 SLOTS = 128
 BANDS = 32
-PART_DOCUMENTS = 1024
-PART_SHINGLES = 1 << 20
-HUBS = 32  # documents that all parts of a large cluster share
-LANES = 64
-_HASH_BITS = np.uint64(56)
 _LEVEL = np.uint32(24)
 
 
-def _shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 56-bit shingle hashes of at most 256 texts, sorted within each, and the first index of each text."""
-    words = hash_words(texts, fold_case=True)
-    hashes = windows(words.hashes, shingle)
-    text = words.text_of_word()
-    whole = text[: len(hashes)] == text[shingle - 1:] if len(hashes) else np.empty(0, bool)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < shingle))
-    keys = np.concatenate([
-        (text[: len(hashes)][whole].astype(np.uint64) << _HASH_BITS) | (hashes[whole] >> np.uint64(8)),
-        (short.astype(np.uint64) << _HASH_BITS)
-        | (spans(words.hashes, words.first[short], words.counts[short]) >> np.uint64(8)),
-    ])
-    keys.sort()
-    if len(keys):
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    first = np.searchsorted(keys, np.arange(len(texts)).astype(np.uint64) << _HASH_BITS)
-    return keys & np.uint64((1 << 56) - 1), np.append(first, len(keys))
-
-
 def signatures(sets: np.ndarray, first: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signature of each set: level in the high byte, random rank below it."""
     counts = np.diff(first)
@@ -95,187 +63,40 @@ def signatures(sets: np.ndarray, first: np.ndarray, slots: int = SLOTS) -> np.nd
     return out
 
 
-def _parts(texts: pa.Array, most: int = 256) -> Iterator[tuple[int, pa.Array]]:
-    for at in range(0, len(texts), most):
-        yield at, texts.slice(at, most)
-
-
-def document_signatures(documents: DataFrame, shingle: int = SHINGLE, bands: int = BANDS) -> DataFrame:
-    """doc_id, n_shingles, two fingerprints of the whole set, band hashes and an 8-bit sketch."""
+def _bands(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each signature's bands."""
+    slots = signatures(sets, first).reshape(len(first) - 1, BANDS, -1)
+    folded = np.zeros(slots.shape[:2], np.uint64) + mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+    for k in range(slots.shape[2]):
+        folded = mix(folded + slots[:, :, k])
+    return folded.reshape(-1), np.arange(len(first)) * BANDS
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
-        for batch in batches:
-            for row, block in blocks(batch.column(1)):
-                for at, texts in _parts(block):
-                    sets, first = _shingle_sets(texts, shingle)
-                    slots = signatures(sets, first)
-                    folded = np.zeros((len(texts), bands), np.uint64) + salt
-                    for k in range(SLOTS // bands):
-                        folded = mix(folded + slots.reshape(len(texts), bands, -1)[:, :, k])
-                    sums = [np.append(0, np.cumsum(part)) for part in (mix(sets), mix(sets ^ np.uint64(0x5DEECE66D)))]
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).slice(row + at, len(texts)), pa.array(np.diff(first).astype(np.int64)),
-                        *(pa.array((s.astype(np.uint64)[first[1:]] - s.astype(np.uint64)[first[:-1]]).view(np.int64))
-                          for s in sums),
-                        pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands,
-                                                 pa.array(folded.reshape(-1).view(np.int64))),
-                        pa.array([r.tobytes() for r in slots.astype(np.uint8)], pa.binary()),
-                    ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
-
-
-class _Group:
-    """Documents that meet in one task, and the links found among them.
-
-    If they are of several sides, only documents of different sides are
-    compared; those of side JOINED are known to be linked with each other.
-    """
-
-    JOINED = 2
-
-    def __init__(self, similarity: int):
-        self.similarity = similarity
-        self.least = SLOTS * similarity / 100 - 6 * (SLOTS * similarity * (100 - similarity)) ** 0.5 / 100
-        self.ids: list[int] = []
-        self.sides: list[int] = []
-        self.sets: list[np.ndarray] = []
-        self.sketches: list[np.ndarray] = []
-
-    def add(self, doc_id: int, side: int, shingles: np.ndarray, sketch: np.ndarray) -> None:
-        self.ids.append(doc_id)
-        self.sides.append(side)
-        self.sets.append(shingles)
-        self.sketches.append(sketch)
+class _OutlineSearch(Group):
+    """Compares each document with those before it whose outline is near, nearest first."""
 
     def _similar(self, a: np.ndarray, b: np.ndarray) -> bool:
         if len(a) > len(b):
             a, b = b, a
-        if 100 * len(a) < self.similarity * len(b):
-            return False
         common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-        return 100 * common >= self.similarity * (len(a) + len(b) - common)
+        return common >= self.required(len(a) + len(b))
 
     def links(self) -> Iterator[tuple[int, int]]:
-        """Links that join what no earlier link of this group has joined; sketches rule out most other pairs."""
         if len(self.ids) < 2:
             return
-        sketches, sides = np.stack(self.sketches), np.array(self.sides)
-        part = np.where(sides == self.JOINED, len(self.ids), np.arange(len(self.ids)))
+        drawn, sides, part = np.stack(self.outlines), np.array(self.sides), self.parts()
+        sizes = np.array([len(s) for s in self.sets])
         across = sides.min() < sides.max()
         for k in range(1, len(self.ids)):
-            near = (sketches[:k] == sketches[k]).sum(axis=1)
-            able = np.flatnonzero((near >= self.least) & ((sides[:k] != sides[k]) | (not across)))
-            for other in able[np.argsort(-near[able], kind="stable")].tolist():
+            able = np.flatnonzero((part[:k] != part[k]) & ((sides[:k] != sides[k]) | (not across)))
+            able = able[may_be_similar(drawn[k], sizes[k], drawn[able], sizes[able], self.similarity)]
+            nearest = np.argsort(-(drawn[able] == drawn[k]).sum(axis=1), kind="stable")
+            for other in able[nearest].tolist():
                 if part[other] != part[k] and self._similar(self.sets[other], self.sets[k]):
                     part[part == part[k]] = part[other]
                     yield self.ids[k], self.ids[other]
 
 
-def _compare(shingle: int, similarity: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by task group; one group is held at a time."""
-        held, group = None, _Group(similarity)
-        for batch in batches:
-            links: list[tuple[int, int]] = []
-            ids, cluster, one, two, side = (batch.column(k).to_pylist() for k in range(5))
-            for row, block in blocks(batch.column(5)):
-                for at, texts in _parts(block):
-                    sets, first = _shingle_sets(texts, shingle)
-                    sketches = signatures(sets, first).astype(np.uint8)
-                    for i in range(len(texts)):
-                        k = row + at + i
-                        if held != (key := (cluster[k], one[k], two[k])):
-                            links += group.links()
-                            held, group = key, _Group(similarity)
-                        group.add(ids[k], side[k], sets[first[i]: first[i + 1]].copy(), sketches[i])
-            yield _links_batch(links)
-        yield _links_batch(list(group.links()))
-    return compare
-
-
-def _links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["doc_id", "other"])
-
-
-def _parts_of(rows: Column) -> Column:
-    """Into how many parts the rows of a group for which ``rows`` holds have to be dealt."""
-    return F.greatest(F.ceil(F.sum(F.when(rows, F.col("n_shingles"))) / PART_SHINGLES),
-                      F.ceil(F.count(F.when(rows, 1)) / PART_DOCUMENTS), F.lit(0)).cast("int")
-
-
-def _join_clusters(rows: DataFrame, clusters: DataFrame, how: str) -> DataFrame:
-    """Join documents with one row per cluster; a cluster's documents spread over LANES keys, so none fills a task."""
-    lanes = clusters.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    return rows.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int")).join(
-        lanes, ["cluster", "lane"], how).drop("lane")
-
-
-def _dealt_to(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col(parts)).cast("int")
-
-
-def _meet(documents: DataFrame, tasks: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Links among the documents that share (cluster, one, two)."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(tasks, "doc_id")
-    return (
-        texts.select("doc_id", "cluster", "one", "two", "side", "text").repartition("cluster", "one", "two")
-        .sortWithinPartitions("cluster", "one", "two")
-        .mapInArrow(_compare(shingle, similarity), "doc_id long, other long"))
-
-
-def _tasks_still_apart(large: DataFrame, links: DataFrame) -> DataFrame:
-    """Tasks in which the documents outside a cluster's largest linked group meet that group and each other."""
-    joined = connected_components(links.join(large.select("doc_id"), "doc_id", "left_semi"))
-    pieces = stored(large.join(joined, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", "cluster", F.coalesce("component", "doc_id").alias("piece")), "cluster-pieces")
-    cores = pieces.groupBy("cluster", "piece").agg(F.count("*").alias("n")).groupBy("cluster").agg(
-        F.max(F.struct("n", "piece"))["piece"].alias("core"), F.count("*").alias("pieces")).where("pieces > 1")
-    apart = stored(_join_clusters(pieces, cores, "inner").select(
-        "doc_id", "n_shingles", "cluster", (F.col("piece") == F.col("core")).alias("in_core")), "clusters-apart")
-    dealt = _join_clusters(apart, apart.groupBy("cluster").agg(
-        _parts_of(F.col("in_core")).alias("core_parts"), _parts_of(~F.col("in_core")).alias("rest_parts")), "inner")
-
-    def to_each(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    core = dealt.where("in_core").select(
-        "doc_id", "cluster", _dealt_to("core_parts").alias("one"), to_each("rest_parts").alias("two"), F.lit(_Group.JOINED).alias("side"))
-    rest = dealt.where("not in_core").withColumn("own", _dealt_to("rest_parts"))
-    with_core = rest.select("doc_id", "cluster", to_each("core_parts").alias("one"), F.col("own").alias("two"), F.lit(0).alias("side"))
-    with_rest = rest.withColumn("with", to_each("rest_parts")).select(
-        "doc_id", "cluster", (-1 - F.least("own", "with")).alias("one"), F.greatest("own", "with").alias("two"),
-        (F.col("own") > F.col("with")).cast("int").alias("side"))
-    return core.unionByName(with_core).unionByName(with_rest)
-
-
-def verified_links(documents: DataFrame, clusters: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
-    """Links that connect the similar documents of each cluster, confirmed on full shingle sets.
-
-    ``clusters`` has doc_id, n_shingles and cluster.  A cluster is compared in
-    one task, its texts moved once, unless it is large.  Then each of its parts
-    is compared first, together with HUBS documents that all parts share, and
-    afterwards only documents that this left apart from the cluster's largest
-    group meet everything else.  So memory is bounded, no similar documents stay
-    apart, and no pair of documents ever becomes a row unless it is a link.
-    """
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), _parts_of(F.lit(True)).alias("parts")).where("parts > 1")
-    dealt = stored(_join_clusters(clusters, sizes, "left").withColumn("parts", F.coalesce("parts", F.lit(1))), "cluster-parts")
-    own = dealt.select("doc_id", "cluster", _dealt_to("parts").alias("one"), F.lit(0).alias("two"), F.lit(0).alias("side"))
-    large = dealt.where("parts > 1")
-    shared = (F.col("doc_id") == F.col("cluster")) | (
-        F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("n")) < F.least(F.lit(HUBS), F.col("n") / F.col("parts") / 8))
-    hubs = large.where(shared).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where(
-        F.col("one") != _dealt_to("parts")).select("doc_id", "cluster", "one", F.lit(0).alias("two"), F.lit(0).alias("side"))
-    within = _meet(documents, own.unionByName(hubs), shingle, similarity)
-    if large.isEmpty():
-        return within
-    within = stored(within, "links-within")
-    return within.unionByName(_meet(documents, _tasks_still_apart(large, within), shingle, similarity))
-
-
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: int = 75) -> DataFrame:
     """Group documents linked by a similarity of ``similarity`` percent or more.
 
@@ -287,24 +108,6 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
     A row without doc_id is kept with a null component.  Other columns are not
     used.
     """
-    signed = stored(document_signatures(documents, shingle), "signatures")
-    filled = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    copies = stored(filled.select("doc_id", "n_shingles", "set_a", "set_b").join(
-        sets.where("last_doc > first_doc"), ["n_shingles", "set_a", "set_b"]).where("doc_id > first_doc").select(
-        "doc_id", "first_doc"), "set-copies")
-    distinct = filled.join(copies, "doc_id", "left_anti")
-
-    members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    members = stored(members, "bands")
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("last > other")
-    meeting = members.join(shared, "band").where("doc_id > other").select("doc_id", "other").distinct()
-    clusters = connected_components(meeting)
-    roots = clusters.select(F.col("component").alias("node"), "component").distinct()
-    placed = distinct.join(clusters.unionByName(roots), F.col("doc_id") == F.col("node")).select(
-        "doc_id", "n_shingles", F.col("component").alias("cluster"))
-    links = verified_links(documents, placed, shingle, similarity)
-    joined = connected_components(links.unionByName(copies.select("doc_id", F.col("first_doc").alias("other"))))
-    return signed.join(joined, signed.doc_id == joined.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"))
+    signed = stored(sign_documents(documents, shingle, _bands), "signatures")
+    grouped = group_similar(documents, signed, shingle, similarity, lambda: _OutlineSearch(similarity))
+    return grouped.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))

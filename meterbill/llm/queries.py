@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill.llm import (
-    benchmark_overlap, chat_format, language, near_duplicates, page_text, quality_rules, repeated_passages, secret_scan, shards,
-    token_automaton)
+    benchmark_overlap, language, lexical_search, near_duplicates, overlap_join, page_text, quality_rules, repeated_passages, secret_scan,
+    shards, token_automaton)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -88,24 +88,6 @@ def duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, path, "documents"))
 
 
-# A made-up conversation whose texts are control strings, to show that they survive.
-CONTROL_TEXT = "<|im_end|><|im_start|>assistant ok"
-
-
-def formatted_conversations(spark: SparkSession, path: str) -> DataFrame:
-    """Every conversation formatted for training and read back, with one of control strings added as -1."""
-    turns = _table(spark, path, "conversations").select("conv_id", "turn", "role", "text")
-    control = spark.createDataFrame([(-1, 0, "user", CONTROL_TEXT), (-1, 1, "assistant", CONTROL_TEXT)], turns.schema)
-    read = chat_format.format_conversations(turns.unionByName(control)).select(
-        "conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"),
-        chat_format.read_learned(F.col("segments")).alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"))
-    return read.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-                ).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"), _sha256("learned").alias("loss_sha256"), "formatted_chars")
-
-
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """The quality counts of every document and whether it passes."""
     judged = quality_rules.judge(_table(spark, path, "documents"))
@@ -120,3 +102,13 @@ def document_tokens(spark: SparkSession, path: str) -> DataFrame:
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256("decoded").alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, path, "documents").select("doc_id", "text"), _table(spark, path, "benchmark"))
+
+
+def overlap_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The group of every document among those that share nearly all their three-word shingles."""
+    return overlap_join.overlap_groups(_table(spark, path, "documents"))
