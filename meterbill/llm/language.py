@@ -151,8 +151,9 @@ def _label(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:
     stop = np.append(new[1:], len(label)).astype(np.int64)[: len(new)]
     names = pa.array(model.languages, pa.string())
     total = weight.sum(axis=1)
-    # Signs such as dashes and currency share lead bytes with letters, so texts without plain ones are looked at again.
-    plain = np.add.reduceat(np.append(_SCRIPT_OF[words.data] > 0, False).astype(np.int64),
+    # Signs and digits of other scripts share first bytes with letters, so texts without a to z are looked at again.
+    lower = words.data | 0x20
+    plain = np.add.reduceat(np.append((lower >= 97) & (lower <= 122), False).astype(np.int64),
                             np.minimum(words.begin, len(words.data))) if len(words.begin) else np.empty(0, np.int64)
     sure = np.bincount(text, weights=plain, minlength=len(texts)) > 0
     blank = np.array([t == 0 or not s and not any(map(str.isalpha, texts[i].as_py()))

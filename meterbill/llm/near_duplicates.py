@@ -63,7 +63,7 @@ def signatures(sets: np.ndarray, first: np.ndarray, slots: int = SLOTS) -> np.nd
     return out
 
 
-def _bands(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def band_hashes(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each signature's bands."""
     slots = signatures(sets, first).reshape(len(first) - 1, BANDS, -1)
     folded = np.zeros(slots.shape[:2], np.uint64) + mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -72,7 +72,7 @@ def _bands(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return folded.reshape(-1), np.arange(len(first)) * BANDS
 
 
-class _OutlineSearch(Group):
+class OutlineSearch(Group):
     """Compares each document with those before it whose outline is near, nearest first."""
 
     def _similar(self, a: np.ndarray, b: np.ndarray) -> bool:
@@ -108,6 +108,6 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, similarity: in
     A row without doc_id is kept with a null component.  Other columns are not
     used.
     """
-    signed = stored(sign_documents(documents, shingle, _bands), "signatures")
-    grouped = group_similar(documents, signed, shingle, similarity, lambda: _OutlineSearch(similarity))
+    signed = stored(sign_documents(documents, shingle, band_hashes), "signatures")
+    grouped = group_similar(documents, signed, shingle, similarity, lambda: OutlineSearch(similarity))
     return grouped.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))

@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame
 
 from meterbill.llm.arrow_columns import with_column
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag ends at its ">"; one with a stray quote, or never closed, at the first ">" or before the next "<".
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)"
+    r"(?:((?>(?:[^<>\"']+|\"[^\"]*\"|'[^']*')*))>|([^<>]*)(?:>|(?=<)))", re.S)
 _ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
 
 # Elements whose content is raw text up to their own end tag.
@@ -65,9 +68,9 @@ class Node:
 
 
 def _marked(attributes: str) -> bool:
-    """Whether one of an element's class, id or role names, taken whole, marks it."""
+    """Whether one of an element's class, id or role names, or a hyphenated part of one, marks it."""
     return "=" in attributes and any(
-        name.lower() in ("class", "id", "role") and not NOT_ARTICLE.isdisjoint(value.lower().strip("\"'").split())
+        name.lower() in ("class", "id", "role") and not NOT_ARTICLE.isdisjoint(re.split(r"[\s\"'_-]+", value.lower()))
         for name, value in _ATTRIBUTE.findall(attributes))
 
 
@@ -79,7 +82,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         if m.start() > at and not node.out:
             node.children.append(html[at: m.start()])
         at = m.end()
-        name = (m[2] or "").lower()
+        name, attributes = (m[2] or "").lower(), m[3] or m[4] or ""
         if not name or name in ("html", "body"):
             continue
         if m[1]:
@@ -99,11 +102,11 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 open_node = open_node.parent
             if open_node.name in CLOSES[name]:
                 node = open_node.parent
-        child = Node(name, node, node.out or name in CONTROLS, name in ASIDE or _marked(m[3]))
+        child = Node(name, node, node.out or name in CONTROLS, name in ASIDE or _marked(attributes))
         if not child.out:
             node.children.append(child)
             nodes.append(child)
-        if name not in EMPTY and not m[3].endswith("/"):
+        if name not in EMPTY and not attributes.endswith("/"):
             node = child
     if not node.out:
         node.children.append(html[at:])

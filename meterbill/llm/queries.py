@@ -96,9 +96,7 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
-    definition = vocabulary()
-    encoded = token_automaton.encode_texts(_table(spark, path, "documents").select("doc_id", "text"), definition)
-    decoded = token_automaton.decode_tokens(encoded.select("doc_id", "token_ids"), definition)
+    decoded = token_automaton.encode_and_decode(_table(spark, path, "documents").select("doc_id", "text"), vocabulary())
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256("decoded").alias("decoded_sha256"))

@@ -42,10 +42,11 @@ class Rule:
 # What stands between the lines of a key: line breaks, also escaped ones, and marks of quoting or comments.
 _BREAK = r"""(?:\\[rn]|[\s"',;>#*|])+"""
 # From the first line to the last one or, where that is missing, to the end of the last line in base 64.
+# Headers are never given back (?>...), so a long list of them is read once.
 PRIVATE_KEY = (
     r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
     r"(?:[^-]*(?:-(?!----)[^-]*)*-----END (?:[A-Z]+ )*PRIVATE KEY-----"
-    rf"|(?:{_BREAK}[A-Za-z-]+:\x20?[^\s\\]+)*(?:{_BREAK}[A-Za-z0-9+/]{{16,}}=*)+"
+    rf"|(?>(?:{_BREAK}[A-Za-z-]+:\x20?[^\s\\]+)*)(?:{_BREAK}[A-Za-z0-9+/]{{16,}}=*)+"
     rf"(?:{_BREAK}[A-Za-z0-9+/]+(?:=+|(?=[\x20\t\r\"']*(?:\n|\\[rn]|\Z))))?)?")
 
 BASE_RULES = (

@@ -24,9 +24,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meterbill.llm.arrow_columns import list_blocks, with_column
+from meterbill.llm.arrow_columns import list_blocks, with_column, with_columns
 
-CACHED_WORDS = 250_000
+CACHE_BYTES = 48 << 20  # for the texts' runs and, again, for their words
+MOST_ARCS = 500_000
+_ENTRY_BYTES = 250  # what a cache holds for an entry besides its text
 _END = "\0"
 _SPLIT_BY_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"  # str.split() splits here, the vocabulary's pattern does not
 
@@ -51,7 +53,7 @@ class TokenAutomaton:
         for rank, (a, b) in enumerate(merges):
             token = ids[a + b]
             self.rank[token], self.parts[token], self.merged[ids[a], ids[b]] = rank, (ids[a], ids[b]), rank
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         # Tokens that BPE never leaves whole have no arc.
         sound = {t for t in ids.values() if t not in self.parts}
         for token in self.parts:
@@ -105,9 +107,10 @@ class TokenAutomaton:
                     before = last[begin]
                     if before < 0:
                         continue
-                    arc = arcs.get((before, token))
+                    pair = before << 32 | token
+                    arc = arcs.get(pair)
                     if arc is None:
-                        arc = arcs[before, token] = self._open(before, token)
+                        arc = arcs[pair] = self._open(before, token)
                     if not arc:
                         continue
                 last[end], start[end] = token, begin
@@ -125,7 +128,7 @@ class TokenAutomaton:
         if not self.symbols.issuperset(symbols) or word[len(symbols) - 1:] not in self.suffixes:
             ending = word[len(symbols) - 1:]
             word = "".join([c for c in symbols[:-1] if c in self.symbols]) + (ending if ending in self.suffixes else "")
-        if len(self.arcs) > 2_000_000:
+        if len(self.arcs) > MOST_ARCS:
             self.arcs.clear()
         shared = 0
         for a, b in zip(word[:-2], self.word[:-2]):
@@ -159,6 +162,7 @@ class Tokenizer:
         self.symbols = {b: c for b, c in enumerate(byte_symbols())}
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, list[int]] = {}
+        self.chunk_bytes = self.word_bytes = 0
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Packed ids of a run without white space."""
@@ -169,6 +173,7 @@ class Tokenizer:
             if known is None:
                 known = self.automaton.encode(word.encode().decode("latin-1").translate(self.symbols))
                 self.words[word] = known
+                self.word_bytes += _ENTRY_BYTES + len(word)
             ids += known
         return array("i", ids).tobytes()
 
@@ -192,11 +197,12 @@ class Tokenizer:
         for chunk in sorted(distinct.difference(self.chunks)):
             self.chunks[chunk] = (np.int32(self.special[chunk]).tobytes() if chunk in self.special
                                   else self._encode_chunk(chunk))
+            self.chunk_bytes += _ENTRY_BYTES + 5 * len(chunk)
         out = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
-        if len(self.chunks) > CACHED_WORDS:  # keep what the latest texts use
-            self.chunks = {c: self.chunks[c] for c in distinct}
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if self.chunk_bytes > CACHE_BYTES:
+            self.chunks, self.chunk_bytes = {}, 0
+        if self.word_bytes > CACHE_BYTES:
+            self.words, self.word_bytes = {}, 0
         return out
 
     def decode(self, ids: np.ndarray) -> list[str]:
@@ -215,6 +221,18 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def _encoded(definition: str, texts: pa.Array) -> pa.Array:
+    packed = _tokenizer(definition).encode(texts.to_pylist())
+    ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _decoded(definition: str, ids: pa.Array) -> pa.Array:
+    tokenizer = _tokenizer(definition)
+    return pa.array([" ".join(tokenizer.decode(i.values.drop_null().to_numpy())) if i.is_valid else ""
+                     for i in ids], pa.string())
+
+
 def encode_texts(frame: DataFrame, definition: str, source: str = "text", name: str = "token_ids") -> DataFrame:
     """``frame`` with an array<int> of token ids for each text.
 
@@ -222,13 +240,7 @@ def encode_texts(frame: DataFrame, definition: str, source: str = "text", name:
     text give their ids.  Every other column stays; one called ``name`` is
     replaced.
     """
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        packed = tokenizer.encode(texts.to_pylist())
-        ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-
-    return with_column(frame, source, name, "array<int>", encode)
+    return with_column(frame, source, name, "array<int>", lambda texts: _encoded(definition, texts))
 
 
 def decode_tokens(frame: DataFrame, definition: str, source: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -236,9 +248,14 @@ def decode_tokens(frame: DataFrame, definition: str, source: str = "token_ids",
 
     Null or empty ids give an empty text; ids outside the vocabulary are left out.
     """
-    def decode(ids: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        return pa.array([" ".join(tokenizer.decode(i.values.drop_null().to_numpy())) if i.is_valid else ""
-                         for i in ids], pa.string())
+    return with_column(frame, source, name, "string", lambda ids: _decoded(definition, ids), list_blocks, 256)
+
+
+def encode_and_decode(frame: DataFrame, definition: str, source: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Both columns of ``encode_texts`` and ``decode_tokens`` in one step, so that a task holds one tokenizer."""
+    def both(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        tokens = _encoded(definition, texts)
+        return tokens, _decoded(definition, tokens)
 
-    return with_column(frame, source, name, "string", decode, list_blocks, 256)
+    return with_columns(frame, source, {ids: "array<int>", decoded: "string"}, both)

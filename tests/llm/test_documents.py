@@ -3,13 +3,16 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterbill.llm import (
-    benchmark_overlap, language, near_duplicates, quality_rules, repeated_passages, secret_scan, shards, token_automaton)
+    benchmark_overlap, language, near_duplicates, quality_rules, repeated_passages, secret_scan, shards, similar_groups,
+    token_automaton)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,14 +83,14 @@ def _components(rows, similarity):
 
 @pytest.mark.parametrize("part", [1024, 2])
 def test_duplicate_groups_equal_brute_force(documents, monkeypatch, part):
-    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", part)  # 2: clusters are dealt into parts that meet in pairs
+    monkeypatch.setattr(similar_groups, "PART_DOCUMENTS", part)  # 2: clusters are dealt into parts that meet in pairs
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(documents).collect()}
     assert got == _components(_rows(documents), 75)
 
 
 def test_large_cluster_loses_no_link(spark, monkeypatch):
     """All texts in one cluster of many parts: a drifting chain, a big group of copies and strangers."""
-    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 6)
+    monkeypatch.setattr(similar_groups, "PART_DOCUMENTS", 6)
     rnd = random.Random(8)
     word = lambda: f"w{rnd.randrange(10 ** 6)}"
     chain = [[word() for _ in range(80)]]
@@ -100,9 +103,10 @@ def test_large_cluster_loses_no_link(spark, monkeypatch):
     rnd.shuffle(texts)
     rows = list(enumerate(texts))
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    clusters = near_duplicates.document_signatures(table).select("doc_id", "n_shingles", F.lit(0).cast("long").alias("cluster"))
-    links = near_duplicates.verified_links(table, clusters)
-    found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
+    signed = similar_groups.sign_documents(table, 5, near_duplicates.band_hashes)
+    clusters = signed.select("doc_id", "n_shingles", "outline", F.lit(0).cast("long").alias("cluster"))
+    links = similar_groups.verified_links(table, clusters, 5, 75, lambda: near_duplicates.OutlineSearch(75))
+    found = {r.node: r.component for r in similar_groups.connected_components(links).collect()}
     assert {i: found.get(i, i) for i, _ in rows} == {i: c for i, (_, c, _) in _components(rows, 75).items()}
 
 
@@ -161,6 +165,15 @@ def test_masking_removes_whole_private_keys(spark):
         "before [private_key]\n[private_key]\nand words after it"]
 
 
+def test_long_lists_of_headers_are_scanned_at_once(spark):
+    # Made-up headers after the first line of a key that never ends.
+    first = "-----BEGIN RSA PRIVATE KEY-----"
+    texts = [f"{first}\n" + between.join(["ab:cd"] * 10_000) for between in (",", ", ", "\n", '","')]
+    start = time.monotonic()
+    spans = secret_scan.Scanner(secret_scan.RULES).scan(pa.array(texts, pa.large_string()))
+    assert time.monotonic() - start < 1 and spans == [[("private_key", 0, len(first))]] * 4
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     rnd = random.Random(2)
     prose = lambda n: ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
@@ -195,6 +208,10 @@ def test_language_of_held_out_and_mixed_texts(spark, sf01):
     mixed = spark.createDataFrame([(a + " " + b,), ("12 !",), (None,)], "text string")
     first, blank, null = (r.language for r in language.label_languages(mixed, model).collect())
     assert [s.lang for s in first.spans] == ["en", "de"] and (blank.lang, null.lang) == ("und", "und")
+    signs = ["12 × 3 ÷ 4", "。、", "٣ ٤", "०१२", "€ – “”", ""]
+    letters = ["中", "12 ж", "ß", "م", "a"]
+    frame = spark.createDataFrame([(t,) for t in signs + letters], "text string")
+    assert {r.text for r in language.label_languages(frame, model).where("language.lang = 'und'").collect()} == set(signs)
 
 
 def test_tokens_equal_the_library(spark, documents):
@@ -206,8 +223,11 @@ def test_tokens_equal_the_library(spark, documents):
     odd = ["".join(rnd.choice("aaaabcdehlnorst'!?.-_ 0159éüßΣİıſ́ \x1c\x85中Д<|>") for _ in range(rnd.randint(0, 60))) for _ in range(500)]
     odd += ["a<|endoftext|>b", "a" * 500, "hahahahahaha lllllll"]
     frame = spark.createDataFrame([(-n, t) for n, t in enumerate(odd, 1)], "doc_id long, text string").unionByName(documents.select("doc_id", "text"))
+    both = token_automaton.encode_and_decode(frame, definition)
     encoded = token_automaton.encode_texts(frame, definition)
-    for r in token_automaton.decode_tokens(encoded, definition).collect():
+    decoded = token_automaton.decode_tokens(encoded, definition)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, decoded.collect()))
+    for r in decoded.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.token_ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
 

@@ -1,5 +1,7 @@
 """Page text and chat formatting on made-up pages and conversations."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from meterbill.llm import chat_format
@@ -74,3 +76,16 @@ def test_conversations_read_back_exactly(spark):
     assert [tuple(t) for t in found[3].turns] == [("", hard), ("odd\nrole\\", "é\n")]
     assert [tuple(t) for t in found[4].turns] == [("assistant", "")]
     assert all(r.formatted == r.joined for r in found.values())
+
+
+def test_parts_named_by_hyphenated_classes_go():
+    prose = "".join(f"<p>This is sentence number {n} of the story, long enough to count.</p>" for n in range(8))
+    aside = "".join(f'<div class="{c}"><p>Some other words that are not part of the story at all.</p></div>'
+                    for c in ("ad-slot", "comment-list", "site-footer", "cookie-banner"))
+    pages = [f"<body><div class='story-body'>{prose}</div>{aside}</body>", f"<body>{aside}<article class='has-sidebar'>{prose}</article></body>",
+             f"<body><p class=it's>{prose}</body>", "<body>" + "<a " * 20_000 + f"><div>{prose}</div>"]
+    start = time.monotonic()
+    for html in pages:
+        text = main_text(html)
+        assert text.count("sentence number") == 8 and "other words" not in text and "<" not in text
+    assert time.monotonic() - start < 5
