@@ -38,9 +38,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; the ids decode to ``decoded``, so a reader can check them."""
-    definition = queries.vocabulary()
-    encoded = token_automaton.encode_texts(docs, definition)
-    return token_automaton.decode_tokens(encoded, definition).select(*COLUMNS, "token_ids", "decoded")
+    return token_automaton.encode_and_decode(docs, queries.vocabulary()).select(*COLUMNS, "token_ids", "decoded")
 
 
 STAGES = [
