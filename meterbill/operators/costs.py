@@ -27,7 +27,7 @@ def user_period_costs(entries: DataFrame, period: Period) -> DataFrame:
     """Per user of the period: one row per metric (sum, first position) and
     one 'effective_total' row.
 
-    ``entries`` (see ``responses.user_cost_entries``) carries every metric and
+    ``entries`` (``costs`` of ``responses.user_stats``) carries every metric and
     the effective cost of each sample from one parse, so the whole result is
     one filtered scan and one partially aggregated shuffle.
     """

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill.operators import accounts as acc
 from meterbill.operators import conform, dunning
+from meterbill.operators.replay import dunning_history
 from meterbill.plans.context import COLLECTIONS_AS_OF, PAID_FROM, PAID_UNTIL, Context
 from meterbill.plans.postpaid import InvoiceRun
 from meterbill.sources.tables import Tables
 
+REPLAY_FIRST, REPLAY_LAST = date(2023, 7, 1), date(2024, 3, 1)
+
 
 def matches(t: Tables, paid_from: datetime = PAID_FROM, paid_until: datetime = PAID_UNTIL) -> DataFrame:
     return dunning.paid_invoice_matches(
@@ -93,3 +96,9 @@ def run_summary(spark: SparkSession, path: str) -> DataFrame:
         collections(t), run.drafts, acc.unbillable_accounts(ctx.accounts),
         dunning.payment_settlements(matches(t), t.module_cache),
     )
+
+
+def dunning_replay(spark: SparkSession, path: str, first: date = REPLAY_FIRST, last: date = REPLAY_LAST) -> DataFrame:
+    """When each service would have been suspended, reinstated and terminated under today's settings."""
+    t = Tables(spark, path)
+    return dunning_history(t.invoices, t.invoice_items, t.services, t.products, t.links, first, last)

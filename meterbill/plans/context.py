@@ -60,10 +60,6 @@ class Context:
     def ingest(self) -> responses.Ingest:
         return responses.ingest(self.t.api_responses)
 
-    @property
-    def ok(self) -> DataFrame:
-        return self.ingest.ok
-
     @property
     def users(self) -> responses.UserStats:
         return self.ingest.users
@@ -100,11 +96,7 @@ class Context:
         return billing_period(as_of, tz, since, till)
 
     def user_costs(self, period: Period) -> DataFrame:
-        if self.typed:
-            entries = responses.user_cost_entries(responses.requested_between(self.ok, period.from_utc, period.till_utc))
-        else:
-            entries = responses.landed_cost_entries(self.during(period.from_utc, period.till_utc).t.api_responses)
-        return costs.user_period_costs(entries, period)
+        return costs.user_period_costs(self.during(period.from_utc, period.till_utc).users.costs, period)
 
     def org_costs(self, since: str, till: str, tz: str = "UTC") -> DataFrame:
         days = daily_slice_range(since, till, tz)

@@ -1,9 +1,8 @@
 """Jobs that write their outputs: the monthly invoice run, the invoice-paid
 run, the daily collections run and the daily teardown run.
 
-Every output table lives under the job's state folder, partitioned by run
-id and written with dynamic partition overwrite (re-running a run id
-replaces exactly its rows).  Outputs that later steps consume are read back
+Every output table lives under the job's state folder and is kept by run id;
+running an id again replaces its rows once the new ones are complete.  Outputs that later steps consume are read back
 from storage, which also cuts the lineage of long plans.
 """
 
@@ -18,40 +17,26 @@ from meterbill.operators import accounts as acc
 from meterbill.operators import dunning, invoices, lifecycle
 from meterbill.plans.context import COLLECTIONS_AS_OF, INVOICE_AS_OF, PAID_FROM, PAID_UNTIL, Context
 from meterbill.plans.postpaid import InvoiceRun
-from meterbill.sources import responses
 from meterbill.sources.sinks import read_runs, write_run
-
-
-def ingest_responses(ctx: Context, folder: str, run_id: str) -> responses.Ingest:
-    """Parse landed responses once, write the typed tables, failures and
-    quarantined bodies, and return the typed tables read back."""
-    ok = write_run(responses.successful_responses(ctx.t.api_responses), f"{folder}/ingest/successful", run_id)
-    ing = responses.ingest(ctx.t.api_responses, ok=ok)
-    outputs = {
-        "user_samples": ing.users.samples, "user_metrics": ing.users.metrics,
-        "user_vm_costs": ing.users.vm_costs, "vdc_samples": ing.vdcs.rows,
-        "vdc_accepted": ing.vdcs.accepted, "monthly_bills": ing.bills.rows,
-        "bill_accepted": ing.bills.accepted, "failed_requests": ing.failed,
-        "quarantine": ing.rejected, "outcomes": ing.outcomes,
-    }
-    r = {name: write_run(df, f"{folder}/ingest/{name}", run_id) for name, df in outputs.items()}
-    users = responses.UserStats(r["user_samples"], r["user_metrics"], r["user_vm_costs"], r["quarantine"])
-    vdcs = responses.ArrayPayload(r["vdc_samples"], r["quarantine"], r["vdc_accepted"])
-    bills = responses.ArrayPayload(r["monthly_bills"], r["quarantine"], r["bill_accepted"])
-    return responses.Ingest(ing.ok, r["failed_requests"], users, vdcs, bills, r["outcomes"], r["quarantine"])
+from meterbill.sources.usage_store import UsageStore
 
 
 def postpaid_invoice_job(ctx: Context, folder: str, run_id: str, as_of: datetime = INVOICE_AS_OF,
-                         tz: str = "UTC", since: str | None = None, till: str | None = None) -> DataFrame:
+                         tz: str = "UTC", since: str | None = None, till: str | None = None,
+                         store: UsageStore | None = None) -> DataFrame:
     """The monthly invoice run: ingest, refuse, draft, post, count.
 
-    Only responses about the billed period are ingested, however long the
-    landed history is.
+    Usage comes from ``store``, which is taken as up to date.  Without one the
+    landed responses about the billed period, and no others, are first taken
+    into the job's own store.
     Services already invoiced for the period by other runs are skipped, so a
     second run on the same inputs posts nothing new.
     """
     period = ctx.period(as_of, tz, since, till)
-    ctx = Context(ctx.t, ingest_responses(ctx.during(period.from_utc, period.till_utc), folder, run_id))
+    if store is None:
+        store = UsageStore(f"{folder}/usage")
+        store.refresh(ctx.during(period.from_utc, period.till_utc).t.api_responses)
+    ctx = Context(ctx.t, store.ingest(ctx.spark, period.from_utc, period.till_utc))
     run = InvoiceRun(ctx, as_of, tz, since, till)
     refused = write_run(acc.unbillable_accounts(ctx.accounts), f"{folder}/refused", run_id)
     earlier = read_runs(ctx.spark, f"{folder}/posted", exclude_run=run_id)

@@ -13,12 +13,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbill.functions.periods import utc_lit
 from meterbill.operators import accounts as acc
 from meterbill.operators import conform, costs, invoices
 from meterbill.plans.context import EXPLICIT_SINCE, EXPLICIT_TILL, INVOICE_AS_OF, Context
-from meterbill.session import shared
+from meterbill.session import job_folder, shared
 from meterbill.sources import responses
 from meterbill.sources.tables import Tables
+from meterbill.sources.usage_store import UsageStore
+
+SECOND_DELIVERY = datetime(2024, 2, 15)
 
 
 class InvoiceRun:
@@ -149,6 +153,18 @@ def monthly_bill_rows(spark: SparkSession, path: str) -> DataFrame:
     return Context.at(spark, path).bill_rows
 
 
+def usage_store_refresh(spark: SparkSession, path: str, landed_until: datetime = SECOND_DELIVERY) -> DataFrame:
+    """What the second of two deliveries changes in the usage store.
+
+    The landed responses arrive in two parts, those fetched before
+    ``landed_until`` first; the store goes to a new folder under the shared
+    checkpoint folder.
+    """
+    api, store = Tables(spark, path).api_responses, UsageStore(job_folder(spark, "usage"))
+    store.refresh(api.where(F.col("fetched_at") < utc_lit(landed_until)), "first")
+    return store.refresh(api.where(F.col("fetched_at") >= utc_lit(landed_until)), "second")
+
+
 def response_ingest(spark: SparkSession, path: str) -> DataFrame:
     return Context.at(spark, path).ingest.outcomes
 
@@ -212,7 +228,6 @@ def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-
     amounts and counts go to a new folder under the shared checkpoint folder,
     and the posted rows are returned as read back."""
     from meterbill.plans.jobs import postpaid_invoice_job
-    from meterbill.session import job_folder
 
     return postpaid_invoice_job(Context.at(spark, path), job_folder(spark, "postpaid"), run_id)
 
@@ -220,7 +235,4 @@ def postpaid_invoice_run(spark: SparkSession, path: str, run_id: str = "monthly-
 def response_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Kept code-200 bodies that their kind's parser rejects, with the reason
     (invalid or cut-short JSON, no user_stat object, not an array)."""
-    ing = Context.at(spark, path).ingest
-    return ing.rejected.join(ing.ok.select("request_id", "server_id", "entity_id", "period_start"), "request_id").select(
-        "request_id", "kind", "server_id", "entity_id", "period_start", "reason"
-    )
+    return Context.at(spark, path).ingest.rejected.select("request_id", "kind", "server_id", "entity_id", "period_start", "reason")

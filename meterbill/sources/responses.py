@@ -58,16 +58,6 @@ def successful_responses(api_responses: DataFrame) -> DataFrame:
     )
 
 
-def successful_of_kind(api_responses: DataFrame, kind: str) -> DataFrame:
-    """First successful attempt of the requests of one kind.
-
-    All attempts of a request share its kind, so filtering before the
-    aggregation is equivalent to filtering after it; done first, the kind
-    reaches the Parquet scan and each parser aggregates only its own rows.
-    """
-    return successful_responses(api_responses.where(F.col("kind") == kind))
-
-
 def requested_between(api_responses: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Responses whose request period touches [start, end].
 
@@ -77,19 +67,6 @@ def requested_between(api_responses: DataFrame, start: datetime, end: datetime)
     return api_responses.where((F.col("period_start") <= utc_lit(end)) & (F.col("period_end") >= utc_lit(start)))
 
 
-def _first_parsed(attempts: DataFrame) -> DataFrame:
-    """Parsed columns of the first code-200 attempt of each request.
-
-    ``attempts`` has request_id, attempt, response_id and parsed (whether the
-    body was accepted).  Bodies are parsed before this shuffle, so it moves
-    only the typed columns that the query goes on to use.
-    """
-    order = F.expr("attempt * 10000000000000000000BD + response_id")  # one number sorts by both
-    typed = [c for c in attempts.columns if c not in ("request_id", "attempt", "response_id")]
-    first = attempts.withColumn("nth", order).groupBy("request_id").agg(*(F.min_by(c, "nth").alias(c) for c in typed))
-    return first.where("parsed").drop("parsed")
-
-
 def failed_requests(api_responses: DataFrame) -> DataFrame:
     """Requests none of whose attempts returned code 200."""
     g = api_responses.groupBy("request_id").agg(
@@ -125,7 +102,7 @@ def duplicate_response_audit(api_responses: DataFrame) -> DataFrame:
     )
 
 
-def _num(v, dtype: str = COST):
+def _number(v, dtype: str = COST):
     return F.try_variant_get(v, "$", dtype)
 
 
@@ -135,8 +112,8 @@ def _effective(obj):
     0 without ``total_cost``; else the discount when its key is present (a
     JSON null counting 0); else ``total_cost``, again 0 for a JSON null.
     """
-    total = _num(obj["total_cost"])
-    disc = _num(obj["total_cost_with_discount"])
+    total = _number(obj["total_cost"])
+    disc = _number(obj["total_cost_with_discount"])
     zero = F.lit(0).cast(COST)
     return (
         F.when(~F.map_contains_key(obj, "total_cost"), zero)
@@ -146,132 +123,105 @@ def _effective(obj):
     )
 
 
-@dataclass
-class UserStats:
-    """Typed outputs of the hourly user statistics responses."""
-
-    samples: DataFrame
-    metrics: DataFrame
-    vm_costs: DataFrame
-    rejected: DataFrame
-
-
-def _user_stat_objects(ok: DataFrame, *more: str) -> DataFrame:
-    v = F.try_parse_json("body")
-    return ok.where(F.col("kind") == "user_stat").select(
-        "request_id", "server_id", "client_id", "entity_id", "period_start", "period_end", "body", *more,
-        F.try_variant_get(v, "$.user_stat", "map<string,variant>").alias("us"),
-    )
+def _costs_of(obj) -> list:
+    return [_number(obj["total_cost"]).alias("total_cost"), _number(obj["total_cost_with_discount"]).alias("discounted_cost"),
+            _effective(obj).alias("effective_cost")]
 
 
-def _sample_columns() -> list:
-    us = F.col("us")
-    return [
-        F.col("server_id"), F.col("client_id"),
-        F.col("entity_id").alias("cloud_user_id"),
-        _num(us["user_id"], "bigint").alias("user_id"),
-        _num(us["currency_code"], "string").alias("currency_code"),
-        _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
-        F.col("period_start"),
-        _num(us["total_cost"]).alias("total_cost"),
-        _num(us["total_cost_with_discount"]).alias("discounted_cost"),
-        _effective(us).alias("effective_cost"),
-    ]
-
-
-def _attempts(api_responses: DataFrame) -> DataFrame:
-    """Parsed code-200 attempts at user statistics, for ``_first_parsed``."""
-    return _user_stat_objects(api_responses.where(F.col("http_code") == 200), "attempt", "response_id")
-
-
-def landed_samples(api_responses: DataFrame) -> DataFrame:
-    """The samples of ``user_stats``, from all landed responses."""
-    return _first_parsed(_attempts(api_responses).select(
-        "request_id", "attempt", "response_id", F.col("us").isNotNull().alias("parsed"), *_sample_columns()))
-
-
-def user_stats(ok: DataFrame) -> UserStats:
-    """Parse the successful ``user_stat`` responses (``ok`` = successful_responses)."""
-    objs = _user_stat_objects(ok)
-    good = objs.where(F.col("us").isNotNull())
-    us = F.col("us")
-    samples = good.select("request_id", *_sample_columns())
-    keys = F.filter(
-        F.json_object_keys(F.get_json_object("body", "$.user_stat")),
-        lambda k: ~k.isin(USER_STAT_FIELDS),
-    )
-    metrics = good.select(
-        "request_id", "server_id", F.col("entity_id").alias("cloud_user_id"),
-        _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
-        "us", F.posexplode(keys).alias("pos", "metric"),
-    ).select(
-        "request_id", "metric", F.col("pos").cast("int").alias("pos"),
-        _num(F.col("us")[F.col("metric")]).alias("amount"),
-        "server_id", "cloud_user_id", "stat_time",
-    )
-    return UserStats(samples, metrics, _vm_costs(good), _rejected_users(objs))
+ABOUT = ["server_id", "client_id", "kind", "entity_id", "period_start", "period_end"]
+CONTENT = ["outcome", "parsed_rows", "reason", "body", "sample", "metrics", "vms", "entries"]
+BILL = "$.billing_company_statistics_monthly_stat"
 
 
-def _entry_columns() -> list:
+def typed_attempts(ok: DataFrame) -> DataFrame:
+    """Code-200 attempts with their typed content in place of the body; a rejected body stays, with the reason."""
     us = F.col("us")
-    keys = F.filter(
-        F.json_object_keys(F.get_json_object("body", "$.user_stat")),
-        lambda k: ~k.isin(USER_STAT_FIELDS),
-    )
-    entries = F.array_union(
-        F.transform(F.coalesce(keys, F.array().cast("array<string>")), lambda k, i: F.struct(
-            k.alias("metric"), i.cast("int").alias("pos"), _num(us[k]).alias("amount"))),
-        F.array(F.struct(F.lit("effective_total").alias("metric"), F.lit(None).cast("int").alias("pos"),
-                         _effective(us).alias("amount"))),
-    )
-    return [F.col("server_id"), F.col("entity_id").alias("cloud_user_id"),
-            _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"), entries.alias("entries")]
-
-
-def _exploded(entries: DataFrame) -> DataFrame:
-    return entries.select("server_id", "cloud_user_id", "stat_time", F.explode("entries").alias("e")).select(
-        "server_id", "cloud_user_id", "stat_time", "e.metric", "e.pos", "e.amount")
+    read = ok.withColumn("v", F.try_parse_json("body")).withColumns({
+        "us": F.when(F.col("kind") == "user_stat", F.try_variant_get("v", "$.user_stat", "map<string,variant>")),
+        "list": F.when(F.col("kind").isin("vdc_stat", "monthly_bill"), F.try_variant_get("v", "$", "array<variant>"))})
+    # Key order, which the invoice text relies on, is that of the text.
+    keys = F.filter(F.json_object_keys(F.get_json_object("body", "$.user_stat")), lambda k: ~k.isin(USER_STAT_FIELDS))
+    vms = F.try_variant_get(us["vm_stats"], "$", "array<map<string,variant>>")
 
+    def entry(e, pos):
+        cost = F.when(F.col("kind") == "vdc_stat", F.coalesce(F.try_variant_get(e, "$.cost", COST), F.lit(0).cast(COST))
+                      ).otherwise(F.try_variant_get(e, f"{BILL}.cost", COST))
+        return F.struct(pos.cast("int").alias("pos"), F.try_variant_get(e, "$.stat_time", "string").try_cast("timestamp").alias("stat_time"),
+                        F.try_variant_get(e, f"{BILL}.month", "int").alias("month"), cost.alias("cost"))
+
+    accepted = us.isNotNull() | F.col("list").isNotNull()
+    return read.select(
+        "request_id", "attempt", "response_id", "http_code", "fetched_at", *ABOUT,
+        F.when(accepted, "parsed").otherwise("malformed").alias("outcome"),
+        F.when(us.isNotNull(), 1).otherwise(F.coalesce(F.size("list"), F.lit(0))).cast("int").alias("parsed_rows"),
+        F.when(~accepted, F.when(F.col("v").isNull(), "invalid_json").when(F.col("kind") == "user_stat", "no_user_stat_object")
+               .otherwise("not_an_array")).alias("reason"),
+        F.when(~accepted, F.col("body")).alias("body"),
+        F.when(us.isNotNull(), F.struct(
+            _number(us["user_id"], "bigint").alias("user_id"), _number(us["currency_code"], "string").alias("currency_code"),
+            _number(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"), *_costs_of(us))).alias("sample"),
+        F.when(us.isNotNull(), F.transform(keys, lambda k, i: F.struct(
+            k.alias("metric"), i.cast("int").alias("pos"), _number(us[k]).alias("amount")))).alias("metrics"),
+        F.transform(vms, lambda vm, i: F.struct(
+            i.cast("int").alias("pos"), _number(vm["virtual_machine_id"], "bigint").alias("vm_id"), *_costs_of(vm))).alias("vms"),
+        F.transform("list", entry).alias("entries"))
+
+
+def typed_requests(api_responses: DataFrame, failures: bool = True) -> DataFrame:
+    """One row per request: its first code-200 attempt, typed, or what is known of its ``failures``.
+
+    Bodies are parsed before this shuffle, so it moves none that was accepted,
+    and of the typed columns only those that a query goes on to use.
+    """
+    ok = F.col("http_code") == 200
+    rows = typed_attempts(api_responses.where(ok))
+    if failures:
+        rows = rows.unionByName(api_responses.where(~ok).select(
+            "request_id", "attempt", "response_id", "http_code", "fetched_at", *ABOUT,
+            *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in CONTENT)))
+    order = F.when(ok, F.expr("attempt * 10000000000000000000BD + response_id"))  # one number sorts by both
+    one = rows.withColumn("nth", order).groupBy("request_id").agg(
+        *(F.when(F.min("nth").isNull(), F.max(c)).otherwise(F.min_by(c, "nth")).alias(c) for c in ABOUT), F.min("nth").alias("nth"), *(F.min_by(c, "nth").alias(c) for c in ["response_id", *CONTENT]),
+        F.array_sort(F.collect_set("attempt")).alias("attempts"), F.max(F.struct("attempt", "response_id", "http_code")).alias("last"),
+        F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"))
+    return one.select(
+        "request_id", *ABOUT, F.coalesce("outcome", F.lit("failed")).alias("outcome"), F.coalesce("parsed_rows", F.lit(0)).alias("parsed_rows"),
+        *CONTENT[2:], "nth", "response_id",
+        F.when(F.col("nth").isNull(), F.struct("attempts", "last", "first_fetched", "last_fetched")).alias("failures"))
 
-def user_cost_entries(ok: DataFrame) -> DataFrame:
-    """Per accepted user sample, its metrics plus one 'effective_total' entry
-    (position NULL), from a single parse: (server_id, cloud_user_id,
-    stat_time, metric, pos, amount).  Period totals aggregate this once."""
-    return _exploded(_user_stat_objects(ok).where(F.col("us").isNotNull()).select(*_entry_columns()))
 
+@dataclass
+class UserStats:
+    """Typed outputs of the hourly user statistics responses."""
 
-def landed_cost_entries(api_responses: DataFrame) -> DataFrame:
-    """The rows of ``user_cost_entries``, from all landed responses."""
-    return _exploded(_first_parsed(_attempts(api_responses).select(
-        "request_id", "attempt", "response_id", F.col("us").isNotNull().alias("parsed"), *_entry_columns())))
+    samples: DataFrame
+    metrics: DataFrame
+    vm_costs: DataFrame
+    rejected: DataFrame
+    costs: DataFrame  # metrics plus one 'effective_total' (position NULL) per sample, from a single read
 
 
-def _vm_costs(good: DataFrame) -> DataFrame:
-    us = F.col("us")
-    vms = F.try_variant_get(us["vm_stats"], "$", "array<map<string,variant>>")
-    vm_rows = good.select(
-        "request_id", "server_id", F.col("entity_id").alias("cloud_user_id"),
-        _num(us["stat_time"], "string").try_cast("timestamp").alias("stat_time"),
-        F.posexplode(vms).alias("pos", "vm"),
-    )
-    vm = F.col("vm")
-    return vm_rows.select(
-        "request_id", F.col("pos").cast("int").alias("pos"), "server_id", "cloud_user_id",
-        "stat_time",
-        _num(vm["virtual_machine_id"], "bigint").alias("vm_id"),
-        _num(vm["total_cost"]).alias("total_cost"),
-        _num(vm["total_cost_with_discount"]).alias("discounted_cost"),
-        _effective(vm).alias("effective_cost"),
-    )
+def _rejected(requests: DataFrame) -> DataFrame:
+    return requests.where("reason is not null").select("request_id", "kind", "reason")
 
 
-def _rejected_users(objs: DataFrame) -> DataFrame:
-    return objs.where(F.col("us").isNull()).select(
-        "request_id", F.lit("user_stat").alias("kind"),
-        F.when(F.try_parse_json("body").isNull(), F.lit("invalid_json"))
-        .otherwise(F.lit("no_user_stat_object"))
-        .alias("reason"),
-    )
+def user_stats(requests: DataFrame) -> UserStats:
+    """The samples, metrics and virtual machines of typed ``user_stat`` requests or attempts."""
+    users = requests.where("sample is not null")
+    user = ["server_id", F.col("entity_id").alias("cloud_user_id")]
+    at = F.col("sample.stat_time").alias("stat_time")
+    total = F.struct(F.lit("effective_total").alias("metric"), F.lit(None).cast("int").alias("pos"), F.col("sample.effective_cost").alias("amount"))
+    entries = F.concat(F.coalesce("metrics", F.array().cast(requests.schema["metrics"].dataType)), F.array(total))
+    return UserStats(
+        users.select("request_id", "server_id", "client_id", user[1], "sample.user_id", "sample.currency_code", at, "period_start",
+                     "sample.total_cost", "sample.discounted_cost", "sample.effective_cost"),
+        users.select("request_id", F.explode("metrics").alias("m"), *user, at).select(
+            "request_id", "m.metric", "m.pos", "m.amount", "server_id", "cloud_user_id", "stat_time"),
+        users.select("request_id", F.explode("vms").alias("v"), *user, at).select(
+            "request_id", "v.pos", "server_id", "cloud_user_id", "stat_time", "v.vm_id", "v.total_cost", "v.discounted_cost", "v.effective_cost"),
+        _rejected(requests),
+        users.select(*user, at, F.explode(entries).alias("e")).select(
+            "server_id", "cloud_user_id", "stat_time", "e.metric", "e.pos", "e.amount"))
 
 
 @dataclass
@@ -281,117 +231,56 @@ class ArrayPayload:
     accepted: DataFrame  # request_id, server_id, entity_id, period_start, period_end, n
 
 
-def _array_objects(ok: DataFrame, kind: str) -> DataFrame:
-    v = F.try_parse_json("body")
-    return ok.where(F.col("kind") == kind).select(
-        "request_id", "server_id", "entity_id", "period_start", "period_end",
-        F.try_variant_get(v, "$", "array<variant>").alias("arr"),
-        v.isNull().alias("invalid"),
-    )
-
-
-def _rejected(objs: DataFrame, kind: str) -> DataFrame:
-    return objs.where(F.col("arr").isNull()).select(
-        "request_id", F.lit(kind).alias("kind"),
-        F.when(F.col("invalid"), F.lit("invalid_json")).otherwise(F.lit("not_an_array")).alias("reason"),
-    )
-
-
-def _accepted(objs: DataFrame) -> DataFrame:
-    return objs.where(F.col("arr").isNotNull()).select(
-        "request_id", "server_id", "entity_id", "period_start", "period_end",
-        F.size("arr").alias("n"),
-    )
+def _array_payload(requests: DataFrame, entity: str, about: list, content: list) -> ArrayPayload:
+    listed = requests.where("entries is not null")
+    rows = listed.select("request_id", "server_id", F.col("entity_id").alias(entity), *about, F.explode("entries").alias("e"))
+    names = [c if isinstance(c, str) else "year" for c in about]
+    return ArrayPayload(rows.select("request_id", "e.pos", "server_id", entity, *names, *content), _rejected(requests), listed.select(
+        "request_id", "server_id", "entity_id", "period_start", "period_end", F.col("parsed_rows").alias("n")))
 
 
-def vdc_stats(ok: DataFrame) -> ArrayPayload:
-    """One row per cost sample of the successful daily ``vdc_stat`` responses."""
-    objs = _array_objects(ok, "vdc_stat")
-    rows = objs.where(F.col("arr").isNotNull()).select(
-        "request_id", "server_id", F.col("entity_id").alias("vdc_id"), "period_start",
-        "period_end", F.posexplode("arr").alias("pos", "e"),
-    ).select(
-        "request_id", F.col("pos").cast("int").alias("pos"), "server_id", "vdc_id",
-        "period_start", "period_end",
-        F.try_variant_get("e", "$.stat_time", "string").try_cast("timestamp").alias("stat_time"),
-        F.coalesce(F.try_variant_get("e", "$.cost", COST), F.lit(0).cast(COST)).alias("cost"),
-    )
-    return ArrayPayload(rows, _rejected(objs, "vdc_stat"), _accepted(objs))
+def vdc_stats(requests: DataFrame) -> ArrayPayload:
+    """One row per cost sample of typed daily ``vdc_stat`` requests or attempts."""
+    return _array_payload(requests, "vdc_id", ["period_start", "period_end"], ["e.stat_time", "e.cost"])
 
 
-def monthly_bills(ok: DataFrame) -> ArrayPayload:
-    """One row per month entry of the successful yearly ``monthly_bill`` responses."""
-    objs = _array_objects(ok, "monthly_bill")
-    key = "$.billing_company_statistics_monthly_stat"
-    rows = objs.where(F.col("arr").isNotNull()).select(
-        "request_id", "server_id", F.col("entity_id").alias("group_id"),
-        F.year("period_start").alias("year"), F.posexplode("arr").alias("pos", "e"),
-    ).select(
-        "request_id", F.col("pos").cast("int").alias("pos"), "server_id", "group_id",
-        F.col("year").cast("int").alias("year"),
-        F.try_variant_get("e", f"{key}.month", "int").alias("month"),
-        F.try_variant_get("e", f"{key}.cost", COST).alias("cost"),
-    )
-    return ArrayPayload(rows, _rejected(objs, "monthly_bill"), _accepted(objs))
+def monthly_bills(requests: DataFrame) -> ArrayPayload:
+    """One row per month entry of typed yearly ``monthly_bill`` requests or attempts."""
+    return _array_payload(requests, "group_id", [F.year("period_start").cast("int").alias("year")], ["e.month", "e.cost"])
 
 
 @dataclass
 class Ingest:
-    """Everything one batch ingest of landed responses produces."""
+    """Typed tables of provider responses, and one outcome per request.
+
+    ``outcomes`` holds 'failed' (no code 200), 'malformed' (kept body rejected
+    by its kind's parser) or 'parsed', and the number of typed rows.
+    """
 
-    ok: DataFrame
-    failed: DataFrame
     users: UserStats
     vdcs: ArrayPayload
     bills: ArrayPayload
-    outcomes: DataFrame
-    rejected: DataFrame
+    requests: DataFrame
 
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.requests.select("request_id", "kind", "outcome", "parsed_rows")
 
-def ingest(api_responses: DataFrame, ok: DataFrame | None = None) -> Ingest:
-    """Parse all landed responses into typed tables plus one outcome per request.
+    @property
+    def rejected(self) -> DataFrame:
+        return self.requests.where("reason is not null").select("request_id", "kind", "server_id", "entity_id", "period_start", "reason")
 
-    ``ok`` may be given as the already materialised successful responses.
 
-    ``outcomes`` holds 'failed' (no code 200), 'malformed' (kept body rejected
-    by its kind's parser) or 'parsed', and the number of typed rows written.
+def ingest(api_responses: DataFrame) -> Ingest:
+    """Parse all landed responses.
+
+    All attempts of a request share its kind, so each kind's tables only read
+    its own rows and only their successes.
     """
-    if ok is None:
-        ok = successful_responses(api_responses)
-        users = user_stats(successful_of_kind(api_responses, "user_stat"))
-        users.samples = landed_samples(api_responses)
-        vdcs = vdc_stats(successful_of_kind(api_responses, "vdc_stat"))
-        bills = monthly_bills(successful_of_kind(api_responses, "monthly_bill"))
-    else:
-        users, vdcs, bills = user_stats(ok), vdc_stats(ok), monthly_bills(ok)
-    failed = failed_requests(api_responses)
-    rejected = users.rejected.unionByName(vdcs.rejected).unionByName(bills.rejected)
-    parsed_ok = ok.select(
-        "request_id", "kind",
-        F.try_parse_json("body").alias("v"),
-    ).select(
-        "request_id", "kind",
-        F.when(
-            F.col("kind") == "user_stat",
-            F.when(F.try_variant_get("v", "$.user_stat", "map<string,variant>").isNotNull(), 1),
-        )
-        .when(
-            F.col("kind").isin("vdc_stat", "monthly_bill"),
-            F.when(F.try_variant_get("v", "$", "array<variant>").isNotNull(),
-                   F.size(F.try_variant_get("v", "$", "array<variant>"))),
-        )
-        .alias("n"),
-    )
-    from_ok = parsed_ok.select(
-        "request_id", "kind",
-        F.when(F.col("n").isNull(), F.lit("malformed")).otherwise(F.lit("parsed")).alias("outcome"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("parsed_rows"),
-    )
-    from_failed = failed.select(
-        "request_id", "kind", F.lit("failed").alias("outcome"), F.lit(0).alias("parsed_rows")
-    )
-    outcomes = from_ok.unionByName(from_failed)
-    return Ingest(ok, failed, users, vdcs, bills, outcomes, rejected)
+    def of(kind: str) -> DataFrame:
+        return typed_requests(api_responses.where(F.col("kind") == kind), failures=False)
+
+    return Ingest(user_stats(of("user_stat")), vdc_stats(of("vdc_stat")), monthly_bills(of("monthly_bill")), typed_requests(api_responses))
 
 
 # Reference SQL (DuckDB) for the response bookkeeping above.

@@ -4,11 +4,10 @@ prepaid job.
 * ``hourly_cost_stream`` is a native event-time aggregation: a one-hour
   watermark on ``stat_time`` and tumbling [h:10, h+1:10) windows in append
   mode, so each window is emitted exactly once, after it closes.
-* ``response_ingest_stream`` and ``prepaid_hourly_stream`` drive the batch
-  operators from ``foreachBatch``.  Each micro-batch lands its rows and
-  writes its outputs under its batch id with dynamic partition overwrite, so
-  a batch replayed after a failure replaces its own output and a restart from
-  the stream checkpoint writes nothing twice.
+* ``response_ingest_stream`` takes each micro-batch into the usage store, and
+  ``prepaid_hourly_stream`` drives the batch job from ``foreachBatch``.  Both
+  write under the batch id, so a batch replayed after a failure replaces its own
+  output and a restart from the stream checkpoint writes nothing twice.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from meterbill.session import state_root
 from meterbill.sources import responses
 from meterbill.sources.sinks import read_runs, write_run
 from meterbill.sources.tables import SCHEMAS, Tables
+from meterbill.sources.usage_store import UsageStore
 
 
 def response_stream(spark: SparkSession, folder: str, max_files: int | None = None,
@@ -68,7 +68,7 @@ def hourly_cost_windows(stream: DataFrame) -> DataFrame:
     the watermark counts each request once.
     """
     ok = stream.where((F.col("kind") == "user_stat") & (F.col("http_code") == 200))
-    s = responses.user_stats(ok).samples.where(F.col("stat_time").isNotNull())
+    s = responses.user_stats(responses.typed_attempts(ok)).samples.where(F.col("stat_time").isNotNull())
     s = s.withWatermark("stat_time", "1 hour").dropDuplicatesWithinWatermark(["request_id"])
     w = s.groupBy(F.window("stat_time", "1 hour", "1 hour", "10 minutes").alias("w"), "server_id", "cloud_user_id")
     return w.agg(F.sum("effective_cost").cast(COST_SUM).alias("cost"), F.count(F.lit(1)).alias("samples")).select(
@@ -96,46 +96,16 @@ def hourly_cost_stream(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- ingest: micro-batch runner ---------------------------------------------
 
-class IngestSink:
-    """foreachBatch target that lands rows and re-resolves touched requests."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rid = f"{batch_id:010d}"
-        write_run(batch, self.path("landed"), rid)
-        landed = spark.read.parquet(self.path("landed")).drop("run_id")
-        touched = batch.select("request_id").distinct()
-        rows = landed.join(touched, "request_id", "left_semi")
-        ing = responses.ingest(rows)
-        write_run(ing.outcomes, self.path("outcomes"), rid)
-        write_run(ing.users.samples, self.path("user_samples"), rid)
-        write_run(ing.users.metrics.select("request_id", "metric", "pos", "amount"), self.path("user_metrics"), rid)
-        write_run(ing.users.vm_costs, self.path("user_vm_costs"), rid)
-        write_run(ing.vdcs.rows, self.path("vdc_samples"), rid)
-        write_run(ing.bills.rows, self.path("monthly_bills"), rid)
-        write_run(ing.rejected, self.path("quarantine"), rid)
-
-    def latest(self, spark: SparkSession, name: str) -> DataFrame:
-        """A typed table as of now: each request's rows from the last batch
-        that touched it."""
-        out = spark.read.parquet(self.path("outcomes"))
-        last = out.groupBy("request_id").agg(F.max("run_id").alias("run_id"))
-        t = read_runs(spark, self.path(name))
-        if t is None:
-            return None
-        return t.join(last, ["request_id", "run_id"], "left_semi").drop("run_id")
-
-
 def start_response_ingest_stream(spark: SparkSession, path: str, folder: str,
                                  available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    sink = IngestSink(folder)
-    w = response_stream(spark, path, max_files).writeStream.foreachBatch(sink).option(
+    """Take each micro-batch into the usage store in ``folder``.
+
+    A batch reads only the days that it touches, and one that is repeated after
+    a failure stores nothing twice.
+    """
+    store = UsageStore(folder)
+    w = response_stream(spark, path, max_files).writeStream.foreachBatch(
+        lambda batch, batch_id: store.refresh(batch, f"{batch_id:010d}")).option(
         "checkpointLocation", f"{folder}/_checkpoint"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -145,8 +115,7 @@ def start_response_ingest_stream(spark: SparkSession, path: str, folder: str,
 def response_ingest_stream(spark: SparkSession, path: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     start_response_ingest_stream(spark, path, folder).awaitTermination()
-    out = IngestSink(folder).latest(spark, "outcomes")
-    return out.where(F.col("outcome").isin("parsed", "malformed"))
+    return UsageStore(folder).ingest(spark).outcomes.where(F.col("outcome").isin("parsed", "malformed"))
 
 
 # ---- prepaid: micro-batch runner --------------------------------------------
@@ -175,7 +144,7 @@ class PrepaidSink:
         prev, prev_vdc = marks.agg(F.max("max_stat_time"), F.max("vdc_until")).first() if marks is not None else (None, None)
         prev_cut = ops.cut_off(prev) if prev is not None else None
         prev_vdc_cut = min(prev_cut, prev_vdc) if prev_cut is not None and prev_vdc is not None else None
-        landed = spark.read.parquet(self.state.path("landed")).drop("run_id")
+        landed = read_runs(spark, self.state.path("landed")).drop("run_id")
         if prev_vdc_cut is not None:
             # Only requests whose period reaches past the previous cut-off can
             # hold samples of hours still to charge (daily VDC requests
@@ -234,6 +203,6 @@ def start_prepaid_stream(spark: SparkSession, path: str, folder: str, start: dat
 def prepaid_hourly_stream(spark: SparkSession, path: str) -> DataFrame:
     folder = work_folder(spark, "prepaid-stream")
     start_prepaid_stream(spark, path, folder, datetime(2024, 2, 1, 0, 0)).awaitTermination()
-    return spark.read.parquet(f"{folder}/ledger").select(
+    return read_runs(spark, f"{folder}/ledger").select(
         "server_id", "client_id", "cloud_user_id", "window_start", "window_end", "cost", "rate"
     )

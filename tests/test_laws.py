@@ -13,6 +13,7 @@ from meterbill.plans.context import Context
 from meterbill.plans.postpaid import InvoiceRun
 from meterbill.sources import responses
 from meterbill.sources.tables import Tables
+from meterbill.sources.sinks import read_runs
 from meterbill.streaming import streams
 
 
@@ -32,7 +33,7 @@ def test_second_invoice_run_posts_nothing(spark, sf001):
     assert jobs.postpaid_invoice_job(Context.at(spark, sf001), folder, "run-b").count() == 0
     again = jobs.postpaid_invoice_job(Context.at(spark, sf001), folder, "run-a")
     assert again.count() == first
-    keys = spark.read.parquet(f"{folder}/posted").groupBy("invoice_key").count()
+    keys = read_runs(spark, f"{folder}/posted").groupBy("invoice_key").count()
     assert keys.where(F.col("count") > 1).count() == 0
 
 
@@ -63,7 +64,7 @@ def test_split_prepaid_runs_equal_one_run(spark, sf001):
     assert _bag(closed, cols) == _bag(one, cols)
     # A stopped run is simply run again: nothing is charged twice.
     prepaid_jobs.run_prepaid_hour(Context.at(spark, sf001), state, last)
-    ledger = spark.read.parquet(state.path("ledger"))
+    ledger = read_runs(spark, state.path("ledger"))
     assert ledger.count() == ledger.select("server_id", "client_id", "cloud_user_id", "window_start").distinct().count()
 
 
@@ -88,14 +89,14 @@ def test_hourly_stream_equals_batch(spark, sf001):
 def test_prepaid_stream_equals_batch_and_restarts_cleanly(spark, sf001):
     folder = _folder(spark, "prepaid-stream")
     streams.start_prepaid_stream(spark, sf001, folder, datetime(2024, 2, 1)).awaitTermination()
-    ledger = spark.read.parquet(f"{folder}/ledger")
+    ledger = read_runs(spark, f"{folder}/ledger")
     ctx = Context.at(spark, sf001)
     latest = ctx.samples.agg(F.max("stat_time")).first()[0]
     batch = prepaid_jobs.PrepaidRun(ctx, latest, since=datetime(2024, 2, 1)).new_rows
     cols = ["server_id", "client_id", "cloud_user_id", "window_start", "cost", "rate"]
     assert _bag(ledger, cols) == _bag(batch, cols)
     streams.start_prepaid_stream(spark, sf001, folder, datetime(2024, 2, 1)).awaitTermination()
-    assert _bag(spark.read.parquet(f"{folder}/ledger"), cols) == _bag(batch, cols)
+    assert _bag(read_runs(spark, f"{folder}/ledger"), cols) == _bag(batch, cols)
 
 
 def test_ingest_stream_equals_batch(spark, sf001):
@@ -123,7 +124,7 @@ def test_prepaid_stream_over_two_landings(spark, sf001):
     folder = _folder(spark, "prepaid-two")
     streams.start_prepaid_stream(spark, sf001, folder, datetime(2024, 2, 1), max_files=1,
                                  landing=landing, pattern="*.parquet").awaitTermination()
-    ledger = spark.read.parquet(f"{folder}/ledger")
+    ledger = read_runs(spark, f"{folder}/ledger")
     keys = ["server_id", "client_id", "cloud_user_id", "window_start"]
     assert ledger.count() == ledger.select(*keys).distinct().count()
     assert ledger.select("run_id").distinct().count() == 2

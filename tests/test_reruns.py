@@ -7,12 +7,13 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterbill.functions.periods import zone_suffix
 from meterbill.operators import lifecycle
 from meterbill.operators import prepaid as ops
-from meterbill.plans import prepaid
+from meterbill.plans import jobs, prepaid
 from meterbill.plans.context import Context
 from meterbill.sources.sinks import read_runs, write_run
 from meterbill.sources.tables import SCHEMAS, Tables
@@ -42,6 +43,46 @@ def test_run_ids_stay_text(spark):
     assert read_runs(spark, path, exclude_run="2024-02-29 23:10").count() == 1
 
 
+def test_failed_rerun_keeps_the_earlier_result(spark):
+    path = _folder(spark, "sink")
+    write_run(spark.range(4), path, "a")
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_run(broken, path, "a")
+    assert read_runs(spark, path).count() == 4
+    assert write_run(spark.range(5), path, "a").count() == 5 and read_runs(spark, path).count() == 5
+
+
+def test_invoices_are_posted_once_after_a_failed_rerun(spark, sf001, monkeypatch):
+    folder, ctx = _folder(spark, "invoices"), Context.at(spark, sf001)
+    posted = jobs.postpaid_invoice_job(ctx, folder, "first").count()
+
+    def fail(*args):
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(jobs.invoices, "post_invoices", fail)
+    with pytest.raises(RuntimeError):
+        jobs.postpaid_invoice_job(ctx, folder, "first")
+    monkeypatch.undo()
+    assert posted > 0 and jobs.postpaid_invoice_job(ctx, folder, "second").count() == 0
+
+
+def test_running_earlier_hours_again_changes_nothing(spark, sf001):
+    ctx, state = Context.at(spark, sf001), prepaid.PrepaidState(_folder(spark, "prepaid"))
+    hours = [datetime(2024, 2, 1, h, 10) for h in (4, 6, 9)]
+    for as_of in hours:
+        assert prepaid.run_prepaid_hour(ctx, state, as_of).count() > 0
+
+    def stored():
+        return [sorted(map(str, read_runs(spark, state.path(t)).collect())) for t in ("ledger", "debits", "actions", "checkpoints")]
+
+    before = stored()
+    for as_of in hours:
+        prepaid.run_prepaid_hour(ctx, state, as_of)
+        assert stored() == before
+    assert prepaid.run_prepaid_hour(ctx, state, datetime(2024, 2, 1, 10, 10)).count() > 0
+
+
 def test_next_run_debits_what_a_stopped_run_recorded(spark, sf001):
     state = prepaid.PrepaidState(_folder(spark, "prepaid"))
     ctx = Context.at(spark, sf001)
@@ -50,7 +91,7 @@ def test_next_run_debits_what_a_stopped_run_recorded(spark, sf001):
     stopped = write_run(prepaid.PrepaidRun(ctx, first, "stopped").new_rows, state.path("ledger"), "stopped")
     assert stopped.count() > 0
     prepaid.run_prepaid_hour(ctx, state, last)
-    ledger, debits = (spark.read.parquet(state.path(t)) for t in ("ledger", "debits"))
+    ledger, debits = (read_runs(spark, state.path(t)) for t in ("ledger", "debits"))
     assert sorted(map(tuple, ledger.select(*KEYS).collect())) == sorted(map(tuple, debits.select(*KEYS).collect()))
     one = prepaid.PrepaidRun(Context.at(spark, sf001), last).debits()
     columns = [*KEYS, "debit", "balance_after"]
@@ -124,7 +165,7 @@ def test_prepaid_stream_with_daily_vdc_landings_equals_batch(spark, sf001):
     ctx = Context.at(spark, sf001)
     latest = ctx.samples.agg(F.max("stat_time")).first()[0]
     batch = prepaid.PrepaidRun(ctx, latest, since=datetime(2024, 2, 1)).new_rows
-    ledger = spark.read.parquet(f"{folder}/ledger")
+    ledger = read_runs(spark, f"{folder}/ledger")
     columns = [*KEYS, "cost"]
     assert ledger.select("run_id").distinct().count() == 3
     assert sorted(map(tuple, ledger.select(*columns).collect())) == sorted(map(tuple, batch.select(*columns).collect()))

@@ -64,7 +64,7 @@ def test_effective_cost_rules(spark):
         '{"user_stat":{"stat_time":"2024-01-15T10:10:00Z","total_cost":1',
         '{"error":"denied"}',
     ]
-    u = responses.user_stats(_responses(spark, bodies))
+    u = responses.user_stats(responses.typed_attempts(_responses(spark, bodies)))
     got = {r.request_id: r.effective_cost for r in u.samples.collect()}
     assert got == {1: Decimal(90), 2: Decimal(100), 3: Decimal(0), 4: Decimal(0), 5: Decimal("1.123456789012")}
     assert sorted(r.request_id for r in u.rejected.collect()) == [6, 7]
@@ -75,7 +75,7 @@ def test_metric_order_and_user_stat_example(spark):
             ' "vm_cost": 80, "backup_cost": 0, "template_cost": 20, "user_resources_cost": 20,'
             ' "total_cost": 100, "total_cost_with_discount": 90,'
             ' "vm_stats": [{"virtual_machine_id": 71, "total_cost": 80, "total_cost_with_discount": 70}]}}')
-    u = responses.user_stats(_responses(spark, [body]))
+    u = responses.user_stats(responses.typed_attempts(_responses(spark, [body])))
     m = [(r.metric, r.pos) for r in u.metrics.orderBy("pos").collect()]
     assert m == [("vm_cost", 0), ("backup_cost", 1), ("template_cost", 2), ("user_resources_cost", 3),
                  ("total_cost", 4), ("total_cost_with_discount", 5)]
@@ -84,8 +84,8 @@ def test_metric_order_and_user_stat_example(spark):
 
 
 def test_array_payloads(spark):
-    vdc = responses.vdc_stats(_responses(spark, ['[]', '[{"cost": 1.25}, {"stat_time": "2024-01-15T10:30:00Z"}]',
-                                                  '{"a": 1}'], "vdc_stat"))
+    vdc = responses.vdc_stats(responses.typed_attempts(_responses(
+        spark, ['[]', '[{"cost": 1.25}, {"stat_time": "2024-01-15T10:30:00Z"}]', '{"a": 1}'], "vdc_stat")))
     assert sorted((r.request_id, r.pos, r.cost) for r in vdc.rows.collect()) == [
         (2, 0, Decimal("1.25")), (2, 1, Decimal(0))]
     assert [r.request_id for r in vdc.rejected.collect()] == [3]
