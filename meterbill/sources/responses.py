@@ -181,7 +181,8 @@ def typed_requests(api_responses: DataFrame, failures: bool = True) -> DataFrame
             *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in CONTENT)))
     order = F.when(ok, F.expr("attempt * 10000000000000000000BD + response_id"))  # one number sorts by both
     one = rows.withColumn("nth", order).groupBy("request_id").agg(
-        *(F.when(F.min("nth").isNull(), F.max(c)).otherwise(F.min_by(c, "nth")).alias(c) for c in ABOUT), F.min("nth").alias("nth"), *(F.min_by(c, "nth").alias(c) for c in ["response_id", *CONTENT]),
+        *(F.max(c).alias(c) for c in ABOUT if c != "client_id"), F.min("nth").alias("nth"),
+        F.when(F.min("nth").isNull(), F.max("client_id")).otherwise(F.min_by("client_id", "nth")).alias("client_id"), *(F.min_by(c, "nth").alias(c) for c in ["response_id", *CONTENT]),
         F.array_sort(F.collect_set("attempt")).alias("attempts"), F.max(F.struct("attempt", "response_id", "http_code")).alias("last"),
         F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"))
     return one.select(
@@ -275,12 +276,18 @@ def ingest(api_responses: DataFrame) -> Ingest:
     """Parse all landed responses.
 
     All attempts of a request share its kind, so each kind's tables only read
-    its own rows and only their successes.
+    its own rows and only their successes.  Samples and their costs are typed
+    before the first success of a request is chosen.  Lists are typed after it:
+    spelled out, they are larger than the bodies they come from.
     """
     def of(kind: str) -> DataFrame:
-        return typed_requests(api_responses.where(F.col("kind") == kind), failures=False)
+        ok = successful_responses(api_responses.where(F.col("kind") == kind))
+        return typed_attempts(ok.withColumn("http_code", F.lit(200)))
 
-    return Ingest(user_stats(of("user_stat")), vdc_stats(of("vdc_stat")), monthly_bills(of("monthly_bill")), typed_requests(api_responses))
+    users = user_stats(of("user_stat"))
+    single = user_stats(typed_requests(api_responses.where(F.col("kind") == "user_stat"), failures=False))
+    users.samples, users.costs = single.samples, single.costs
+    return Ingest(users, vdc_stats(of("vdc_stat")), monthly_bills(of("monthly_bill")), typed_requests(api_responses))
 
 
 # Reference SQL (DuckDB) for the response bookkeeping above.
