@@ -126,7 +126,8 @@ def judge(documents: DataFrame) -> DataFrame:
     measured = stored(measure(documents).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))),
         "quality-measures")
-    limits = thresholds(measured).withColumnsRenamed({"lang": "__lang", "source": "__source"})
+    # One row per language and source: written, its size is known, and a small one is broadcast instead of shuffling the texts.
+    limits = stored(thresholds(measured), "quality-limits").withColumnsRenamed({"lang": "__lang", "source": "__source"})
     within = F.lit(True)
     for name, rate in _rates().items():
         within = within & rate.between(F.col(f"{name}_low"), F.col(f"{name}_high"))
