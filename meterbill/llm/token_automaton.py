@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 
 from meterbill.llm.arrow_columns import list_blocks, with_column, with_columns
 
-CACHE_BYTES = 48 << 20  # for the texts' runs and, again, for their words
-MOST_ARCS = 500_000
+CACHE_BYTES = 24 << 20  # for the texts' runs and, again, for their words
+MOST_ARCS = 200_000
 _ENTRY_BYTES = 250  # what a cache holds for an entry besides its text
 _END = "\0"
 _SPLIT_BY_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"  # str.split() splits here, the vocabulary's pattern does not
