@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterbill.operators import accounts as acc
 from meterbill.operators import dunning, invoices, lifecycle
+from meterbill.operators.link_log import replay_link_changes
 from meterbill.plans.context import COLLECTIONS_AS_OF, INVOICE_AS_OF, PAID_FROM, PAID_UNTIL, Context
 from meterbill.plans.postpaid import InvoiceRun
 from meterbill.sources.sinks import read_runs, write_run
@@ -97,3 +98,12 @@ def teardown_job(ctx: Context, folder: str, run_id: str, actions: DataFrame) ->
     deleted = steps.where(F.col("kind") == "link").select(F.col("resource_id").alias("link_id"))
     write_run(t.links.join(deleted, "link_id", "left_anti"), f"{folder}/links", run_id)
     return steps
+
+
+def link_change_job(links: DataFrame, changes: DataFrame, folder: str, run_id: str) -> DataFrame:
+    """Apply a log of link changes: outcomes, rejected changes and the links left afterwards."""
+    done = write_run(replay_link_changes(links, changes), f"{folder}/outcomes", run_id)
+    write_run(done.where("outcome = 'rejected'"), f"{folder}/rejected", run_id)
+    users = done.where("not (change <=> 'delete')").select("link_id", "cloud_user_id")
+    write_run(links.drop("cloud_user_id").join(users, "link_id").select(links.columns), f"{folder}/links", run_id)
+    return done
