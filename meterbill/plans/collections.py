@@ -12,6 +12,7 @@ from meterbill.operators import conform, dunning
 from meterbill.operators.replay import dunning_history
 from meterbill.plans.context import COLLECTIONS_AS_OF, PAID_FROM, PAID_UNTIL, Context
 from meterbill.plans.postpaid import InvoiceRun
+from meterbill.session import job_folder
 from meterbill.sources.tables import Tables
 
 REPLAY_FIRST, REPLAY_LAST = date(2023, 7, 1), date(2024, 3, 1)
@@ -69,8 +70,11 @@ def expired_trials(spark: SparkSession, path: str, as_of: datetime = COLLECTIONS
     return dunning.expired_trials(t.links, t.services, t.products, as_of)
 
 
-def daily_collections(spark: SparkSession, path: str) -> DataFrame:
-    return collections(Tables(spark, path))
+def daily_collections(spark: SparkSession, path: str, run_id: str = "daily-2024-03-01") -> DataFrame:
+    """The daily dunning run; its actions and their counts go to a new folder under the shared checkpoint folder."""
+    from meterbill.plans.jobs import daily_collections_job
+
+    return daily_collections_job(Context.at(spark, path), job_folder(spark, "collections"), run_id)
 
 
 def services_after_collections(spark: SparkSession, path: str) -> DataFrame:

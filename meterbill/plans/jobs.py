@@ -107,3 +107,20 @@ def link_change_job(links: DataFrame, changes: DataFrame, folder: str, run_id: s
     users = done.where("not (change <=> 'delete')").select("link_id", "cloud_user_id")
     write_run(links.drop("cloud_user_id").join(users, "link_id").select(links.columns), f"{folder}/links", run_id)
     return done
+
+
+def provisioning_job(plan: DataFrame, folder: str, run_id: str) -> DataFrame:
+    """Keep a provisioning plan, the links to create once the provider has made the accounts, and refused requests."""
+    plan = write_run(plan, f"{folder}/plan", run_id)
+    write_run(plan.where("status = 'planned'").select("service_id", "client_id", "server_id", "login"), f"{folder}/links_to_create", run_id)
+    write_run(plan.where("status = 'rejected'").select("service_id", "client_id", "server_id", "reason"), f"{folder}/rejected", run_id)
+    return plan
+
+
+def link_cleanup_job(links: DataFrame, services: DataFrame, folder: str, run_id: str) -> DataFrame:
+    """Keep a cleanup plan, the links that remain after it, and the deleted ones with their reason."""
+    plan = write_run(lifecycle.link_cleanup_plan(links, services), f"{folder}/plan", run_id)
+    deleted = plan.where("action = 'delete'").select("link_id", "reason")
+    write_run(links.join(deleted, "link_id", "left_anti").select(links.columns), f"{folder}/links", run_id)
+    write_run(links.join(deleted, "link_id"), f"{folder}/deleted", run_id)
+    return plan

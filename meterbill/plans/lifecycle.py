@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterbill.operators import dunning, lifecycle
 from meterbill.plans.collections import collections, matches, unsuspensions
 from meterbill.plans.context import COLLECTIONS_AS_OF
+from meterbill.session import job_folder
 from meterbill.sources.tables import Tables
 
 
@@ -61,7 +62,6 @@ def account_teardown_run(spark: SparkSession, path: str, run_id: str = "daily-20
     remaining links go to a new folder under the shared checkpoint folder."""
     from meterbill.plans.context import Context
     from meterbill.plans.jobs import teardown_job
-    from meterbill.session import job_folder
 
     t = Tables(spark, path)
     return teardown_job(Context(t), job_folder(spark, "teardown"), run_id, day_actions(t))
@@ -75,21 +75,30 @@ def server_catalog(spark: SparkSession, path: str) -> DataFrame:
     return lifecycle.server_catalog(Tables(spark, path).module_cache)
 
 
-def account_provisioning_plan(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+def provisioning(t: Tables) -> DataFrame:
     return lifecycle.provisioning_plan(
         t.services, t.products, t.host_clients, t.servers, lifecycle.product_server_settings(t.products)
     )
 
 
+def account_provisioning_plan(spark: SparkSession, path: str, run_id: str = "provisioning") -> DataFrame:
+    """Accounts to create; the plan, its links and refusals go to a new folder under the shared checkpoint folder."""
+    from meterbill.plans.jobs import provisioning_job
+
+    return provisioning_job(provisioning(Tables(spark, path)), job_folder(spark, "provisioning"), run_id)
+
+
 def link_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return lifecycle.link_integrity_audit(t.links, t.services, t.cloud_objects)
 
 
-def link_cleanup_plan(spark: SparkSession, path: str) -> DataFrame:
+def link_cleanup_plan(spark: SparkSession, path: str, run_id: str = "cleanup") -> DataFrame:
+    """Links to delete or keep; the remaining and the deleted ones go to a new folder under the shared checkpoint folder."""
+    from meterbill.plans.jobs import link_cleanup_job
+
     t = Tables(spark, path)
-    return lifecycle.link_cleanup_plan(t.links, t.services)
+    return link_cleanup_job(t.links, t.services, job_folder(spark, "link-cleanup"), run_id)
 
 
 def links_after_cleanup(spark: SparkSession, path: str) -> DataFrame:

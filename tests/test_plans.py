@@ -4,12 +4,22 @@ nested-loop joins; filters and column lists reach the Parquet scans."""
 import pytest
 
 from meterbill.plans import collections, lifecycle, postpaid, prepaid, reports
+from meterbill.sources.tables import Tables
+
+
+def collections_before_writing(spark, path):
+    return collections.collections(Tables(spark, path))
+
+
+def provisioning_before_writing(spark, path):
+    return lifecycle.provisioning(Tables(spark, path))
+
 
 QUERIES = [
     postpaid.billable_accounts, postpaid.invoice_terms, postpaid.invoice_drafts, postpaid.explicit_period_invoices,
-    postpaid.user_period_costs, postpaid.org_monthly_costs, postpaid.response_ingest,
-    collections.daily_collections, collections.payment_settlements, collections.overdue_services_overview,
-    lifecycle.teardown_steps, lifecycle.account_provisioning_plan, lifecycle.server_catalog,
+    prepaid.refetch_plan, postpaid.user_period_costs, postpaid.org_monthly_costs, postpaid.response_ingest,
+    collections_before_writing, collections.payment_settlements, collections.overdue_services_overview,
+    lifecycle.teardown_steps, provisioning_before_writing, lifecycle.server_catalog,
     lifecycle.notifications, lifecycle.orphaned_provider_objects, prepaid.credit_runway, reports.invoice_reconciliation,
     prepaid.hourly_costs, prepaid.credit_debits, prepaid.advance_checkpoints, prepaid.collection_gaps_hourly,
     reports.vm_usage_report, reports.pool_usage_report, reports.client_monthly_spend, reports.unbilled_usage,
