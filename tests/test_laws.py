@@ -12,7 +12,7 @@ from meterbill.plans import prepaid as prepaid_jobs
 from meterbill.plans.context import Context
 from meterbill.plans.postpaid import InvoiceRun
 from meterbill.sources import responses
-from meterbill.sources.tables import Tables
+from meterbill.sources.tables import SCHEMAS, Tables
 from meterbill.sources.sinks import read_runs
 from meterbill.streaming import streams
 
@@ -106,6 +106,15 @@ def test_ingest_stream_equals_batch(spark, sf001):
     assert _bag(out, cols) == _bag(batch, cols)
 
 
+def test_streams_read_a_table_of_several_files(spark, sf001, tmp_path):
+    tables = Tables(spark, sf001)
+    for name in SCHEMAS:
+        getattr(tables, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream in (streams.hourly_cost_stream, streams.prepaid_hourly_stream, streams.response_ingest_stream):
+        one, several = stream(spark, sf001), stream(spark, str(tmp_path))
+        assert one.count() > 0 and _bag(one, one.columns) == _bag(several, one.columns)
+
+
 def test_dry_run_writes_nothing(spark, sf001):
     d = invoices.invoice_dry_run(InvoiceRun(Context.at(spark, sf001)).drafts)
     assert set(d.columns) == {"link_id", "service_id", "client_id", "description", "total", "tax_rate"}
@@ -134,8 +143,6 @@ def test_prepaid_stream_over_two_landings(spark, sf001):
     latest = ctx.samples.agg(F.max("stat_time")).first()[0]
     batch = prepaid_jobs.PrepaidRun(ctx, latest, since=datetime(2024, 2, 1)).new_rows
     from meterbill.functions.columns import hour10_start
-    from meterbill.sources.sinks import read_runs
-
     from meterbill.operators.costs import vdcs
 
     hour_keys = ["server_id", "cloud_user_id", "window_start"]
