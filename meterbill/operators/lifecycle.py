@@ -5,7 +5,7 @@ each returns what must happen as rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.functions.columns import empty_to_null, status_is
@@ -72,6 +72,8 @@ def notifications(commands: DataFrame, services: DataFrame, host_clients: DataFr
 # The kind of an object's parent; a user's group is the top.
 PARENT_KIND = {"user": "group", "organization": "group", "vm": "user", "vdc": "organization", "catalog": "organization",
                "network": "vdc", "gateway": "vdc", "media": "catalog", "template": "catalog"}
+DELETED_WITH_PARENT = ["network", "gateway", "media", "template", "catalog", "user", "vdc"]
+TEARDOWN_STEP = {kind: n for n, kind in enumerate([*DELETED_WITH_PARENT, "link", "organization", "group"], 1)}
 DEEPEST = 3  # steps from a network or template up to its group
 
 
@@ -163,53 +165,34 @@ def teardown_validation(
 def teardown_steps(validation: DataFrame, cloud_objects: DataFrame) -> DataFrame:
     """Ordered deletion plan per validated termination, leaves first.
 
-    Each level is one equi-join on (server, parent); nothing walks a tree
-    per record.
+    Two equi-joins on the parent find what hangs below an organization and its
+    group, all kinds at once; nothing walks a tree per record.
     """
-    ok = validation.where(F.col("verdict") == "ok")
-    objs = distinct_objects(cloud_objects)
-
-    def children(kind: str) -> DataFrame:
-        return objects_of(objs, kind).select(
-            "server_id", F.col("parent_id").alias("parent"), F.col("object_id").alias("resource_id")
-        )
-
-    def step(df: DataFrame, n: int, kind: str, rid: str = "resource_id") -> DataFrame:
-        return df.select("service_id", F.lit(n).alias("step"), F.lit(kind).alias("kind"),
-                         F.col(rid).cast("bigint").alias("resource_id"))
-
-    single = ok.where(F.col("single"))
-    multi = ok.where(~F.col("single"))
-    with_org = multi.where(F.col("org_id").isNotNull()).select("service_id", "server_id", "org_id", "group_id", "api")
-    vdc = with_org.join(children("vdc").withColumnRenamed("parent", "org_id"), ["server_id", "org_id"])
-    vdc = vdc.withColumnRenamed("resource_id", "vdc_id")
-    cat = with_org.join(children("catalog").withColumnRenamed("parent", "org_id"), ["server_id", "org_id"])
-    cat = cat.withColumnRenamed("resource_id", "catalog_id")
-
-    def under(parents: DataFrame, pcol: str, kind: str) -> DataFrame:
-        return parents.join(children(kind).withColumnRenamed("parent", pcol), ["server_id", pcol])
-
-    users = multi.select("service_id", "server_id", "group_id").join(
-        children("user").withColumnRenamed("parent", "group_id"), ["server_id", "group_id"]
-    )
-    parts = [
-        step(under(vdc, "vdc_id", "network"), 1, "network"),
-        step(under(vdc, "vdc_id", "gateway"), 2, "gateway"),
-        step(under(cat, "catalog_id", "media"), 3, "media"),
-        step(under(cat, "catalog_id", "template"), 4, "template"),
-        step(cat, 5, "catalog", "catalog_id"),
-        step(users, 6, "user"),
-        step(vdc, 7, "vdc", "vdc_id"),
-        step(multi.where(F.col("link_id").isNotNull()), 8, "link", "link_id"),
-        step(with_org.where(F.col("api") > NEWER_API), 9, "organization", "org_id"),
-        step(multi.where(F.col("group_id").isNotNull()), 10, "group", "group_id"),
-        step(single, 6, "user", "cloud_user_id"),
-        step(single.where(F.col("link_id").isNotNull()), 8, "link", "link_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parent_kind = F.create_map(*(F.lit(x) for pair in PARENT_KIND.items() for x in pair))[F.col("kind")]
+    below = distinct_objects(cloud_objects).where(F.col("kind").isin(*DELETED_WITH_PARENT)).select(
+        "server_id", F.col("kind").alias("next_kind"), F.col("object_id").alias("next_id"),
+        parent_kind.alias("kind"), F.col("parent_id").alias("resource_id"))
+
+    def own(kind: str, rid: str, planned: Column, deleted: Column = F.lit(True)) -> Column:
+        return F.struct(planned.alias("planned"), F.coalesce(deleted, F.lit(False)).alias("deleted"),
+                        F.lit(kind).alias("kind"), F.col(rid).cast("bigint").alias("resource_id"))
+
+    single = F.col("single")
+    tops = validation.where(F.col("verdict") == "ok").select("service_id", "server_id", F.explode(F.array(
+        own("user", "cloud_user_id", single),
+        own("link", "link_id", F.col("link_id").isNotNull()),
+        own("organization", "org_id", ~single & F.col("org_id").isNotNull(), F.col("api") > NEWER_API),
+        own("group", "group_id", ~single & F.col("group_id").isNotNull()))).alias("r")).where("r.planned").select(
+        "service_id", "server_id", "r.deleted", "r.kind", "r.resource_id")
+
+    def under(parents: DataFrame) -> DataFrame:
+        return parents.join(below, ["server_id", "kind", "resource_id"]).select(
+            "service_id", "server_id", F.col("next_kind").alias("kind"), F.col("next_id").cast("bigint").alias("resource_id"))
+
+    children = under(tops)
+    rows = tops.where("deleted").drop("deleted").unionByName(children).unionByName(under(children))
+    step = F.create_map(*(F.lit(x) for pair in TEARDOWN_STEP.items() for x in pair))[F.col("kind")]
+    return rows.select("service_id", step.alias("step"), "kind", "resource_id").distinct()
 
 
 def product_server_settings(products: DataFrame) -> DataFrame:

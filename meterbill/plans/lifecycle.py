@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterbill.operators import dunning, lifecycle
 from meterbill.plans.collections import collections, matches, unsuspensions
 from meterbill.plans.context import COLLECTIONS_AS_OF
-from meterbill.session import job_folder
+from meterbill.session import job_folder, shared
 from meterbill.sources.tables import Tables
 
 
@@ -54,7 +54,7 @@ def teardown_validation(spark: SparkSession, path: str) -> DataFrame:
 
 def teardown_steps(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return lifecycle.teardown_steps(validation(t, commands(t)), t.cloud_objects)
+    return lifecycle.teardown_steps(shared(validation(t, commands(t))), t.cloud_objects)
 
 
 def account_teardown_run(spark: SparkSession, path: str, run_id: str = "daily-2024-03-01") -> DataFrame:

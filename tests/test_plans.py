@@ -56,3 +56,7 @@ def test_usage_queries_read_only_their_period_and_shuffle_no_bodies(spark, sf01,
     assert "GreaterThanOrEqual(period_end," in plan and "LessThanOrEqual(period_start," in plan
     samples = _plan(postpaid.period_usage_samples(spark, sf01))
     assert "body#" not in samples.split("Exchange hashpartitioning(request_id")[0]
+
+
+def test_teardown_steps_sorts_for_few_joins_at_once(spark, sf01):
+    assert _plan(lifecycle.teardown_steps(spark, sf01)).count("Join") <= 4
