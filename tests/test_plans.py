@@ -58,5 +58,10 @@ def test_usage_queries_read_only_their_period_and_shuffle_no_bodies(spark, sf01,
     assert "body#" not in samples.split("Exchange hashpartitioning(request_id")[0]
 
 
+def test_each_body_and_metric_list_is_read_once(spark, sf01):
+    plan = _plan(postpaid.user_stat_metrics(spark, sf01))
+    assert plan.count("parseJson") == 1 and plan.count("jsonObjectKeys") == 1
+
+
 def test_teardown_steps_sorts_for_few_joins_at_once(spark, sf01):
     assert _plan(lifecycle.teardown_steps(spark, sf01)).count("Join") <= 4
