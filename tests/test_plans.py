@@ -4,6 +4,7 @@ nested-loop joins; filters and column lists reach the Parquet scans."""
 import pytest
 
 from meterbill.plans import collections, lifecycle, postpaid, prepaid, reports
+from meterbill.plans.context import Context
 from meterbill.sources.tables import Tables
 
 
@@ -63,5 +64,10 @@ def test_each_body_and_metric_list_is_read_once(spark, sf01):
     assert plan.count("parseJson") == 1 and plan.count("jsonObjectKeys") == 1
 
 
+def test_typed_rows_are_not_sorted_before_their_shuffle(spark, sf01):
+    before = _plan(Context.at(spark, sf01).users.costs).split("Exchange hashpartitioning(request_id")[1]
+    assert "Sort" not in before
+
+
 def test_teardown_steps_sorts_for_few_joins_at_once(spark, sf01):
     assert _plan(lifecycle.teardown_steps(spark, sf01)).count("Join") <= 4
