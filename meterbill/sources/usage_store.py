@@ -25,21 +25,44 @@ from meterbill.sources.sinks import has_run, read_runs, write_run
 from meterbill.sources.tables import SCHEMAS
 
 
-def _with_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Delivered requests as the store has to hold them, each with its ``old`` row.
+PARTS = 4  # tasks that share a busy day
+
+
+def _altered(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delivered requests as the store has to hold them, where that differs from what it
+    holds, each with its ``old`` outcome.
 
     The success with the lowest attempt stays; failures add up until there is one.
+    All attempts of a request share its kind and period, so one shuffle by day brings
+    bodies, failures and what is known of stored requests together, and leaves the rows
+    where their day is written.
     """
-    old = stored.select("request_id", F.struct(*(c for c in stored.columns if c != "request_id")).alias("old"))
-    keeps_old = F.col("old.nth").isNotNull() & (F.col("nth").isNull() | (F.col("old.nth") <= F.col("nth")))
-    a, b = F.col("old.failures"), F.col("failures")
-    failures = F.when(a.isNull() | b.isNull(), b).otherwise(F.struct(
-        F.array_sort(F.array_union(a["attempts"], b["attempts"])).alias("attempts"), F.greatest(a["last"], b["last"]).alias("last"),
-        F.least(a["first_fetched"], b["first_fetched"]).alias("first_fetched"),
-        F.greatest(a["last_fetched"], b["last_fetched"]).alias("last_fetched")))
-    together = {"failures": failures} | {c: F.when(b.isNotNull(), F.greatest(f"old.{c}", c)).otherwise(F.col(c)) for c in responses.ABOUT}
-    return new.join(old, "request_id", "left").select("request_id", "old", *(
-        F.when(keeps_old, F.col(f"old.{c}")).otherwise(together.get(c, F.col(c))).alias(c) for c in new.columns if c != "request_id"))
+    about, day = responses.ABOUT, F.to_date("period_start").alias("day")
+    attempts = delivery.select(
+        "request_id", *about, day, "response_id", "attempt", "http_code", "fetched_at", responses.attempt_order().alias("nth"),
+        F.when(F.col("http_code") == 200, F.col("body")).alias("body"))
+    known = stored.select("request_id", *about, "day", F.struct("nth", "response_id", "outcome", "parsed_rows", "failures").alias("old"))
+    key = ["kind", "day", "part", "request_id"]
+    one = attempts.unionByName(known, allowMissingColumns=True).withColumn("part", F.pmod(F.hash("request_id"), F.lit(PARTS))).repartition(
+        *key[:3]).groupBy(*key).agg(
+        *(F.max(c).alias(c) for c in about if c not in ("kind", "client_id")), F.min("nth").alias("nth"),
+        F.when(F.min("nth").isNull(), F.max("client_id")).otherwise(F.min_by("client_id", "nth")).alias("client_id"),
+        *(F.min_by(c, "nth").alias(c) for c in ("response_id", "attempt", "http_code", "fetched_at", "body")),
+        F.first("old", ignorenulls=True).alias("old"), F.array_sort(F.collect_set("attempt")).alias("attempts"),
+        F.max(F.struct("attempt", "response_id", "http_code")).alias("last"),
+        F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"))
+    a, failed = F.col("old.failures"), F.col("nth").isNull()
+    failures = F.when(failed, F.struct(
+        F.array_sort(F.array_union(F.coalesce(a["attempts"], F.array().cast("array<int>")), "attempts")).alias("attempts"),
+        F.greatest(a["last"], "last").alias("last"), F.least(a["first_fetched"], "first_fetched").alias("first_fetched"),
+        F.greatest(a["last_fetched"], "last_fetched").alias("last_fetched")))
+    keeps_old = F.col("old.nth").isNotNull() & (failed | (F.col("old.nth") <= F.col("nth")))
+    other = ~F.col("old.response_id").eqNullSafe(F.col("response_id")) | ~a.eqNullSafe(F.col("failures"))
+    altered = one.where(F.size("attempts") > 0).withColumn("failures", failures).where(
+        F.col("old").isNull() | (~F.coalesce(keeps_old, F.lit(False)) & other))
+    typed = responses.typed_attempts(altered, "day", "nth", "failures", "old")
+    return typed.withColumns({
+        "outcome": F.when(failed, "failed").otherwise(F.col("outcome")), "reason": F.when(~failed, F.col("reason"))})
 
 
 @dataclass
@@ -81,22 +104,22 @@ class UsageStore:
         number = 1 + ((listed.agg(F.max("number")).first()[0] if listed is not None else None) or 0)
 
         folder = f"{self.root}/days/{uuid.uuid4().hex}"
-        new = responses.typed_requests(delivery).withColumn("day", F.to_date("period_start"))
-        new.write.parquet(f"{folder}/delivered")
-        new = spark.read.schema(new.schema).parquet(f"{folder}/delivered")
-        _with_stored(new, self._of_days(spark, new)).write.parquet(f"{folder}/merged")
-        merged = spark.read.parquet(f"{folder}/merged")
-        other = ~F.col("old.response_id").eqNullSafe(F.col("response_id")) | ~F.col("old.failures").eqNullSafe(F.col("failures"))
-        altered = merged.where(F.col("old").isNull() | other).drop("old")
-        rows = altered.unionByName(self._of_days(spark, altered).join(altered.select("request_id"), "request_id", "left_anti"))
-        rows.withColumns({"of_kind": F.col("kind"), "of_day": F.col("day")}).repartition("of_kind", "of_day").write.partitionBy(
-            "of_kind", "of_day").parquet(f"{folder}/rows")
-        written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-        changed = merged.where(F.col("old").isNull() | ~F.col("old.response_id").eqNullSafe(F.col("response_id")))
+        days = {"of_kind": F.col("kind"), "of_day": F.col("day")}
+        requests = self._read(spark, None).schema
+        delivered = delivery.select("kind", F.to_date("period_start").alias("day"))
+        new = _altered(delivery, self._of_days(spark, delivered)).select(*requests.names, "old")
+        new.withColumns(days).write.partitionBy(*days).parquet(f"{folder}/rows")
+        altered = spark.read.schema(new.schema).parquet(f"{folder}/rows")
+        # What else is stored for these days moves from folder to folder, without a shuffle unless very much was replaced.
+        replaced = altered.where("old is not null").select("request_id")
+        self._of_days(spark, altered).join(replaced, "request_id", "left_anti").withColumns(days).write.mode("append").partitionBy(
+            *days).parquet(f"{folder}/rows")
+
+        changed = altered.where(F.col("old").isNull() | ~F.col("old.response_id").eqNullSafe(F.col("response_id")))
         changes = write_run(changed.select(
             "request_id", "kind", "day", F.col("old.outcome").alias("old_outcome"), F.col("outcome").alias("new_outcome"),
             F.col("old.parsed_rows").alias("old_rows"), F.col("parsed_rows").alias("new_rows")), f"{self.root}/changes", rid)
+        written = spark.read.schema(requests).parquet(f"{folder}/rows")
         place = F.concat(F.lit(f"{folder}/rows/of_kind="), F.col("kind"), F.lit("/of_day="), F.col("day").cast("string"))
         write_run(written.groupBy("kind", "day").agg(F.max("period_end").alias("until")).select(
             F.lit(number).alias("number"), "kind", "day", place.alias("folder"), "until"), f"{self.root}/folders", rid)

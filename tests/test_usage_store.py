@@ -93,3 +93,10 @@ def test_an_interrupted_refresh_is_repeated_and_other_days_keep_their_files(spar
     costs = {r.request_id: int(r.effective_cost) for r in store.ingest(spark).users.samples.collect()}
     failed = store.requests(spark).where("outcome = 'failed'").first()
     assert costs == {1: 4, 3: 3} and failed.failures.attempts == [1, 2] and failed.failures.last.http_code == 503
+
+
+def test_a_refresh_moves_delivered_bodies_once(spark, sf001):
+    stored = _store(spark).requests(spark)
+    altered = usage_store._altered(Tables(spark, sf001).api_responses, stored)
+    plan = altered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
