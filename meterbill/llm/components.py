@@ -14,8 +14,12 @@ def _to_minimum(links: DataFrame) -> DataFrame:
     return links.join(low, "node").withColumn("low", F.least("low", "node"))
 
 
-def _mark(links: DataFrame) -> tuple:
-    return links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+def _settled(forest: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none: then it leads to its component."""
+    ends = forest.select(F.inline(F.array(*(
+        F.struct(F.col(end).alias("id"), F.lit(links).alias("links")) for end, links in (("node", 1), ("other", 0))))))
+    each = ends.groupBy("id").agg(F.sum("links").alias("links"), F.min("links").alias("least"))
+    return each.agg(F.max((F.col("links") > 1) | (F.col("links") > F.col("least")))).first()[0] is not True
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,8 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     forest = stored(
         links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(),
         "links")
-    mark = _mark(forest)
-    while mark[0]:
+    while not _settled(forest):
         both = forest.unionByName(forest.select(F.col("other").alias("node"), F.col("node").alias("other")))
         # Larger neighbours move to a node's smallest neighbour, then smaller ones do.
         large = _to_minimum(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
@@ -41,7 +44,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         forest = stored(
             small.select(F.col("other").alias("node"), F.col("low").alias("other"))
             .unionByName(small.select("node", F.col("low").alias("other"))).where("node != other").distinct(), "links")
-        if (now := _mark(forest)) == mark:
-            break
-        mark = now
     return forest.select("node", F.col("other").alias("component"))
